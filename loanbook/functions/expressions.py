@@ -70,12 +70,13 @@ def code_label(code: Column, title: Column) -> Column:
     return F.concat(code, F.lit(" - "), F.coalesce(title, F.lit("")))
 
 
-def small_dimension(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a lookup table whose size has been checked.
-
-    Counting stops after `max_rows + 1` rows, so the check is cheap even when the table turns
-    out to be large; beyond the bound the table is joined by an ordinary shuffle instead.
+def size_checked(df: DataFrame) -> DataFrame:
+    """A lookup table joined by broadcast only when Spark has checked its size.
+
+    No hint is forced: at planning, Spark broadcasts it when its estimated size is under
+    `spark.sql.autoBroadcastJoinThreshold`; at run time, adaptive execution measures the
+    actual shuffle output and converts to a broadcast join only under
+    `spark.sql.adaptive.autoBroadcastJoinThreshold`. A dimension that outgrows the bound is
+    joined by shuffle instead, so nothing of unproven size is ever broadcast.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
     return df

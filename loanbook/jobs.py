@@ -9,9 +9,10 @@ cluster's shared `spark.checkpoint.dir` when that is unset.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.operators import enrich, relations, schedule, scope
 from loanbook.plans import cohorts, collections, history, provisions, quality
@@ -99,3 +100,267 @@ def repeat_product_cohort(spark: SparkSession, location: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, location: str) -> DataFrame:
     return cohorts.top_customers(cohorts.multi_company_cohort(_book(spark, location)))
+
+
+# Relations and lookups ---------------------------------------------------------------------
+
+def customer_operations(spark: SparkSession, location: str) -> DataFrame:
+    return relations.customer_operations(_book(spark, location))
+
+
+def guaranteed_operations(spark: SparkSession, location: str) -> DataFrame:
+    return relations.guaranteed_operations(_book(spark, location))
+
+
+def primary_holder(spark: SparkSession, location: str) -> DataFrame:
+    return relations.primary_holder(_book(spark, location))
+
+
+def guaranteed_debtors(spark: SparkSession, location: str) -> DataFrame:
+    return relations.guaranteed_debtors(_book(spark, location))
+
+
+def line_drawings(spark: SparkSession, location: str) -> DataFrame:
+    return relations.line_drawings(_book(spark, location))
+
+
+def customer_line_drawings(spark: SparkSession, location: str) -> DataFrame:
+    return relations.customer_line_drawings(_book(spark, location))
+
+
+def customer_standalone_operations(spark: SparkSession, location: str) -> DataFrame:
+    return relations.customer_standalone_operations(_book(spark, location))
+
+
+def latest_amendment(spark: SparkSession, location: str) -> DataFrame:
+    return relations.latest_amendment(_book(spark, location))
+
+
+def chronological_operations(spark: SparkSession, location: str) -> DataFrame:
+    return relations.chronological_operations(_book(spark, location))
+
+
+def decode_dimensions(spark: SparkSession, location: str) -> DataFrame:
+    return enrich.decode_dimensions(_book(spark, location))
+
+
+def convert_to_usd(spark: SparkSession, location: str) -> DataFrame:
+    return enrich.convert_to_usd(_book(spark, location), report_date(spark))
+
+
+def line_balances_usd(spark: SparkSession, location: str) -> DataFrame:
+    return enrich.line_balances_usd(_book(spark, location), report_date(spark))
+
+
+def operation_position(spark: SparkSession, location: str) -> DataFrame:
+    return enrich.operation_position(_book(spark, location), report_date(spark))
+
+
+def position_usd(spark: SparkSession, location: str) -> DataFrame:
+    return enrich.position_usd(_book(spark, location), report_date(spark))
+
+
+def preferred_address(spark: SparkSession, location: str) -> DataFrame:
+    return enrich.preferred_address(_book(spark, location))
+
+
+# Schedules -----------------------------------------------------------------------------------
+
+def recent_paid_installments(spark: SparkSession, location: str) -> DataFrame:
+    return schedule.recent_paid_installments(_book(spark, location))
+
+
+def lateness_slots_under_line(spark: SparkSession, location: str) -> DataFrame:
+    return schedule.lateness_slots_under_line(_book(spark, location))
+
+
+def lateness_slots_standalone(spark: SparkSession, location: str) -> DataFrame:
+    return schedule.lateness_slots_standalone(_book(spark, location))
+
+
+def next_due_date(spark: SparkSession, location: str) -> DataFrame:
+    return schedule.next_due_date(_book(spark, location))
+
+
+def drawing_lateness(spark: SparkSession, location: str) -> DataFrame:
+    return schedule.drawing_lateness(_book(spark, location))
+
+
+# Credit history ------------------------------------------------------------------------------
+
+def history_lines(spark: SparkSession, location: str) -> DataFrame:
+    return history.history_lines(_book(spark, location), report_date(spark))
+
+
+def history_under_line(spark: SparkSession, location: str) -> DataFrame:
+    return history.section(_book(spark, location), report_date(spark), "BL")
+
+
+def history_standalone(spark: SparkSession, location: str) -> DataFrame:
+    return history.section(_book(spark, location), report_date(spark), "FL")
+
+
+def history_indirect(spark: SparkSession, location: str) -> DataFrame:
+    return history.section(_book(spark, location), report_date(spark), "IND")
+
+
+def group_credit_history(spark: SparkSession, location: str) -> DataFrame:
+    return history.group_credit_history(_book(spark, location), report_date(spark))
+
+
+def credit_history_company(spark: SparkSession, location: str) -> DataFrame:
+    """The company comes from `loanbook.company` (default: the first group member)."""
+    book = _book(spark, location)
+    company = spark.conf.get("loanbook.company", None) or scope.member_companies(book)[0]
+    return history.credit_history_company(book, report_date(spark), company)
+
+
+def customer_credit_history(spark: SparkSession, location: str) -> DataFrame:
+    """The customer comes from `loanbook.customer` (default: the most complex customer)."""
+    book = _book(spark, location)
+    customer = spark.conf.get("loanbook.customer", None)
+    if not customer:
+        top = cohorts.top_customers(cohorts.multi_company_cohort(book), 1).first()
+        customer = top["person_id"] if top else ""
+    return history.customer_credit_history(book, report_date(spark), customer)
+
+
+def check_history_contract(spark: SparkSession, location: str) -> DataFrame:
+    return quality.check_history_contract(history.group_credit_history(_book(spark, location), report_date(spark)))
+
+
+def validate_portfolio(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_portfolio(_book(spark, location), report_date(spark))
+
+
+def validation_summary(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validation_summary(quality.validate_portfolio(_book(spark, location), report_date(spark)))
+
+
+def _target(spark: SparkSession, name: str, location: str) -> str:
+    """A table folder per job and source, so runs over different sources never mix."""
+    tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}/{tag}"
+
+
+def write_history(spark: SparkSession, location: str) -> DataFrame:
+    """Write the group history (a full replacement) and report rows per company."""
+    rows = history.group_credit_history(_book(spark, location), report_date(spark))
+    root = _target(spark, "credit_history", location)
+    sinks.write_table(rows, root, sort_cols=("record_type", "customer_id", "operation_id"),
+                      validate=quality.require_history_contract)
+    return sinks.partition_counts(sinks.read_table(spark, root))
+
+
+def refresh_company_history(spark: SparkSession, location: str) -> DataFrame:
+    """Refresh one company (`loanbook.company`, default the first member) in the written history."""
+    book = _book(spark, location)
+    company = spark.conf.get("loanbook.company", None) or scope.member_companies(book)[0]
+    root = _target(spark, "credit_history", location)
+    rows = history.credit_history_company(book, report_date(spark), company)
+    sinks.refresh_company(rows, root, company, sort_cols=("record_type", "customer_id", "operation_id"),
+                          validate=quality.require_history_contract)
+    return sinks.partition_counts(sinks.read_table(spark, root))
+
+
+# Provisions ----------------------------------------------------------------------------------
+
+def provisionable_operations(spark: SparkSession, location: str) -> DataFrame:
+    return provisions.provisionable_operations(_book(spark, location))
+
+
+def current_provision_run(spark: SparkSession, location: str) -> DataFrame:
+    return provisions.current_provision_run(_book(spark, location), report_date(spark))
+
+
+def provision_detail(spark: SparkSession, location: str) -> DataFrame:
+    book = _book(spark, location)
+    return provisions.provision_detail(book, report_date(spark), scope.settings(book).provisioned_types)
+
+
+def provision_totals(spark: SparkSession, location: str) -> DataFrame:
+    book = _book(spark, location)
+    return provisions.provision_totals(
+        provisions.provision_detail(book, report_date(spark), scope.settings(book).provisioned_types)
+    )
+
+
+def write_provision_detail(spark: SparkSession, location: str) -> DataFrame:
+    book = _book(spark, location)
+    detail = provisions.provision_detail(book, report_date(spark), scope.settings(book).provisioned_types)
+    root = _target(spark, "provision_detail", location)
+    sinks.write_table(detail, root, sort_cols=("person_id", "operation_id"))
+    return sinks.partition_counts(sinks.read_table(spark, root))
+
+
+# Collections ---------------------------------------------------------------------------------
+
+def closing_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    return collections.closing_snapshot(_book(spark, location), report_date(spark))
+
+
+def officer_portfolio(spark: SparkSession, location: str) -> DataFrame:
+    return collections.officer_portfolio(_book(spark, location), report_date(spark))
+
+
+def portfolio_receipts(spark: SparkSession, location: str) -> DataFrame:
+    return collections.portfolio_receipts(_book(spark, location), report_date(spark))
+
+
+def receipt_totals(spark: SparkSession, location: str) -> DataFrame:
+    return collections.receipt_totals(_book(spark, location), opening_date(spark), report_date(spark))
+
+
+def deferred_receipt_totals(spark: SparkSession, location: str) -> DataFrame:
+    return collections.deferred_receipt_totals(_book(spark, location), opening_date(spark), report_date(spark))
+
+
+def deferred_snapshot_pivot(spark: SparkSession, location: str) -> DataFrame:
+    return collections.deferred_snapshot_pivot(_book(spark, location), opening_date(spark), report_date(spark))
+
+
+def post_deferred_snapshot_pivot(spark: SparkSession, location: str) -> DataFrame:
+    return collections.post_deferred_snapshot_pivot(_book(spark, location), opening_date(spark), report_date(spark))
+
+
+def period_movements(spark: SparkSession, location: str) -> DataFrame:
+    return collections.period_movements(_book(spark, location), opening_date(spark), report_date(spark))
+
+
+def loan_collections(spark: SparkSession, location: str) -> DataFrame:
+    return collections.loan_collections(_book(spark, location), opening_date(spark), report_date(spark))
+
+
+def collections_report(spark: SparkSession, location: str) -> DataFrame:
+    return collections.collections_report(_book(spark, location), opening_date(spark), report_date(spark))
+
+
+def export_collections_by_role(spark: SparkSession, location: str) -> DataFrame:
+    """Write one CSV folder per role and report the rows written per role, read back."""
+    report = collections.collections_report(_book(spark, location), opening_date(spark), report_date(spark))
+    path = sinks.export_csv_by_partition(
+        report, _target(spark, "collections_by_role", location), "role_id", "operation_id"
+    )
+    written = spark.read.option("header", True).csv(path)
+    return written.groupBy(F.col("role_id_part").cast("string").alias("role_id")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def org_hierarchy(spark: SparkSession, location: str) -> DataFrame:
+    return collections.org_hierarchy_of_operations(_book(spark, location))
+
+
+def regulatory_class(spark: SparkSession, location: str) -> DataFrame:
+    return collections.regulatory_class(_book(spark, location))
+
+
+# Streaming -----------------------------------------------------------------------------------
+
+def stream_receipt_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Run the receipts stream over everything available and return the maintained totals."""
+    root = _target(spark, "receipt_month_totals", location)
+    receipt_stream.run_monthly_totals(
+        receipt_stream.read_receipt_stream(spark, location), f"{root}/table", f"{root}/checkpoint"
+    )
+    return receipt_stream.read_monthly_totals(spark, f"{root}/table")

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.expressions import MONEY, clean_text, small_dimension, to_money
+from loanbook.functions.expressions import MONEY, clean_text, size_checked, to_money
 from loanbook.operators.relations import live_line_loans
 from loanbook.sources.portfolio import RATE, PortfolioBook
 
-DIMENSION_BOUND = 100_000
 USD = "2"
 
 
@@ -29,40 +28,60 @@ def _codes(book: PortfolioBook, domain: str) -> DataFrame:
 
 
 def operation_type_dim(book: PortfolioBook) -> DataFrame:
+    return book.memo(("operation_type_dim",), lambda: _operation_type_dim(book))
+
+
+def _operation_type_dim(book: PortfolioBook) -> DataFrame:
     dim = _codes(book, "operation_type").groupBy(F.col("code").alias("_type_code")).agg(
         F.max("description").alias("operation_type_name")
     )
-    return small_dimension(dim, DIMENSION_BOUND)
+    return size_checked(dim)
 
 
 def product_dim(book: PortfolioBook) -> DataFrame:
+    return book.memo(("product_dim",), lambda: _product_dim(book))
+
+
+def _product_dim(book: PortfolioBook) -> DataFrame:
     dim = _codes(book, "product").groupBy(
         F.col("company_id").alias("_product_company"),
         F.col("scope_code").alias("_product_scope"),
         F.col("code").alias("_product_code"),
     ).agg(F.max("description").alias("product"))
-    return small_dimension(dim, DIMENSION_BOUND)
+    return size_checked(dim)
 
 
 def status_dim(book: PortfolioBook) -> DataFrame:
+    return book.memo(("status_dim",), lambda: _status_dim(book))
+
+
+def _status_dim(book: PortfolioBook) -> DataFrame:
     dim = _codes(book, "status").groupBy(F.col("code").alias("_status_code")).agg(
         F.max("abbreviation").alias("status_abbreviation"), F.max("description").alias("status_name")
     )
-    return small_dimension(dim, DIMENSION_BOUND)
+    return size_checked(dim)
 
 
 def currency_dim(book: PortfolioBook) -> DataFrame:
+    return book.memo(("currency_dim",), lambda: _currency_dim(book))
+
+
+def _currency_dim(book: PortfolioBook) -> DataFrame:
     dim = _codes(book, "currency").groupBy(F.col("code").alias("_currency_code")).agg(
         F.max("abbreviation").alias("currency_abbreviation"), F.max("description").alias("currency_name")
     )
-    return small_dimension(dim, DIMENSION_BOUND)
+    return size_checked(dim)
 
 
 def instrument_dim(book: PortfolioBook) -> DataFrame:
+    return book.memo(("instrument_dim",), lambda: _instrument_dim(book))
+
+
+def _instrument_dim(book: PortfolioBook) -> DataFrame:
     dim = _codes(book, "instrument").groupBy(
         F.col("company_id").alias("_instrument_company"), F.col("code").alias("_instrument_code")
     ).agg(F.max("description").alias("instrument"))
-    return small_dimension(dim, DIMENSION_BOUND)
+    return size_checked(dim)
 
 
 def attach_operation_type(df: DataFrame, book: PortfolioBook, type_col: str = "operation_type") -> DataFrame:
@@ -147,12 +166,16 @@ def rates_at(book: PortfolioBook, as_of: dt.date, usd: str = USD) -> DataFrame:
     One row per company and currency, so the result is a small broadcastable dimension
     whatever the length of the rate history.
     """
+    return book.memo(("rates_at", as_of, usd), lambda: _rates_at(book, as_of, usd))
+
+
+def _rates_at(book: PortfolioBook, as_of: dt.date, usd: str) -> DataFrame:
     latest = (
         book.fx_rates.filter((F.col("to_currency") == usd) & (F.col("rate_date") <= F.lit(as_of)))
         .groupBy(F.col("company_id").alias("_fx_company"), F.col("from_currency").alias("_fx_currency"))
         .agg(F.max_by("rate", "rate_date").alias("_fx_rate"))
     )
-    return small_dimension(latest, DIMENSION_BOUND)
+    return size_checked(latest)
 
 
 def with_usd(df: DataFrame, rates: DataFrame, amounts: dict[str, str], *, currency_col: str = "currency_code",

@@ -169,3 +169,21 @@ SELECT l.company_id, l.loan_id,
 FROM loans l JOIN operations o ON o.company_id = l.company_id AND o.operation_id = l.operation_id
 WHERE o.operation_type = 1
 """
+
+DRAWING_LATENESS_SQL = f"""
+WITH {RECENT_PAID_SQL},
+  d AS (SELECT DISTINCT o.company_id, o.parent_operation_id AS line_operation_id, o.operation_id AS drawing_operation_id
+        FROM operations o JOIN loans l ON l.company_id = o.company_id AND l.operation_id = o.parent_operation_id
+        WHERE l.line_flag = 'S' AND l.status = 'P' AND o.status IN ('D','E','V','J','G','I','L','T')),
+  nd AS ({NEXT_DUE_DATE_SQL}),
+  s AS (SELECT company_id, loan_id,
+               max(CASE WHEN rank = 4 THEN days_late END) AS r4, max(CASE WHEN rank = 3 THEN days_late END) AS r3,
+               max(CASE WHEN rank = 2 THEN days_late END) AS r2, max(CASE WHEN rank = 1 THEN days_late END) AS r1
+        FROM recent GROUP BY ALL)
+SELECT d.company_id, d.line_operation_id, d.drawing_operation_id, l.loan_id, nd.next_due_date,
+       0 AS days_late_1, 0 AS days_late_2, coalesce(s.r4, 0) AS days_late_3, coalesce(s.r3, 0) AS days_late_4,
+       coalesce(s.r2, 0) AS days_late_5, coalesce(s.r1, 0) AS days_late_6
+FROM d JOIN loans l ON l.company_id = d.company_id AND l.operation_id = d.drawing_operation_id
+LEFT JOIN nd ON nd.company_id = l.company_id AND nd.loan_id = l.loan_id
+LEFT JOIN s ON s.company_id = l.company_id AND s.loan_id = l.loan_id
+"""

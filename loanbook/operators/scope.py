@@ -89,6 +89,10 @@ def settings(book: PortfolioBook) -> Settings:
 
 def group_list(book: PortfolioBook) -> str | None:
     """The group parameter list, or None when it is absent."""
+    return book.memo(("group_list",), lambda: _group_list(book))
+
+
+def _group_list(book: PortfolioBook) -> str | None:
     rows = (
         book.codes.filter((F.col("domain") == "parameter") & (F.col("code") == GROUP_LIST_PARAMETER))
         .select("description").distinct().limit(2).collect()
@@ -118,6 +122,10 @@ def company_in_group(book: PortfolioBook) -> DataFrame:
 
 def member_companies(book: PortfolioBook) -> list[str]:
     """Codes of the group's member companies, from the bounded company dimension."""
+    return book.memo(("member_companies",), lambda: _member_companies(book))
+
+
+def _member_companies(book: PortfolioBook) -> list[str]:
     rows = company_in_group(book).filter("in_group").select("company_id").distinct().limit(MAX_COMPANIES + 1).collect()
     if len(rows) > MAX_COMPANIES:
         raise ValueError("company dimension exceeds its size bound")

@@ -14,28 +14,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.expressions import code_label, is_open, ordered_label_list, small_dimension
+from loanbook.functions.expressions import code_label, is_open, ordered_label_list, size_checked
 from loanbook.sources.portfolio import PortfolioBook
 
-DIMENSION_BOUND = 100_000
-
-
 def company_titles(book: PortfolioBook) -> DataFrame:
     """One title per company code."""
+    return book.memo(("company_titles",), lambda: _company_titles(book))
+
+
+def _company_titles(book: PortfolioBook) -> DataFrame:
     dim = (
         book.codes.filter(F.col("domain") == "company")
         .groupBy(F.col("code").alias("company_id")).agg(F.max("description").alias("company_title"))
     )
-    return small_dimension(dim, DIMENSION_BOUND)
+    return size_checked(dim)
 
 
 def operation_type_names(book: PortfolioBook) -> DataFrame:
     """One description per operation type code, keyed by the code as text."""
+    return book.memo(("operation_type_names",), lambda: _operation_type_names(book))
+
+
+def _operation_type_names(book: PortfolioBook) -> DataFrame:
     dim = (
         book.codes.filter(F.col("domain") == "operation_type")
         .groupBy(F.col("code").alias("type_code")).agg(F.max("description").alias("type_name"))
     )
-    return small_dimension(dim, DIMENSION_BOUND)
+    return size_checked(dim)
 
 
 def debtor_rows(book: PortfolioBook) -> DataFrame:

@@ -20,14 +20,13 @@ from loanbook.functions.expressions import (
     REPORTABLE_SNAPSHOT_STATUSES,
     TOTAL,
     exact_in,
-    small_dimension,
+    size_checked,
 )
 from loanbook.sources.portfolio import PortfolioBook
 
 LOAN_KEY = ["company_id", "loan_id"]
 DEFAULT_ROLES = ("R1", "R2", "R3")
 DEFAULT_EMPLOYER = "1"
-EMPLOYEE_BOUND = 1_000_000
 D16, D17, D18 = T.DecimalType(16, 2), T.DecimalType(17, 2), T.DecimalType(18, 2)
 
 
@@ -72,7 +71,7 @@ def officers(book: PortfolioBook, employer: str = DEFAULT_EMPLOYER, roles=DEFAUL
         .groupBy(F.col("employee_id").alias("officer_id"))
         .agg(F.max("role_id").alias("role_id"))
     )
-    return small_dimension(emp, EMPLOYEE_BOUND)
+    return size_checked(emp)
 
 
 def officer_portfolio(book: PortfolioBook, closing: dt.date, employer: str = DEFAULT_EMPLOYER,
@@ -246,22 +245,16 @@ def org_hierarchy(book: PortfolioBook, loans: DataFrame, agencies: DataFrame | N
     loan to sit in the organisation; when absent, those descriptions are NULL.
     """
     codes = book.codes
-    status = small_dimension(
+    status = size_checked(
         codes.filter(F.col("domain") == "status").groupBy(F.col("code").alias("_st"))
-        .agg(F.max("abbreviation").alias("status_abbreviation"), F.max("description").alias("status_name")),
-        EMPLOYEE_BOUND,
-    )
-    company = small_dimension(
+        .agg(F.max("abbreviation").alias("status_abbreviation"), F.max("description").alias("status_name")))
+    company = size_checked(
         codes.filter(F.col("domain") == "company").groupBy(F.col("code").alias("_co"))
-        .agg(F.max("description").alias("company")),
-        EMPLOYEE_BOUND,
-    )
-    product = small_dimension(
+        .agg(F.max("description").alias("company")))
+    product = size_checked(
         codes.filter(F.col("domain") == "product")
         .groupBy(F.col("company_id").alias("_pc"), F.col("scope_code").alias("_ps"), F.col("code").alias("_pk"))
-        .agg(F.max("description").alias("product")),
-        EMPLOYEE_BOUND,
-    )
+        .agg(F.max("description").alias("product")))
     ops = book.operations.select(
         "company_id", "operation_id", "operation_type", "product_code", "unit_code"
     )
@@ -316,7 +309,7 @@ def regulatory_class(book: PortfolioBook, classes: DataFrame | None = None,
             .groupBy("company_id", F.col("code").alias("class_code"))
             .agg(F.max("description").alias("class_label"))
         )
-    labels = small_dimension(labels, EMPLOYEE_BOUND)
+    labels = size_checked(labels)
     return (
         ops.select("company_id", "operation_id")
         .join(classes.select("company_id", "operation_id", "class_code"), ["company_id", "operation_id"], "left")
@@ -352,11 +345,9 @@ def collections_report(book: PortfolioBook, opening: dt.date, closing: dt.date,
         "company_id", "operation_id", F.col("person_id").alias("debtor_id")
     )
     persons = book.persons.select("person_id", "name")
-    role_names = small_dimension(
+    role_names = size_checked(
         book.codes.filter((F.col("domain") == "role") & (F.col("company_id") == employer))
-        .groupBy(F.col("code").alias("role_id")).agg(F.max("description").alias("role")),
-        EMPLOYEE_BOUND,
-    )
+        .groupBy(F.col("code").alias("role_id")).agg(F.max("description").alias("role")))
     out = base.join(holders, ["company_id", "operation_id"], "inner")
     out = out.join(persons.withColumnRenamed("person_id", "debtor_id").withColumnRenamed("name", "debtor_name"),
                    "debtor_id", "left")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.expressions import ACTIVE_STATUSES, TOTAL, exact_in, small_dimension
-from loanbook.operators.enrich import DIMENSION_BOUND, USD, rates_at, with_usd
+from loanbook.functions.expressions import ACTIVE_STATUSES, TOTAL, exact_in, size_checked
+from loanbook.operators.enrich import USD, rates_at, with_usd
 from loanbook.sources.portfolio import PortfolioBook
 
 OP_KEY = ["company_id", "operation_id"]
@@ -24,15 +24,11 @@ DEFAULT_PROVISIONED_TYPES = (1, 2, 3, 4, 5)
 
 def provisionable_operations(book: PortfolioBook, provisioned_types=DEFAULT_PROVISIONED_TYPES) -> DataFrame:
     """Active operations of the provisioned types whose instrument and type codes exist."""
-    instruments = small_dimension(
+    instruments = size_checked(
         book.codes.filter(F.col("domain") == "instrument")
-        .select(F.col("company_id"), F.col("code").alias("_instrument")).distinct(),
-        DIMENSION_BOUND,
-    )
-    types = small_dimension(
-        book.codes.filter(F.col("domain") == "operation_type").select(F.col("code").alias("_type")).distinct(),
-        DIMENSION_BOUND,
-    )
+        .select(F.col("company_id"), F.col("code").alias("_instrument")).distinct())
+    types = size_checked(
+        book.codes.filter(F.col("domain") == "operation_type").select(F.col("code").alias("_type")).distinct())
     ops = book.operations.filter(
         exact_in("status", ACTIVE_STATUSES) & F.col("operation_type").isin(list(provisioned_types))
     )
@@ -59,7 +55,7 @@ def current_provision_run(book: PortfolioBook, as_of: dt.date) -> DataFrame:
 def operation_provisions(book: PortfolioBook, as_of: dt.date, provisioned_types=DEFAULT_PROVISIONED_TYPES,
                          usd: str = USD) -> DataFrame:
     """Per provisionable operation: direct and contingent provision in USD, and an error."""
-    runs = small_dimension(current_provision_run(book, as_of), DIMENSION_BOUND)
+    runs = size_checked(current_provision_run(book, as_of))
     rated = (
         book.ratings.join(runs, ["company_id", "run_id"], "left_semi")
         .groupBy(*OP_KEY)
@@ -177,3 +173,8 @@ SELECT company_id, person_id,
        arg_min(error, operation_id) FILTER (WHERE error IS NOT NULL) AS error
 FROM d GROUP BY company_id, person_id
 """
+
+WRITE_PROVISION_DETAIL_SQL = f"""
+WITH d AS ({PROVISION_DETAIL_SQL})
+SELECT company_id, count(*)::BIGINT AS rows, count(error)::BIGINT AS error_rows FROM d GROUP BY company_id
+"""

@@ -185,12 +185,19 @@ class PortfolioBook:
     spark: SparkSession
     location: str
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _memo: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.location, name)
         return self._cache[name]
 
+    def memo(self, key, factory):
+        """Build a derived value once per book: checked lookup tables, resolved settings."""
+        if key not in self._memo:
+            self._memo[key] = factory()
+        return self._memo[key]
+
     def clean(self, name: str) -> DataFrame:
         return normalize(self.table(name), name)
 
