@@ -239,3 +239,14 @@ def test_schema_mismatch_fails(spark, scratch_dir):
     spark.createDataFrame([(1, "x")], "loan_id string, company_id string").write.parquet(f"{scratch_dir}/loans.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch_dir, "loans")
+
+
+def test_clean_view_turns_flags_to_booleans_and_blanks_to_null(spark):
+    parties = [("1", 1, "P1", "D", "S", None), ("1", 1, "P2", "D", "N", None), ("1", 1, "P3", "G", None, " S"),
+               ("1", 1, "P4", "G", None, "")]
+    book = make_book(spark, parties=parties)
+    got = {r["person_id"]: (r["holder_flag"], r["is_holder"], r["unsecured_flag"], r["is_unsecured"])
+           for r in book.clean("parties").collect()}
+    assert got == {"P1": ("S", True, None, None), "P2": ("N", False, None, None),
+                   "P3": (None, None, " S", None), "P4": (None, None, None, None)}
+    assert book.parties.filter("unsecured_flag = ''").count() == 1
