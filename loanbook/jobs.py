@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import enrich, relations, schedule, scope
-from loanbook.plans import cohorts, collections, history, provisions, quality
+from loanbook.plans import cohorts, collections, exposure, history, provisions, quality
 from loanbook.sources import portfolio, sinks
 from loanbook.streaming import receipts as receipt_stream
 
@@ -225,6 +225,10 @@ def customer_credit_history(spark: SparkSession, location: str) -> DataFrame:
     return history.customer_credit_history(book, report_date(spark), customer)
 
 
+def customer_exposure(spark: SparkSession, location: str) -> DataFrame:
+    return exposure.customer_exposure(history.group_credit_history(_book(spark, location), report_date(spark)))
+
+
 def check_history_contract(spark: SparkSession, location: str) -> DataFrame:
     return quality.check_history_contract(history.group_credit_history(_book(spark, location), report_date(spark)))
 

@@ -82,3 +82,30 @@ def test_plans_have_no_python_or_cartesian_steps(spark, book, build):
     plan = build(book)._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
+
+
+def test_customer_exposure_matches_a_brute_force_sum(book):
+    from decimal import Decimal
+
+    from loanbook.plans import exposure
+
+    rows = history.group_credit_history(book, REPORT)
+    got = {(r["customer_id"], r["company_id"]): r.asDict() for r in exposure.customer_exposure(rows).collect()}
+    want = {}
+    for r in rows.collect():
+        key = (r["customer_id"], r["company_id"])
+        w = want.setdefault(key, {"own": Decimal(0), "lines": 0, "guaranteed": Decimal(0), "overdue": None, "errors": 0})
+        if r["record_type"] in ("BL", "FL"):
+            w["own"] += r["direct_usd"] or 0
+            if r["days_overdue"] is not None:
+                w["overdue"] = max(w["overdue"] or r["days_overdue"], r["days_overdue"])
+        if r["record_type"] == "LIN":
+            w["lines"] += 1
+        if r["record_type"] == "IND":
+            w["guaranteed"] += r["direct_usd"] or 0
+        w["errors"] += r["error"] is not None
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        assert (g["own_direct_usd"], g["lines"], g["guaranteed_usd"], g["max_days_overdue"], g["error_rows"]) == (
+            w["own"], w["lines"], w["guaranteed"], w["overdue"], w["errors"]), key
