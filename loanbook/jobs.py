@@ -247,12 +247,32 @@ def _target(spark: SparkSession, name: str, location: str) -> str:
     return f"{output_root(spark)}/{name}/{tag}"
 
 
+def _strict(spark: SparkSession) -> bool:
+    return spark.conf.get("loanbook.strict", "false").lower() == "true"
+
+
+def _history_check(spark: SparkSession):
+    """Rows are refused when they break the table rules, and in strict mode when any has an error."""
+    strict = _strict(spark)
+
+    def check(rows: DataFrame) -> None:
+        quality.require_history_contract(rows)
+        if strict:
+            quality.require_no_errors(rows)
+
+    return check
+
+
 def write_history(spark: SparkSession, location: str) -> DataFrame:
-    """Write the group history (a full replacement) and report rows per company."""
+    """Write the group history (a full replacement) and report rows per company.
+
+    With `loanbook.strict=true` a history with any error row is refused and earlier output
+    stays current.
+    """
     rows = history.group_credit_history(_book(spark, location), report_date(spark))
     root = _target(spark, "credit_history", location)
     sinks.write_table(rows, root, sort_cols=("record_type", "customer_id", "operation_id"),
-                      validate=quality.require_history_contract)
+                      validate=_history_check(spark))
     return sinks.partition_counts(sinks.read_table(spark, root))
 
 
@@ -263,7 +283,7 @@ def refresh_company_history(spark: SparkSession, location: str) -> DataFrame:
     root = _target(spark, "credit_history", location)
     rows = history.credit_history_company(book, report_date(spark), company)
     sinks.refresh_company(rows, root, company, sort_cols=("record_type", "customer_id", "operation_id"),
-                          validate=quality.require_history_contract)
+                          validate=_history_check(spark))
     return sinks.partition_counts(sinks.read_table(spark, root))
 
 
@@ -342,6 +362,8 @@ def collections_report(spark: SparkSession, location: str) -> DataFrame:
 def export_collections_by_role(spark: SparkSession, location: str) -> DataFrame:
     """Write one CSV folder per role and report the rows written per role, read back."""
     report = collections.collections_report(_book(spark, location), opening_date(spark), report_date(spark))
+    # The report is computed once and read by the export and by any other consumer.
+    report = sinks.materialize(report, _target(spark, "collections_report", location))
     path = sinks.export_csv_by_partition(
         report, _target(spark, "collections_by_role", location), "role_id", "operation_id"
     )

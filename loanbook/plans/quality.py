@@ -132,6 +132,45 @@ def require_history_contract(rows: DataFrame) -> None:
         raise ContractBroken(f"credit history breaks its table rules, e.g. {[tuple(r) for r in broken]}")
 
 
+class HistoryErrors(ValueError):
+    """Credit-history rows carry errors and the run was asked to be strict."""
+
+
+def require_no_errors(rows: DataFrame) -> None:
+    """Strict write: refuse a history in which any row carries an error."""
+    keys = [c for c in ("company_id", "customer_id", "operation_id") if c in rows.columns]
+    failing = rows.filter(F.col("error").isNotNull()).select(*keys, "error")
+    sample = failing.limit(5).collect()
+    if sample:
+        raise HistoryErrors(f"credit history has rows with errors, e.g. {[tuple(r) for r in sample]}")
+
+
+def withhold_failing_customers(rows: DataFrame) -> DataFrame:
+    """Quarantine policy: drop every row of a customer who has any row with an error.
+
+    A failed lookup stops the whole customer, as a per-customer load would; the distinct
+    failing customers are found with one aggregation and removed with an anti join.
+    """
+    failing = rows.filter(F.col("error").isNotNull()).select("customer_id").distinct()
+    return rows.join(failing, "customer_id", "left_anti").select(*rows.columns)
+
+
+def failing_customers(rows: DataFrame) -> DataFrame:
+    """The quarantined side: customers withheld by `withhold_failing_customers`, with their
+    first error by company, section and operation."""
+    section = F.coalesce(
+        *[F.when(F.col("record_type") == t, F.lit(i)) for t, i in SECTION_ORDER.items()], F.lit(len(SECTION_ORDER))
+    )
+    first = F.min(F.struct("company_id", section.alias("s"), "operation_id", "error"))
+    return (
+        rows.filter(F.col("error").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("error_rows"), first.alias("f"))
+        .select("customer_id", "error_rows", F.col("f.company_id").alias("company_id"),
+                F.col("f.operation_id").alias("operation_id"), F.col("f.error").alias("error"))
+    )
+
+
 class ValidationFailed(RuntimeError):
     """Strict validation met at least one failing customer."""
 

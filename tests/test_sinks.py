@@ -66,3 +66,30 @@ def test_stream_counts_each_receipt_once_across_restarts(spark, scratch_dir):
     got = {r["month"]: (r["receipt_count"], r["principal"], r["penalties"])
            for r in stream.read_monthly_totals(spark, table).collect()}
     assert got == {dt.date(2026, 3, 1): (1, Dec("10.00"), None), dt.date(2026, 2, 1): (1, Dec("5.00"), Dec("1.00"))}
+
+
+def test_quarantine_withholds_whole_customers(spark):
+    from loanbook.plans import quality
+
+    rows = spark.createDataFrame(
+        [("A", "1", "FL", 1, None), ("A", "5", "BL", 2, "NO_RATE"), ("B", "1", "FL", 3, None)],
+        "customer_id string, company_id string, record_type string, operation_id bigint, error string",
+    )
+    kept = sorted(r["customer_id"] for r in quality.withhold_failing_customers(rows).collect())
+    assert kept == ["B"]
+    withheld = quality.failing_customers(rows).first()
+    assert (withheld["customer_id"], withheld["error"]) == ("A", "NO_RATE")
+
+
+def test_strict_write_leaves_earlier_output_current(spark, scratch_dir):
+    import pytest
+
+    from loanbook.plans import quality
+
+    root = os.path.join(scratch_dir, "table")
+    good = spark.createDataFrame([("1", "a", None)], "company_id string, customer_id string, error string")
+    bad = spark.createDataFrame([("1", "b", "NO_RATE")], "company_id string, customer_id string, error string")
+    sinks.write_table(good, root, ("customer_id",), validate=quality.require_no_errors)
+    with pytest.raises(quality.HistoryErrors):
+        sinks.write_table(bad, root, ("customer_id",), validate=quality.require_no_errors)
+    assert [r["customer_id"] for r in sinks.read_table(spark, root).collect()] == ["a"]
