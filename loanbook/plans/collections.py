@@ -351,10 +351,18 @@ def collections_report(book: PortfolioBook, opening: dt.date, closing: dt.date,
     out = base.join(holders, ["company_id", "operation_id"], "inner")
     out = out.join(persons.withColumnRenamed("person_id", "debtor_id").withColumnRenamed("name", "debtor_name"),
                    "debtor_id", "left")
-    out = out.join(persons.withColumnRenamed("person_id", "officer_id").withColumnRenamed("name", "officer_name"),
-                   "officer_id", "left")
+    # Officer names and role titles are resolved on the small officer table first, so the
+    # portfolio meets them by a join on a table of officers, not on the whole persons table;
+    # an officer handling a large share of the loans then adds no skew.
+    officer_names = size_checked(
+        officers(book, employer, roles)
+        .join(persons.withColumnRenamed("person_id", "officer_id").withColumnRenamed("name", "officer_name"),
+              "officer_id", "left")
+        .join(role_names, "role_id", "left")
+        .select("officer_id", "officer_name", "role")
+    )
+    out = out.join(officer_names, "officer_id", "left")
     out = out.join(regulatory_class(book, classes, class_labels), ["company_id", "operation_id"], "left")
-    out = out.join(role_names, "role_id", "left")
     return out.select(
         *[F.col("status_abbreviation").alias("status") if c == "status" else F.col(c) for c in REPORT_COLUMNS]
     )
