@@ -7,9 +7,8 @@ customer at once. A single customer is then just a filter on the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loanbook.functions.expressions import (
     ACTIVE_STATUSES,
@@ -17,6 +16,7 @@ from loanbook.functions.expressions import (
     LIVE_LINE_STATUSES,
     exact_in,
 )
+from loanbook.operators.ordering import position_by_day_and_id
 from loanbook.sources.portfolio import PortfolioBook
 
 OP_KEY = ["company_id", "operation_id"]
@@ -152,17 +152,22 @@ def latest_amendment(book: PortfolioBook, line_type: int = 9) -> DataFrame:
 
 
 def chronological_operations(book: PortfolioBook) -> DataFrame:
-    """Position of each drawing within its line by start date, NULL dates last, then id."""
-    drawings = book.operations.filter(F.col("parent_operation_id").isNotNull())
-    w = Window.partitionBy("company_id", "parent_operation_id").orderBy(
-        F.col("start_date").asc_nulls_last(), F.col("operation_id")
-    )
-    return drawings.select(
+    """Position of each drawing within its line by start date, NULL dates last, then id.
+
+    A line may hold a large share of all drawings, so the position is not one window per line:
+    the line is sliced by start day and id block and the slices are ranked in parallel.
+    """
+    drawings = book.operations.filter(
+        F.col("parent_operation_id").isNotNull() & F.col("operation_id").isNotNull()
+    ).select(
         "company_id",
         F.col("parent_operation_id").alias("line_operation_id"),
         F.col("operation_id").alias("drawing_operation_id"),
-        F.row_number().over(w).cast(T.IntegerType()).alias("position"),
+        "start_date",
     )
+    return position_by_day_and_id(
+        drawings, ["company_id", "line_operation_id"], "start_date", "drawing_operation_id"
+    ).drop("start_date")
 
 
 CUSTOMER_OPERATIONS_SQL = """

@@ -153,8 +153,12 @@ def test_receipt_period_ends_at_midnight_of_last_day(spark):
     assert whole["penalties"] is None
 
 
+def _money(x):
+    return Dec(x) if x is not None else None
+
+
 def snap(day, status="D", paid="0.00", deferred=None, deferred_paid=None, post=None, accrued=None, interest=None):
-    m = lambda x: Dec(x) if x is not None else None
+    m = _money
     return ("1", 100, 1, day, status, "A-1", 0, Dec("0.00"), Dec("0.00"), Dec(paid), m(deferred), m(deferred_paid),
             m(post), m(accrued), m(interest))
 
