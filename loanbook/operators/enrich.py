@@ -301,7 +301,7 @@ def preferred_address(book: PortfolioBook) -> DataFrame:
     return book.persons.select("person_id", address.alias("address"))
 
 
-_CODE_DIMS_SQL = """
+CODE_DIMS_SQL = """
   tn AS (SELECT code, max(description) AS d FROM codes WHERE domain = 'operation_type' GROUP BY code),
   pr AS (SELECT company_id, scope_code, code, max(description) AS d FROM codes WHERE domain = 'product' GROUP BY ALL),
   st AS (SELECT code, max(abbreviation) AS a FROM codes WHERE domain = 'status' GROUP BY code),
@@ -310,7 +310,7 @@ _CODE_DIMS_SQL = """
 """
 
 DECODE_DIMENSIONS_SQL = f"""
-WITH {_CODE_DIMS_SQL}
+WITH {CODE_DIMS_SQL}
 SELECT o.company_id, o.operation_id, tn.d AS operation_type_name, pr.d AS product, st.a AS status,
        cu.a AS currency, ins.d AS instrument,
        CASE WHEN tn.d IS NULL THEN 'UNKNOWN_TYPE' WHEN pr.d IS NULL THEN 'UNKNOWN_PRODUCT'

@@ -296,39 +296,171 @@ def section(book: PortfolioBook, as_of: dt.date, record_type: str, **kwargs) ->
     return {"BL": drawing_rows, "FL": standalone_rows, "IND": guarantee_rows}[record_type](book, features)
 
 
-HISTORY_LINES_SQL = """
-WITH lines AS (SELECT * FROM loans WHERE line_flag = 'S' AND status = 'P'),
-fx AS (SELECT company_id, from_currency, arg_max(rate, rate_date) AS rate FROM fx_rates
-       WHERE to_currency = '2' AND rate_date <= DATE '2026-03-31' GROUP BY ALL),
-pr AS (SELECT company_id, scope_code, code, max(description) AS d FROM codes WHERE domain = 'product' GROUP BY ALL),
-st AS (SELECT code, max(abbreviation) AS a FROM codes WHERE domain = 'status' GROUP BY code),
-cu AS (SELECT code, max(abbreviation) AS a, max(description) AS d FROM codes WHERE domain = 'currency' GROUP BY code),
-am AS (SELECT company_id, line_operation_id, amendment_id FROM (
-         SELECT company_id, amended_operation_id AS line_operation_id, operation_id AS amendment_id,
-                row_number() OVER (PARTITION BY company_id, amended_operation_id
-                                   ORDER BY approved_on DESC NULLS FIRST, operation_id DESC) AS rn
-         FROM operations WHERE amendment_flag = 'S' AND operation_type = 9 AND status = 'M'
-           AND amended_operation_id IS NOT NULL) WHERE rn = 1),
-f AS (
-  SELECT l.company_id, l.operation_id, CAST(l.loan_id AS VARCHAR) AS account_no, cu.d AS currency,
-         l.opened_on AS start_date, l.matures_on AS maturity_date, l.next_review_on AS next_review_date,
-         CASE WHEN l.currency_code = '2' OR l.currency_code IS NULL THEN l.balance_current
-              ELSE CAST(round(l.balance_current * fx.rate, 2) AS DECIMAL(16,2)) END AS direct_usd,
-         CASE WHEN l.currency_code = '2' OR l.currency_code IS NULL THEN l.balance_available
-              ELSE CAST(round(l.balance_available * fx.rate, 2) AS DECIMAL(16,2)) END AS contingent_usd,
-         CASE WHEN l.currency_code = '2' OR l.currency_code IS NULL THEN l.credit_amount
-              ELSE CAST(round(l.credit_amount * fx.rate, 2) AS DECIMAL(16,2)) END AS disbursed_usd,
-         pr.d AS product, st.a AS status, am.amendment_id,
-         CASE WHEN pr.d IS NULL THEN 'UNKNOWN_PRODUCT' WHEN st.a IS NULL THEN 'UNKNOWN_STATUS'
-              WHEN cu.a IS NULL THEN 'UNKNOWN_CURRENCY'
-              WHEN l.currency_code <> '2' AND fx.rate IS NULL THEN 'NO_RATE' END AS error
-  FROM lines l
-  LEFT JOIN fx ON fx.company_id = l.company_id AND fx.from_currency = l.currency_code
-  LEFT JOIN pr ON pr.company_id = l.company_id AND pr.scope_code = 9 AND pr.code = CAST(l.credit_type AS VARCHAR)
-  LEFT JOIN st ON st.code = l.status
-  LEFT JOIN cu ON cu.code = l.currency_code
-  LEFT JOIN am ON am.company_id = l.company_id AND am.line_operation_id = l.operation_id)
-SELECT DISTINCT p.person_id AS customer_id, f.*
-FROM f JOIN parties p ON p.company_id = f.company_id AND p.operation_id = f.operation_id
-WHERE p.role = 'D'
+# Reference SQL (DuckDB) for the sections, written from the rules above rather than from the
+# DataFrame code, over the tables registered as views. Report date 2026-03-31, USD code '2',
+# line type 9, loan type 1.
+
+_LINE_FEATURES_SQL = """
+  am AS (SELECT company_id, line_operation_id, amendment_id FROM (
+           SELECT company_id, amended_operation_id AS line_operation_id, operation_id AS amendment_id,
+                  row_number() OVER (PARTITION BY company_id, amended_operation_id
+                                     ORDER BY approved_on DESC NULLS FIRST, operation_id DESC) AS rn
+           FROM operations WHERE amendment_flag = 'S' AND operation_type = 9 AND status = 'M'
+             AND amended_operation_id IS NOT NULL) WHERE rn = 1),
+  lf AS (
+    SELECT l.company_id, l.operation_id, CAST(l.loan_id AS VARCHAR) AS account_no, cu.d AS currency,
+           l.opened_on AS start_date, l.matures_on AS maturity_date, l.next_review_on AS next_review_date,
+           CASE WHEN l.currency_code = '2' OR l.currency_code IS NULL THEN l.balance_current
+                ELSE CAST(round(l.balance_current * fx.rate, 2) AS DECIMAL(16,2)) END AS direct_usd,
+           CASE WHEN l.currency_code = '2' OR l.currency_code IS NULL THEN l.balance_available
+                ELSE CAST(round(l.balance_available * fx.rate, 2) AS DECIMAL(16,2)) END AS contingent_usd,
+           CASE WHEN l.currency_code = '2' OR l.currency_code IS NULL THEN l.credit_amount
+                ELSE CAST(round(l.credit_amount * fx.rate, 2) AS DECIMAL(16,2)) END AS disbursed_usd,
+           pr.d AS product, st.a AS status, am.amendment_id,
+           CASE WHEN pr.d IS NULL THEN 'UNKNOWN_PRODUCT' WHEN st.a IS NULL THEN 'UNKNOWN_STATUS'
+                WHEN cu.a IS NULL THEN 'UNKNOWN_CURRENCY'
+                WHEN l.currency_code <> '2' AND fx.rate IS NULL THEN 'NO_RATE' END AS error
+    FROM loans l
+    LEFT JOIN fx ON fx.company_id = l.company_id AND fx.from_currency = l.currency_code
+    LEFT JOIN pr ON pr.company_id = l.company_id AND pr.scope_code = 9 AND pr.code = CAST(l.credit_type AS VARCHAR)
+    LEFT JOIN st ON st.code = l.status
+    LEFT JOIN cu ON cu.code = l.currency_code
+    LEFT JOIN am ON am.company_id = l.company_id AND am.line_operation_id = l.operation_id
+    WHERE l.line_flag = 'S' AND l.status = 'P'),
+  debtors AS (SELECT DISTINCT company_id, operation_id, person_id FROM parties WHERE role = 'D')
+"""
+
+HISTORY_LINES_SQL = f"""
+WITH {enrich.CODE_DIMS_SQL}, {enrich.RATES_AT_SQL}, {_LINE_FEATURES_SQL}
+SELECT d.person_id AS customer_id, f.*
+FROM lf f JOIN debtors d ON d.company_id = f.company_id AND d.operation_id = f.operation_id
+"""
+
+# Per operation: codes, its loan's dated position, USD amounts, next due date and payment pivot.
+_OPERATION_FEATURES_SQL = f"""
+  {schedule.RECENT_PAID_SQL},
+  {enrich.POSITION_SQL},
+  bounds AS (SELECT company_id, loan_id,
+                    min(CASE WHEN status = 'A' THEN due_on END) AS first_open_due,
+                    max(CASE WHEN status = 'C' THEN due_on END) AS last_paid_due
+             FROM installments WHERE installment_no <> 0 GROUP BY ALL),
+  slots AS (SELECT company_id, loan_id,
+                   max(CASE WHEN rank = 1 THEN days_late END) AS late_1, max(CASE WHEN rank = 2 THEN days_late END) AS late_2,
+                   max(CASE WHEN rank = 3 THEN days_late END) AS late_3, max(CASE WHEN rank = 4 THEN days_late END) AS late_4,
+                   max(CASE WHEN rank = 1 THEN paid_at END) AS paid_1, max(CASE WHEN rank = 2 THEN paid_at END) AS paid_2,
+                   max(CASE WHEN rank = 3 THEN paid_at END) AS paid_3, max(CASE WHEN rank = 4 THEN paid_at END) AS paid_4
+            FROM recent GROUP BY ALL),
+  opf AS (
+    SELECT o.company_id, o.operation_id, tn.d AS type_name, pr.d AS product, st.a AS status_abbr,
+           cu.a AS currency_abbr, ins.d AS instrument,
+           CASE WHEN tn.d IS NULL THEN 'UNKNOWN_TYPE' WHEN pr.d IS NULL THEN 'UNKNOWN_PRODUCT'
+                WHEN st.a IS NULL THEN 'UNKNOWN_STATUS' WHEN cu.a IS NULL THEN 'UNKNOWN_CURRENCY'
+                WHEN ins.d IS NULL THEN 'UNKNOWN_INSTRUMENT' END AS decode_error,
+           CASE WHEN o.currency_code <> '2' AND fx.rate IS NULL THEN 'NO_RATE' END AS fx_error,
+           CASE WHEN o.currency_code = '2' OR o.currency_code IS NULL THEN o.amount
+                ELSE CAST(round(o.amount * fx.rate, 2) AS DECIMAL(16,2)) END AS disbursed_usd,
+           CASE WHEN o.currency_code = '2' OR o.currency_code IS NULL THEN pos.p.direct_balance
+                ELSE CAST(round(pos.p.direct_balance * fx.rate, 2) AS DECIMAL(16,2)) END AS direct_usd,
+           CASE WHEN o.currency_code = '2' OR o.currency_code IS NULL THEN pos.p.contingent_balance
+                ELSE CAST(round(pos.p.contingent_balance * fx.rate, 2) AS DECIMAL(16,2)) END AS contingent_usd,
+           pos.p.account_no AS account_no, pos.p.days_overdue AS days_overdue,
+           coalesce(l.opened_on, o.start_date) AS start_date, l.matures_on AS maturity_date,
+           CASE WHEN o.operation_type = 1 THEN
+                CASE WHEN o.status = 'C' THEN b.last_paid_due ELSE b.first_open_due END END AS next_due_date,
+           s.late_1, s.late_2, s.late_3, s.late_4, s.paid_1, s.paid_2, s.paid_3, s.paid_4
+    FROM operations o
+    LEFT JOIN tn ON tn.code = CAST(o.operation_type AS VARCHAR)
+    LEFT JOIN pr ON pr.company_id = o.company_id AND pr.scope_code = o.operation_type
+                AND pr.code = CAST(o.product_code AS VARCHAR)
+    LEFT JOIN st ON st.code = o.status
+    LEFT JOIN cu ON cu.code = o.currency_code
+    LEFT JOIN ins ON ins.company_id = o.company_id AND ins.code = CAST(o.credit_type AS VARCHAR)
+    LEFT JOIN loans l ON l.company_id = o.company_id AND l.operation_id = o.operation_id
+    LEFT JOIN pos ON pos.loan_id = l.loan_id
+    LEFT JOIN fx ON fx.company_id = o.company_id AND fx.from_currency = o.currency_code
+    LEFT JOIN bounds b ON b.company_id = o.company_id AND b.loan_id = l.loan_id
+    LEFT JOIN slots s ON s.company_id = o.company_id AND s.loan_id = l.loan_id)
+"""
+
+_DRAWINGS_SQL = f"""
+  cld AS ({relations.CUSTOMER_LINE_DRAWINGS_SQL}),
+  chrono AS ({relations.CHRONOLOGICAL_OPERATIONS_SQL})
+"""
+
+_UNDER_LINE_SELECT = """
+SELECT d.customer_id, f.company_id, 'BL' AS record_type, f.operation_id, f.account_no,
+       CAST(NULL AS VARCHAR) AS operation_code, f.currency_abbr AS currency, f.start_date, f.maturity_date,
+       f.direct_usd, f.contingent_usd, f.disbursed_usd, f.product, f.status_abbr AS status, f.instrument,
+       CAST(NULL AS VARCHAR) AS debtor_name, CAST(NULL AS DATE) AS next_review_date,
+       d.line_operation_id AS parent_operation_id, CAST(NULL AS BIGINT) AS amendment_id, f.next_due_date,
+       CAST(NULL AS TIMESTAMP) AS paid_at_1, CAST(NULL AS TIMESTAMP) AS paid_at_2,
+       CAST(NULL AS TIMESTAMP) AS paid_at_3, CAST(NULL AS TIMESTAMP) AS paid_at_4,
+       0 AS days_late_1, 0 AS days_late_2, coalesce(f.late_4, 0) AS days_late_3, coalesce(f.late_3, 0) AS days_late_4,
+       coalesce(f.late_2, 0) AS days_late_5, coalesce(f.late_1, 0) AS days_late_6,
+       f.days_overdue, c.position AS line_position, coalesce(f.decode_error, f.fx_error) AS error
+FROM cld d JOIN opf f ON f.company_id = d.company_id AND f.operation_id = d.drawing_operation_id
+LEFT JOIN chrono c ON c.company_id = d.company_id AND c.drawing_operation_id = d.drawing_operation_id
+"""
+
+_STANDALONE_SELECT = f"""
+SELECT d.customer_id, f.company_id, 'FL' AS record_type, f.operation_id, f.account_no,
+       CAST(NULL AS VARCHAR) AS operation_code, f.currency_abbr AS currency, f.start_date, f.maturity_date,
+       f.direct_usd, f.contingent_usd, f.disbursed_usd, f.product, f.status_abbr AS status, f.instrument,
+       CAST(NULL AS VARCHAR) AS debtor_name, CAST(NULL AS DATE) AS next_review_date,
+       CAST(NULL AS BIGINT) AS parent_operation_id, CAST(NULL AS BIGINT) AS amendment_id, f.next_due_date,
+       f.paid_4 AS paid_at_1, f.paid_3 AS paid_at_2, f.paid_2 AS paid_at_3, f.paid_1 AS paid_at_4,
+       coalesce(f.late_4, 0) AS days_late_1, coalesce(f.late_3, 0) AS days_late_2,
+       coalesce(f.late_2, 0) AS days_late_3, coalesce(f.late_1, 0) AS days_late_4, 0 AS days_late_5, 0 AS days_late_6,
+       f.days_overdue, CAST(NULL AS INTEGER) AS line_position, coalesce(f.decode_error, f.fx_error) AS error
+FROM ({relations.CUSTOMER_STANDALONE_OPERATIONS_SQL}) d
+JOIN opf f ON f.company_id = d.company_id AND f.operation_id = d.operation_id
+"""
+
+_INDIRECT_SELECT = f"""
+SELECT g.guarantor_id AS customer_id, f.company_id, 'IND' AS record_type, f.operation_id, f.account_no,
+       CAST(NULL AS VARCHAR) AS operation_code, f.currency_abbr AS currency, f.start_date, f.maturity_date,
+       f.direct_usd, f.contingent_usd, f.disbursed_usd, f.product, f.status_abbr AS status,
+       CAST(NULL AS VARCHAR) AS instrument, g.debtor_name, CAST(NULL AS DATE) AS next_review_date,
+       CAST(NULL AS BIGINT) AS parent_operation_id, CAST(NULL AS BIGINT) AS amendment_id,
+       CAST(NULL AS DATE) AS next_due_date,
+       CAST(NULL AS TIMESTAMP) AS paid_at_1, CAST(NULL AS TIMESTAMP) AS paid_at_2,
+       CAST(NULL AS TIMESTAMP) AS paid_at_3, CAST(NULL AS TIMESTAMP) AS paid_at_4,
+       CAST(NULL AS INTEGER) AS days_late_1, CAST(NULL AS INTEGER) AS days_late_2,
+       CAST(NULL AS INTEGER) AS days_late_3, CAST(NULL AS INTEGER) AS days_late_4,
+       CAST(NULL AS INTEGER) AS days_late_5, CAST(NULL AS INTEGER) AS days_late_6,
+       CAST(NULL AS BIGINT) AS days_overdue, CAST(NULL AS INTEGER) AS line_position,
+       CASE WHEN f.type_name IS NULL THEN 'UNKNOWN_TYPE' WHEN f.product IS NULL THEN 'UNKNOWN_PRODUCT'
+            WHEN f.status_abbr IS NULL THEN 'UNKNOWN_STATUS' WHEN f.currency_abbr IS NULL THEN 'UNKNOWN_CURRENCY'
+            WHEN g.error IS NOT NULL THEN g.error WHEN f.fx_error IS NOT NULL THEN f.fx_error END AS error
+FROM ({relations.GUARANTEED_DEBTORS_SQL}) g
+JOIN opf f ON f.company_id = g.company_id AND f.operation_id = g.operation_id
+"""
+
+_LINE_SELECT = """
+SELECT d.person_id AS customer_id, f.company_id, 'LIN' AS record_type, f.operation_id, f.account_no,
+       CAST(NULL AS VARCHAR) AS operation_code, f.currency, f.start_date, f.maturity_date,
+       f.direct_usd, f.contingent_usd, f.disbursed_usd, f.product, f.status, CAST(NULL AS VARCHAR) AS instrument,
+       CAST(NULL AS VARCHAR) AS debtor_name, f.next_review_date, CAST(NULL AS BIGINT) AS parent_operation_id,
+       f.amendment_id, CAST(NULL AS DATE) AS next_due_date,
+       CAST(NULL AS TIMESTAMP) AS paid_at_1, CAST(NULL AS TIMESTAMP) AS paid_at_2,
+       CAST(NULL AS TIMESTAMP) AS paid_at_3, CAST(NULL AS TIMESTAMP) AS paid_at_4,
+       CAST(NULL AS INTEGER) AS days_late_1, CAST(NULL AS INTEGER) AS days_late_2,
+       CAST(NULL AS INTEGER) AS days_late_3, CAST(NULL AS INTEGER) AS days_late_4,
+       CAST(NULL AS INTEGER) AS days_late_5, CAST(NULL AS INTEGER) AS days_late_6,
+       CAST(NULL AS BIGINT) AS days_overdue, CAST(NULL AS INTEGER) AS line_position, f.error
+FROM lf f JOIN debtors d ON d.company_id = f.company_id AND d.operation_id = f.operation_id
+"""
+
+_FEATURES_WITH = f"WITH {enrich.CODE_DIMS_SQL}, {enrich.RATES_AT_SQL}, {_OPERATION_FEATURES_SQL}"
+
+HISTORY_UNDER_LINE_SQL = f"{_FEATURES_WITH}, {_DRAWINGS_SQL} {_UNDER_LINE_SELECT}"
+HISTORY_STANDALONE_SQL = f"{_FEATURES_WITH} {_STANDALONE_SELECT}"
+HISTORY_INDIRECT_SQL = f"{_FEATURES_WITH} {_INDIRECT_SELECT}"
+
+# Every customer's four sections, kept for the companies named in the group parameter list.
+GROUP_CREDIT_HISTORY_SQL = f"""
+{_FEATURES_WITH}, {_DRAWINGS_SQL}, {_LINE_FEATURES_SQL},
+  grp AS (SELECT max(description) AS list FROM codes WHERE domain = 'parameter' AND code = 'ANTECEDENTES_CRED'),
+  h AS ({_LINE_SELECT} UNION ALL {_UNDER_LINE_SELECT} UNION ALL {_STANDALONE_SELECT} UNION ALL {_INDIRECT_SELECT})
+SELECT h.* FROM h, grp WHERE coalesce(contains(grp.list, '|' || h.company_id || '|'), false)
 """

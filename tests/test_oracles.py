@@ -50,6 +50,10 @@ CASES = {
     "next_due_date": (schedule.next_due_date, schedule.NEXT_DUE_DATE_SQL),
     "drawing_lateness": (schedule.drawing_lateness, schedule.DRAWING_LATENESS_SQL),
     "history_lines": (lambda b: history.history_lines(b, R), history.HISTORY_LINES_SQL),
+    "history_under_line": (lambda b: history.section(b, R, "BL"), history.HISTORY_UNDER_LINE_SQL),
+    "history_standalone": (lambda b: history.section(b, R, "FL"), history.HISTORY_STANDALONE_SQL),
+    "history_indirect": (lambda b: history.section(b, R, "IND"), history.HISTORY_INDIRECT_SQL),
+    "group_credit_history": (lambda b: history.group_credit_history(b, R), history.GROUP_CREDIT_HISTORY_SQL),
     "provisionable_operations": (provisions.provisionable_operations, provisions.PROVISIONABLE_OPERATIONS_SQL),
     "current_provision_run": (lambda b: provisions.current_provision_run(b, R), provisions.CURRENT_PROVISION_RUN_SQL),
     "provision_detail": (lambda b: provisions.provision_detail(b, R), provisions.PROVISION_DETAIL_SQL),
