@@ -462,3 +462,67 @@ FROM op LEFT JOIN rt ON rt.company_id = op.company_id AND rt.loan_id = op.loan_i
 LEFT JOIN dt ON dt.company_id = op.company_id AND dt.loan_id = op.loan_id
 LEFT JOIN pm ON pm.company_id = op.company_id AND pm.loan_id = op.loan_id
 """
+
+_REPORT_CODES_SQL = """
+  st AS (SELECT code, max(abbreviation) AS a, max(description) AS d FROM codes WHERE domain = 'status' GROUP BY code),
+  co AS (SELECT code, max(description) AS d FROM codes WHERE domain = 'company' GROUP BY code),
+  pr AS (SELECT company_id, scope_code, code, max(description) AS d FROM codes WHERE domain = 'product' GROUP BY ALL)
+"""
+
+# Without organisation tables, agency, branch and business unit are NULL.
+ORG_HIERARCHY_SQL = f"""
+WITH {_REPORT_CODES_SQL}
+SELECT l.company_id, l.loan_id, l.operation_id, l.status, st.a AS status_abbreviation, st.d AS status_name,
+       co.d AS company, pr.d AS product, o.unit_code, CAST(NULL AS VARCHAR) AS agency,
+       CAST(NULL AS VARCHAR) AS branch, CAST(NULL AS VARCHAR) AS business_unit
+FROM loans l JOIN operations o ON o.company_id = l.company_id AND o.operation_id = l.operation_id
+LEFT JOIN st ON st.code = l.status
+LEFT JOIN co ON co.code = l.company_id
+LEFT JOIN pr ON pr.company_id = l.company_id AND pr.scope_code = o.operation_type
+            AND pr.code = CAST(o.product_code AS VARCHAR)
+"""
+
+# Without supervisory tables, the class is the credit type and its label the instrument's description.
+REGULATORY_CLASS_SQL = """
+WITH lab AS (SELECT company_id, code AS class_code, max(description) AS class_label
+             FROM codes WHERE domain = 'instrument' GROUP BY ALL)
+SELECT o.company_id, o.operation_id, CAST(o.credit_type AS VARCHAR) AS class_code, lab.class_label
+FROM operations o
+LEFT JOIN lab ON lab.company_id = o.company_id AND lab.class_code = CAST(o.credit_type AS VARCHAR)
+"""
+
+COLLECTIONS_REPORT_SQL = f"""
+WITH op AS ({OFFICER_PORTFOLIO_SQL}),
+  rt AS ({RECEIPT_TOTALS_SQL}), dt AS ({DEFERRED_RECEIPT_TOTALS_SQL}), pm AS ({PERIOD_MOVEMENTS_SQL}),
+  {_REPORT_CODES_SQL},
+  rc AS ({REGULATORY_CLASS_SQL}),
+  emp AS (SELECT employee_id, max(role_id) AS role_id FROM employees
+          WHERE company_id = '1' AND active_flag = 'S' AND role_id IN ('R1','R2','R3') GROUP BY employee_id),
+  rn AS (SELECT code, max(description) AS d FROM codes WHERE domain = 'role' AND company_id = '1' GROUP BY code),
+  onm AS (SELECT emp.employee_id AS officer_id, pe.name AS officer_name, rn.d AS role
+          FROM emp LEFT JOIN persons pe ON pe.person_id = emp.employee_id LEFT JOIN rn ON rn.code = emp.role_id)
+SELECT op.role_id, co.d AS company, CAST(NULL AS VARCHAR) AS branch, CAST(NULL AS VARCHAR) AS agency,
+       op.operation_id, op.loan_id, h.person_id AS debtor_id, pe.name AS debtor_name, rc.class_code, rc.class_label,
+       st.a AS status, pr.d AS product, CAST(NULL AS VARCHAR) AS business_unit, onm.officer_name, onm.role,
+       coalesce(rt.principal, 0) AS principal_paid, coalesce(rt.interest, 0) AS interest_paid,
+       coalesce(dt.principal, 0) AS deferred_principal_paid, coalesce(dt.interest, 0) AS deferred_interest_paid,
+       coalesce(rt.penalties, 0) AS penalties, coalesce(dt.penalties, 0) AS deferred_penalties,
+       coalesce(pm.principal_movement, 0) AS principal_movement,
+       coalesce(pm.deferred_paid_movement, 0) AS deferred_paid_movement,
+       coalesce(pm.post_principal_movement, 0) AS post_principal_movement,
+       coalesce(pm.post_interest_movement, 0) AS post_interest_movement
+FROM op
+LEFT JOIN rt ON rt.company_id = op.company_id AND rt.loan_id = op.loan_id
+LEFT JOIN dt ON dt.company_id = op.company_id AND dt.loan_id = op.loan_id
+LEFT JOIN pm ON pm.company_id = op.company_id AND pm.loan_id = op.loan_id
+JOIN operations o ON o.company_id = op.company_id AND o.operation_id = op.operation_id
+LEFT JOIN st ON st.code = op.status
+LEFT JOIN co ON co.code = op.company_id
+LEFT JOIN pr ON pr.company_id = op.company_id AND pr.scope_code = o.operation_type
+            AND pr.code = CAST(o.product_code AS VARCHAR)
+JOIN parties h ON h.company_id = op.company_id AND h.operation_id = op.operation_id
+              AND h.role = 'D' AND h.holder_flag = 'S'
+LEFT JOIN persons pe ON pe.person_id = h.person_id
+LEFT JOIN onm ON onm.officer_id = op.officer_id
+LEFT JOIN rc ON rc.company_id = op.company_id AND rc.operation_id = op.operation_id
+"""
