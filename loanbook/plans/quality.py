@@ -181,3 +181,30 @@ def enforce(summary: DataFrame) -> DataFrame:
     if row is not None and row["failed"]:
         raise ValidationFailed(f"{row['failed']} of {row['checked']} customers failed validation")
     return summary
+
+
+# Reference SQL (DuckDB) over the tables registered as views, report date 2026-03-31.
+
+VALIDATE_PORTFOLIO_SQL = f"""
+WITH subj AS (SELECT rank, person_id, company_count, type_count, operation_count
+              FROM ({cohorts.TOP_CUSTOMERS_SQL})),
+  h AS ({history.GROUP_CREDIT_HISTORY_SQL}),
+  hs AS (SELECT * FROM h WHERE customer_id IN (SELECT person_id FROM subj)),
+  counts AS (SELECT customer_id, count(*) AS n, count(error) AS e FROM hs GROUP BY customer_id),
+  fe AS (SELECT customer_id, company_id, record_type, operation_id, error,
+                row_number() OVER (PARTITION BY customer_id ORDER BY company_id NULLS FIRST,
+                  CASE record_type WHEN 'LIN' THEN 0 WHEN 'BL' THEN 1 WHEN 'FL' THEN 2 WHEN 'IND' THEN 3 ELSE 4 END,
+                  operation_id NULLS FIRST, error, record_type NULLS FIRST) AS rn
+         FROM hs WHERE error IS NOT NULL)
+SELECT s.*, CASE WHEN coalesce(c.e, 0) > 0 THEN 'FAIL' ELSE 'PASS' END AS result,
+       coalesce(c.n, 0) AS history_rows, coalesce(c.e, 0) AS error_rows,
+       fe.company_id AS error_company_id, fe.record_type AS error_record_type,
+       fe.operation_id AS error_operation_id, fe.error
+FROM subj s LEFT JOIN counts c ON c.customer_id = s.person_id
+LEFT JOIN fe ON fe.customer_id = s.person_id AND fe.rn = 1
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT count(*) AS checked, count_if(result = 'PASS') AS passed, count_if(result = 'FAIL') AS failed
+FROM ({VALIDATE_PORTFOLIO_SQL})
+"""

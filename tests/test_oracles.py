@@ -8,7 +8,7 @@ import os
 import pytest
 
 from loanbook.operators import enrich, relations, schedule, scope
-from loanbook.plans import cohorts, collections, history, provisions
+from loanbook.plans import cohorts, collections, history, provisions, quality
 from loanbook.sources import portfolio
 from tests.compare import assert_same_rows
 
@@ -54,6 +54,9 @@ CASES = {
     "history_standalone": (lambda b: history.section(b, R, "FL"), history.HISTORY_STANDALONE_SQL),
     "history_indirect": (lambda b: history.section(b, R, "IND"), history.HISTORY_INDIRECT_SQL),
     "group_credit_history": (lambda b: history.group_credit_history(b, R), history.GROUP_CREDIT_HISTORY_SQL),
+    "validate_portfolio": (lambda b: quality.validate_portfolio(b, R), quality.VALIDATE_PORTFOLIO_SQL),
+    "validation_summary": (lambda b: quality.validation_summary(quality.validate_portfolio(b, R)),
+                           quality.VALIDATION_SUMMARY_SQL),
     "provisionable_operations": (provisions.provisionable_operations, provisions.PROVISIONABLE_OPERATIONS_SQL),
     "current_provision_run": (lambda b: provisions.current_provision_run(b, R), provisions.CURRENT_PROVISION_RUN_SQL),
     "provision_detail": (lambda b: provisions.provision_detail(b, R), provisions.PROVISION_DETAIL_SQL),
