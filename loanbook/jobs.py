@@ -225,6 +225,22 @@ def customer_credit_history(spark: SparkSession, location: str) -> DataFrame:
     return history.customer_credit_history(book, report_date(spark), customer)
 
 
+# Reference SQL (DuckDB) for the two entry points with their default company and customer:
+# the first group member by code, and the first of the most complex customers.
+CREDIT_HISTORY_COMPANY_SQL = f"""
+{history.ALL_SECTIONS_WITH_SQL},
+  first_member AS (SELECT min(c.code) AS company_id FROM codes c, grp
+                   WHERE c.domain = 'company' AND coalesce(contains(grp.list, '|' || c.code || '|'), false))
+SELECT h.* FROM h JOIN first_member m ON m.company_id = h.company_id
+"""
+
+CUSTOMER_CREDIT_HISTORY_SQL = f"""
+WITH g AS ({history.GROUP_CREDIT_HISTORY_SQL}),
+  top AS (SELECT person_id FROM ({cohorts.TOP_CUSTOMERS_SQL}) WHERE rank = 1)
+SELECT g.* FROM g JOIN top ON top.person_id = g.customer_id
+"""
+
+
 def customer_exposure(spark: SparkSession, location: str) -> DataFrame:
     return exposure.customer_exposure(history.group_credit_history(_book(spark, location), report_date(spark)))
 

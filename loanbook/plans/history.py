@@ -457,10 +457,15 @@ HISTORY_UNDER_LINE_SQL = f"{_FEATURES_WITH}, {_DRAWINGS_SQL} {_UNDER_LINE_SELECT
 HISTORY_STANDALONE_SQL = f"{_FEATURES_WITH} {_STANDALONE_SELECT}"
 HISTORY_INDIRECT_SQL = f"{_FEATURES_WITH} {_INDIRECT_SELECT}"
 
-# Every customer's four sections, kept for the companies named in the group parameter list.
-GROUP_CREDIT_HISTORY_SQL = f"""
+# Every customer's four sections in all companies (CTE `h`), with the group parameter list (`grp`).
+ALL_SECTIONS_WITH_SQL = f"""
 {_FEATURES_WITH}, {_DRAWINGS_SQL}, {_LINE_FEATURES_SQL},
   grp AS (SELECT max(description) AS list FROM codes WHERE domain = 'parameter' AND code = 'ANTECEDENTES_CRED'),
   h AS ({_LINE_SELECT} UNION ALL {_UNDER_LINE_SELECT} UNION ALL {_STANDALONE_SELECT} UNION ALL {_INDIRECT_SELECT})
+"""
+
+# The sections kept for the companies named in the group parameter list.
+GROUP_CREDIT_HISTORY_SQL = f"""
+{ALL_SECTIONS_WITH_SQL}
 SELECT h.* FROM h, grp WHERE coalesce(contains(grp.list, '|' || h.company_id || '|'), false)
 """

@@ -208,3 +208,22 @@ VALIDATION_SUMMARY_SQL = f"""
 SELECT count(*) AS checked, count_if(result = 'PASS') AS passed, count_if(result = 'FAIL') AS failed
 FROM ({VALIDATE_PORTFOLIO_SQL})
 """
+
+_WIDTH_CHECKS_SQL = " UNION ALL ".join(
+    [f"SELECT customer_id, company_id, record_type, operation_id, 'NOT_NULL' AS rule, '{c}' AS \"column\", {i} AS k "
+     f"FROM h WHERE {c} IS NULL" for i, c in enumerate(REQUIRED_COLUMNS)]
+    + [f"SELECT customer_id, company_id, record_type, operation_id, 'RECORD_TYPE', 'record_type', "
+       f"{len(REQUIRED_COLUMNS)} FROM h WHERE record_type NOT IN ('LIN', 'BL', 'FL', 'IND')"]
+    + [f"SELECT customer_id, company_id, record_type, operation_id, 'WIDTH', '{c}', {len(REQUIRED_COLUMNS) + 1 + i} "
+       f"FROM h WHERE strlen({c}) > {w}" for i, (c, w) in enumerate(TEXT_WIDTHS.items())]
+    + [f"SELECT customer_id, company_id, record_type, operation_id, 'WIDTH', '{c}', "
+       f"{len(REQUIRED_COLUMNS) + 1 + len(TEXT_WIDTHS) + i} FROM h WHERE abs({c}) >= {10 ** d}"
+       for i, (c, d) in enumerate(NUMBER_DIGITS.items())]
+)
+
+# One row per broken rule per row of the group history.
+CHECK_HISTORY_CONTRACT_SQL = f"""
+WITH g AS ({history.GROUP_CREDIT_HISTORY_SQL})
+SELECT customer_id, company_id, record_type, operation_id, rule, "column"
+FROM (WITH h AS (SELECT * FROM g) {_WIDTH_CHECKS_SQL})
+"""

@@ -109,3 +109,24 @@ def test_customer_exposure_matches_a_brute_force_sum(book):
         g = got[key]
         assert (g["own_direct_usd"], g["lines"], g["guaranteed_usd"], g["max_days_overdue"], g["error_rows"]) == (
             w["own"], w["lines"], w["guaranteed"], w["overdue"], w["errors"]), key
+
+
+def test_contract_check_reports_each_broken_rule(spark):
+    # Made-up history rows: one clean, one breaking every kind of rule.
+    def row(**values):
+        base = {c: None for c in history.HISTORY_COLUMNS}
+        base.update(customer_id="P1", company_id="1", record_type="FL", operation_id=7)
+        base.update(values)
+        return tuple(base[c] for c in history.HISTORY_COLUMNS)
+
+    rows = [
+        row(),
+        row(company_id=None, record_type="XX", operation_id=12_345_678_901, currency="é" * 31,
+            days_late_3=-100_000, account_no="1" * 21),
+    ]
+    broken = quality.check_history_contract(spark.createDataFrame(rows, history.HISTORY_SCHEMA))
+    found = sorted((r["rule"], r["column"]) for r in broken.collect())
+    assert found == sorted([
+        ("NOT_NULL", "company_id"), ("RECORD_TYPE", "record_type"), ("WIDTH", "operation_id"),
+        ("WIDTH", "currency"), ("WIDTH", "days_late_3"), ("WIDTH", "account_no"),
+    ])

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from loanbook import jobs
 from loanbook.operators import enrich, relations, schedule, scope
 from loanbook.plans import cohorts, collections, history, provisions, quality
 from loanbook.sources import portfolio
@@ -55,6 +56,8 @@ CASES = {
     "history_indirect": (lambda b: history.section(b, R, "IND"), history.HISTORY_INDIRECT_SQL),
     "group_credit_history": (lambda b: history.group_credit_history(b, R), history.GROUP_CREDIT_HISTORY_SQL),
     "validate_portfolio": (lambda b: quality.validate_portfolio(b, R), quality.VALIDATE_PORTFOLIO_SQL),
+    "check_history_contract": (lambda b: quality.check_history_contract(history.group_credit_history(b, R)),
+                               quality.CHECK_HISTORY_CONTRACT_SQL),
     "validation_summary": (lambda b: quality.validation_summary(quality.validate_portfolio(b, R)),
                            quality.VALIDATION_SUMMARY_SQL),
     "provisionable_operations": (provisions.provisionable_operations, provisions.PROVISIONABLE_OPERATIONS_SQL),
@@ -86,3 +89,17 @@ def test_matches_reference_sql(spark, folder, name):
     location = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     build, sql = CASES[name]
     assert_same_rows(build(portfolio.load_book(spark, location)), sql, location)
+
+
+JOB_CASES = {
+    "credit_history_company": (jobs.credit_history_company, jobs.CREDIT_HISTORY_COMPANY_SQL),
+    "customer_credit_history": (jobs.customer_credit_history, jobs.CUSTOMER_CREDIT_HISTORY_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_job_defaults_match_reference_sql(spark, folder, name):
+    location = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    job, sql = JOB_CASES[name]
+    assert assert_same_rows(job(spark, location), sql, location) > 0
