@@ -10,8 +10,9 @@ Four sections share one row shape (`HISTORY_SCHEMA`), told apart by `record_type
 
 Plan shape: every per-operation and per-loan feature (code lookups, dated position, USD
 conversion, next due date, lateness slots) is computed once per operation, and only then
-joined to the customer keys; the customer fan-out is the last join. The three operation
-sections read the same feature frame, so Spark reuses its exchanges instead of recomputing.
+joined to the customer keys; the customer fan-out is the last join. The drawing, standalone
+and guarantee sections first union their narrow customer keys and then meet the feature frame
+in a single join, so each source table is read once for all three.
 Errors are a column: one bad operation marks its own rows, it does not stop every customer.
 """
 
@@ -171,75 +172,85 @@ def operation_features(book: PortfolioBook, as_of: dt.date, loan_type: int = 1,
     )
 
 
-def _common(features: DataFrame) -> list[Column]:
-    return [
-        F.col("account_no"),
-        F.col("currency_abbreviation").alias("currency"),
-        F.coalesce("opened_on", "start_date").alias("start_date"),
-        F.col("matures_on").alias("maturity_date"),
-        "direct_usd", "contingent_usd", "disbursed_usd", "product",
-        F.col("status_abbreviation").alias("status"),
-    ]
-
+def _section_keys(book: PortfolioBook) -> DataFrame:
+    """Who sees which operation, and in which section: one narrow union of the three selections.
 
-def drawing_rows(book: PortfolioBook, features: DataFrame) -> DataFrame:
-    """`BL` rows: active drawings of every line customer, with six under-line lateness slots."""
-    zero = F.lit(0).cast(_I)
-    order = relations.chronological_operations(book).select(
-        "company_id", F.col("drawing_operation_id").alias("operation_id"), F.col("position").alias("line_position")
+    `BL` active drawings of every line customer, `FL` each customer's active standalone
+    operations, `IND` each secured guarantee entry with the guaranteed debtor's name.
+    """
+    none_s, none_l = F.lit(None).cast(_S), F.lit(None).cast(_L)
+    drawings = relations.customer_line_drawings(book).select(
+        "customer_id", "company_id", F.col("drawing_operation_id").alias("operation_id"), F.lit("BL").alias("record_type"),
+        F.col("line_operation_id").alias("parent_operation_id"), none_s.alias("debtor_name"),
+        none_s.alias("holder_error"),
     )
-    drawn = relations.customer_line_drawings(book).select(
-        "customer_id", "company_id", F.col("line_operation_id").alias("parent_operation_id"),
-        F.col("drawing_operation_id").alias("operation_id"),
+    standalone = relations.customer_standalone_operations(book).select(
+        "customer_id", *OP_KEY, F.lit("FL").alias("record_type"), none_l.alias("parent_operation_id"),
+        none_s.alias("debtor_name"), none_s.alias("holder_error"),
     )
-    rows = drawn.join(features, OP_KEY, "inner").join(order, OP_KEY, "left")
-    slots = [zero.alias("days_late_1"), zero.alias("days_late_2")] + [
-        F.coalesce(F.col(f"_late_{7 - s}"), zero).alias(f"days_late_{s}") for s in range(3, 7)
-    ]
-    return _shape(
-        rows.select(
-            "customer_id", *OP_KEY, *_common(rows), "instrument", "parent_operation_id", "next_due_date", *slots,
-            "days_overdue", "line_position",
-            F.coalesce("decode_error", "fx_error").alias("error"),
-        ),
-        "BL",
+    guarantees = relations.guaranteed_debtors(book).select(
+        F.col("guarantor_id").alias("customer_id"), *OP_KEY, F.lit("IND").alias("record_type"),
+        none_l.alias("parent_operation_id"), "debtor_name", F.col("error").alias("holder_error"),
     )
+    return drawings.unionByName(standalone).unionByName(guarantees)
 
 
-def standalone_rows(book: PortfolioBook, features: DataFrame) -> DataFrame:
-    """`FL` rows: each customer's active operations not under a line, four payment slots."""
-    zero = F.lit(0).cast(_I)
-    chosen = relations.customer_standalone_operations(book).drop("operation_type")
-    rows = chosen.join(features, OP_KEY, "inner")
-    paid = [F.col(f"_paid_{5 - s}").alias(f"paid_at_{s}") for s in range(1, 5)]
-    late = [F.coalesce(F.col(f"_late_{5 - s}"), zero).alias(f"days_late_{s}") for s in range(1, 5)]
-    return _shape(
-        rows.select(
-            "customer_id", *OP_KEY, *_common(rows), "instrument", "next_due_date", *paid, *late,
-            zero.alias("days_late_5"), zero.alias("days_late_6"), "days_overdue",
-            F.coalesce("decode_error", "fx_error").alias("error"),
-        ),
-        "FL",
-    )
+def operation_rows(book: PortfolioBook, features: DataFrame) -> DataFrame:
+    """`BL`, `FL` and `IND` rows from one join of the section keys to the operation features.
 
+    The features are computed once for all three sections (one scan of each source table),
+    then each column takes its section's rule:
 
-def guarantee_rows(book: PortfolioBook, features: DataFrame) -> DataFrame:
-    """`IND` rows: one per secured guarantee entry, with the guaranteed debtor's name."""
-    guarantees = relations.guaranteed_debtors(book).select(
-        F.col("guarantor_id").alias("customer_id"), *OP_KEY, "debtor_name", F.col("error").alias("holder_error")
-    )
-    rows = guarantees.join(features, OP_KEY, "inner")
-    error = _first(
-        (F.col("operation_type_name").isNull(), "UNKNOWN_TYPE"),
-        (F.col("product").isNull(), "UNKNOWN_PRODUCT"),
-        (F.col("status_abbreviation").isNull(), "UNKNOWN_STATUS"),
-        (F.col("currency_abbreviation").isNull(), "UNKNOWN_CURRENCY"),
-        (F.col("holder_error").isNotNull(), F.col("holder_error")),
-        (F.col("fx_error").isNotNull(), F.col("fx_error")),
-    )
-    return _shape(
-        rows.select("customer_id", *OP_KEY, *_common(rows), "debtor_name", error.alias("error")), "IND"
+    - `BL`: instrument, due date, six lateness slots with rank r in slot 7 - r (slots 1-2
+      always 0), overdue days and the drawing's position in its line;
+    - `FL`: instrument, due date, four payment times and slots with rank r in slot 5 - r
+      (slots 5-6 always 0), overdue days;
+    - `IND`: the debtor's name; no instrument, dates of payments or lateness.
+    """
+    rt = F.col("record_type")
+    bl, fl, ind = rt == "BL", rt == "FL", rt == "IND"
+    zero = F.lit(0).cast(_I)
+    order = relations.chronological_operations(book).select(
+        "company_id", F.col("drawing_operation_id").alias("operation_id"), F.col("position").alias("_position")
     )
+    rows = _section_keys(book).join(features, OP_KEY, "inner").join(order, OP_KEY, "left")
+
+    def slot(s: int) -> Column:
+        drawing = zero if s <= 2 else F.coalesce(F.col(f"_late_{7 - s}"), zero)
+        alone = zero if s >= 5 else F.coalesce(F.col(f"_late_{5 - s}"), zero)
+        return F.when(bl, drawing).when(fl, alone).alias(f"days_late_{s}")
+
+    error = F.when(
+        ind,
+        _first(
+            (F.col("operation_type_name").isNull(), "UNKNOWN_TYPE"),
+            (F.col("product").isNull(), "UNKNOWN_PRODUCT"),
+            (F.col("status_abbreviation").isNull(), "UNKNOWN_STATUS"),
+            (F.col("currency_abbreviation").isNull(), "UNKNOWN_CURRENCY"),
+            (F.col("holder_error").isNotNull(), F.col("holder_error")),
+            (F.col("fx_error").isNotNull(), F.col("fx_error")),
+        ),
+    ).otherwise(F.coalesce("decode_error", "fx_error"))
+    return rows.select(
+        "customer_id", "company_id", "record_type", "operation_id", "account_no",
+        F.lit(None).cast(_S).alias("operation_code"),
+        F.col("currency_abbreviation").alias("currency"),
+        F.coalesce("opened_on", "start_date").alias("start_date"),
+        F.col("matures_on").alias("maturity_date"),
+        "direct_usd", "contingent_usd", "disbursed_usd", "product",
+        F.col("status_abbreviation").alias("status"),
+        F.when(~ind, F.col("instrument")).alias("instrument"),
+        "debtor_name",
+        F.lit(None).cast(_D).alias("next_review_date"),
+        "parent_operation_id",
+        F.lit(None).cast(_L).alias("amendment_id"),
+        F.when(~ind, F.col("next_due_date")).alias("next_due_date"),
+        *[F.when(fl, F.col(f"_paid_{5 - s}")).alias(f"paid_at_{s}") for s in range(1, 5)],
+        *[slot(s) for s in range(1, 7)],
+        F.when(~ind, F.col("days_overdue")).alias("days_overdue"),
+        F.when(bl, F.col("_position")).alias("line_position"),
+        error.alias("error"),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields])
 
 
 # Whole history --------------------------------------------------------------------------
@@ -253,15 +264,7 @@ def credit_history(book: PortfolioBook, as_of: dt.date, companies: list[str] | N
     places on each section before the union.
     """
     features = operation_features(book, as_of, loan_type, usd)
-    parts = [
-        line_rows(book, as_of, line_type, usd),
-        drawing_rows(book, features),
-        standalone_rows(book, features),
-        guarantee_rows(book, features),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = line_rows(book, as_of, line_type, usd).unionByName(operation_rows(book, features))
     if companies is not None:
         out = out.filter(F.col("company_id").isin(list(companies)))
     if customers is not None:
@@ -293,7 +296,7 @@ def section(book: PortfolioBook, as_of: dt.date, record_type: str, **kwargs) ->
     if record_type == "LIN":
         return line_rows(book, as_of, kwargs.get("line_type", 9))
     features = operation_features(book, as_of, kwargs.get("loan_type", 1))
-    return {"BL": drawing_rows, "FL": standalone_rows, "IND": guarantee_rows}[record_type](book, features)
+    return operation_rows(book, features).filter(F.col("record_type") == record_type)
 
 
 # Reference SQL (DuckDB) for the sections, written from the rules above rather than from the
