@@ -2,18 +2,22 @@
 
 A receipt can arrive weeks after it was made, and the feed can deliver one receipt twice.
 Duplicate deliveries are identical rows, so they share their arrival time: deduplicating on
-(receipt_id, loaded_at) under a watermark on loaded_at drops them with bounded state. The
-monthly totals are a streaming aggregation keyed by (company, loan, ledger, month of
-created_at); a late receipt updates its own month's row, never a later one.
-
-Each micro-batch's updated totals are upserted into an append-only table keyed by loan,
-ledger and month: rows carry the batch id, and readers keep the row of the highest batch per
-key. A batch replayed after a failure writes the same values again, so the restart from the
-checkpoint neither loses nor double-counts receipts.
+(receipt_id, loaded_at) under a watermark on loaded_at drops them with bounded state, the only
+state the stream keeps.
+
+The monthly sums are not a streaming aggregation: one keyed by (loan, ledger, month) would keep
+a state entry for every loan and month ever seen, since no watermark can close a month that a
+late receipt may still reach. Instead each micro-batch sums its own new receipts per (company,
+loan, ledger, month of created_at) and appends these sums under (batch id, attempt), then
+appends a commit row. Readers add up, per key, the sums of the latest committed attempt of each
+batch, so a late receipt lands in its own month and a batch replayed after a failure is
+counted once. Nothing is deleted; old batches can be compacted outside the library.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +27,11 @@ from loanbook.sources.portfolio import TABLE_SCHEMAS
 KEY = ["company_id", "loan_id", "deferred_ledger", "month"]
 TOTAL = T.DecimalType(26, 2)
 DEFAULT_DUPLICATE_HORIZON = "2 days"
+SUMS = ["receipt_count", "principal", "interest", "penalties"]
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType(), False),
+    T.StructField("attempt", T.LongType(), False),
+])
 
 
 def read_receipt_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
@@ -34,12 +43,16 @@ def read_receipt_stream(spark: SparkSession, location: str, files_per_batch: int
     )
 
 
-def monthly_totals(receipts: DataFrame, duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON) -> DataFrame:
-    """Streaming (or batch) monthly totals per loan and ledger, each receipt counted once."""
+def unique_receipts(receipts: DataFrame, duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON) -> DataFrame:
+    """Receipts with repeated deliveries removed; state is kept for `duplicate_horizon` of arrivals."""
     # Event-time watermarks need zoned timestamps; arrival times are read in the session zone.
     arrivals = receipts.withColumn("_arrival", F.col("loaded_at").cast(T.TimestampType()))
-    unique = arrivals.withWatermark("_arrival", duplicate_horizon).dropDuplicates(["receipt_id", "_arrival"])
-    return unique.groupBy(
+    return arrivals.withWatermark("_arrival", duplicate_horizon).dropDuplicates(["receipt_id", "_arrival"])
+
+
+def month_sums(receipts: DataFrame) -> DataFrame:
+    """Count and sums of the given receipts per company, loan, ledger and month of creation."""
+    return receipts.groupBy(
         "company_id", "loan_id", "deferred_ledger", F.trunc("created_at", "month").cast(T.DateType()).alias("month")
     ).agg(
         F.count(F.lit(1)).alias("receipt_count"),
@@ -49,11 +62,15 @@ def monthly_totals(receipts: DataFrame, duplicate_horizon: str = DEFAULT_DUPLICA
     )
 
 
-def _upsert(table_path: str):
+def _append_batch(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast(T.LongType())).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(table_path)
+        attempt = time.time_ns() // 1000
+        month_sums(batch).withColumns({
+            "batch_id": F.lit(batch_id).cast(T.LongType()), "attempt": F.lit(attempt).cast(T.LongType()),
+        }).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{table_path}/sums")
+        batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{table_path}/commits")
 
     return write
 
@@ -62,10 +79,11 @@ def run_monthly_totals(receipts: DataFrame, table_path: str, checkpoint_path: st
                        duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON) -> None:
     """Process everything available now into the table, resuming from the checkpoint."""
     query = (
-        monthly_totals(receipts, duplicate_horizon)
-        .writeStream.outputMode("update")
+        unique_receipts(receipts, duplicate_horizon)
+        .drop("_arrival")
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_upsert(table_path))
+        .foreachBatch(_append_batch(table_path))
         .trigger(availableNow=True)
         .start()
     )
@@ -73,12 +91,38 @@ def run_monthly_totals(receipts: DataFrame, table_path: str, checkpoint_path: st
 
 
 def read_monthly_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current totals: per key, the row written by the latest batch."""
-    rows = spark.read.parquet(table_path)
-    latest = F.max_by(F.struct("receipt_count", "principal", "interest", "penalties"), "batch_id")
-    return rows.groupBy(*KEY).agg(latest.alias("t")).select(
-        *KEY, "t.receipt_count", "t.principal", "t.interest", "t.penalties"
+    """Current totals per key: the sums of the latest committed attempt of every batch, added up.
+
+    One aggregation with map-side combine, so a loan with many batches is summed in parallel.
+    """
+    root = table_path.rstrip("/")
+    committed = (
+        spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
+        .groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    )
+    sums_schema = T.StructType(
+        [f for f in month_sums_schema().fields]
+        + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.LongType())]
     )
+    sums = spark.read.schema(sums_schema).parquet(f"{root}/sums")
+    current = sums.join(committed, ["batch_id", "attempt"], "left_semi")
+    return current.groupBy(*KEY).agg(
+        F.sum("receipt_count").alias("receipt_count"),
+        *[F.sum(c).cast(TOTAL).alias(c) for c in SUMS[1:]],
+    )
+
+
+def month_sums_schema() -> T.StructType:
+    """Columns of `month_sums`, as written for each batch."""
+    receipts = TABLE_SCHEMAS["receipts"]
+    return T.StructType([
+        T.StructField("company_id", receipts["company_id"].dataType),
+        T.StructField("loan_id", receipts["loan_id"].dataType),
+        T.StructField("deferred_ledger", receipts["deferred_ledger"].dataType),
+        T.StructField("month", T.DateType()),
+        T.StructField("receipt_count", T.LongType()),
+        *[T.StructField(c, TOTAL) for c in SUMS[1:]],
+    ])
 
 
 STREAM_RECEIPT_TOTALS_SQL = """

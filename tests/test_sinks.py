@@ -7,6 +7,7 @@ import os
 from decimal import Decimal as Dec
 
 from loanbook.sources import sinks
+from loanbook.sources.portfolio import TABLE_SCHEMAS
 from loanbook.streaming import receipts as stream
 from tests.books import make_book
 
@@ -52,6 +53,8 @@ def test_csv_export_has_one_folder_per_value_with_header(spark, scratch_dir):
 
 
 def test_stream_counts_each_receipt_once_across_restarts(spark, scratch_dir):
+    # Made-up receipts: a repeated delivery, a late receipt for February, and a second file
+    # that delivers receipt 1 again, another late February receipt and a doubled April one.
     at = dt.datetime(2026, 3, 5, 10)
     late = dt.datetime(2026, 2, 27, 10)
     rows = [
@@ -67,6 +70,54 @@ def test_stream_counts_each_receipt_once_across_restarts(spark, scratch_dir):
            for r in stream.read_monthly_totals(spark, table).collect()}
     assert got == {dt.date(2026, 3, 1): (1, Dec("10.00"), None), dt.date(2026, 2, 1): (1, Dec("5.00"), Dec("1.00"))}
 
+    april = dt.datetime(2026, 4, 1, 9)
+    second = [
+        rows[0],
+        (3, "1", 100, False, dt.datetime(2026, 2, 20, 8), at + dt.timedelta(days=21), Dec("7.00"), Dec("0.70"),
+         None, "X"),
+        (4, "1", 100, False, april, april, Dec("3.00"), Dec("0.30"), None, "X"),
+        (4, "1", 100, False, april, april, Dec("3.00"), Dec("0.30"), None, "X"),
+    ]
+    spark.createDataFrame(second, TABLE_SCHEMAS["receipts"]).coalesce(1).write.parquet(
+        os.path.join(book.location, "receipts_2.parquet")
+    )
+    stream.run_monthly_totals(stream.read_receipt_stream(spark, book.location), table, ckpt)
+    got = {r["month"]: (r["receipt_count"], r["principal"], r["penalties"])
+           for r in stream.read_monthly_totals(spark, table).collect()}
+    assert got == {
+        dt.date(2026, 2, 1): (2, Dec("12.00"), Dec("1.00")),
+        dt.date(2026, 3, 1): (1, Dec("10.00"), None),
+        dt.date(2026, 4, 1): (1, Dec("3.00"), None),
+    }
+
+
+def test_replayed_batch_counts_once(spark, scratch_dir):
+    # Made-up receipts of one batch, written twice as a restart after a failure would.
+    at = dt.datetime(2026, 3, 5, 10)
+    batch = spark.createDataFrame(
+        [(1, "1", 100, False, at, at, Dec("10.00"), Dec("1.00"), None, "X")], TABLE_SCHEMAS["receipts"]
+    )
+    write = stream._append_batch(os.path.join(scratch_dir, "t"))
+    write(batch, 0)
+    write(batch, 0)
+    got = [tuple(r) for r in stream.read_monthly_totals(spark, os.path.join(scratch_dir, "t")).collect()]
+    assert got == [("1", 100, False, dt.date(2026, 3, 1), 1, Dec("10.00"), Dec("1.00"), None)]
+
+
+def test_stream_keeps_only_duplicate_state(spark, scratch_dir):
+    # Made-up receipts; the running query's state operators are inspected after it ends.
+    at = dt.datetime(2026, 3, 5, 10)
+    book = make_book(spark, receipts=[(1, "1", 100, False, at, at, Dec("1.00"), Dec("0.10"), None, "X")])
+    query = (
+        stream.unique_receipts(stream.read_receipt_stream(spark, book.location)).drop("_arrival")
+        .writeStream.outputMode("append").format("noop")
+        .option("checkpointLocation", os.path.join(scratch_dir, "c"))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    operators = {op["operatorName"] for p in query.recentProgress for op in p.get("stateOperators", [])}
+    assert operators == {"dedupe"}
+
 
 def test_quarantine_withholds_whole_customers(spark):
     from loanbook.plans import quality
