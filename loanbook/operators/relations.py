@@ -1,8 +1,8 @@
 """Relations between customers, operations, lines and guarantees.
 
-A customer becomes an output column: the reference-style "operations of one customer" is a
-semi join, and here it is a join of the operations to the distinct debtor keys of every
-customer at once. A single customer is then just a filter on the result.
+A customer is an output column: "the operations of one customer" is not a per-customer query
+but a join of the operations to the distinct debtor keys of every customer at once. A single
+customer is then just a filter on the result.
 """
 
 from __future__ import annotations
