@@ -139,7 +139,7 @@ def history_lines(book: PortfolioBook, as_of: dt.date, line_type: int = 9) -> Da
 
 def operation_features(book: PortfolioBook, as_of: dt.date, loan_type: int = 1, usd: str = enrich.USD) -> DataFrame:
     """Per operation: decoded codes, its loan's dated position in USD, disbursed amount in USD,
-    next due date (type `loan_type` only) and the recent-payment pivot of its loan."""
+    next due date and the recent-payment pivot of its loan, both for type `loan_type` only."""
     ops = book.operations.select(
         *OP_KEY, "status", "operation_type", "product_code", "credit_type", "currency_code", "amount", "start_date",
     )
@@ -163,7 +163,13 @@ def operation_features(book: PortfolioBook, as_of: dt.date, loan_type: int = 1,
         *[F.max(F.when(F.col("rank") == r, F.col("days_late"))).alias(f"_late_{r}") for r in range(1, 5)],
         *[F.max(F.when(F.col("rank") == r, F.col("paid_at"))).alias(f"_paid_{r}") for r in range(1, 5)],
     )
-    ops = ops.join(pivot, ["company_id", "loan_id"], "left")
+    # Only operations of the loan type show their payments: other types keep zero slots and no
+    # payment times, like their due date.
+    of_type = F.col("operation_type") == loan_type
+    ops = ops.join(pivot, ["company_id", "loan_id"], "left").withColumns({
+        **{f"_late_{r}": F.when(of_type, F.col(f"_late_{r}")) for r in range(1, 5)},
+        **{f"_paid_{r}": F.when(of_type, F.col(f"_paid_{r}")) for r in range(1, 5)},
+    })
     return ops.select(
         *OP_KEY, "operation_type", "start_date", "opened_on", "matures_on", "loan_id",
         "operation_type_name", "product", "status_abbreviation", "currency_abbreviation", "instrument",
@@ -370,7 +376,14 @@ _OPERATION_FEATURES_SQL = f"""
            coalesce(l.opened_on, o.start_date) AS start_date, l.matures_on AS maturity_date,
            CASE WHEN o.operation_type = 1 THEN
                 CASE WHEN o.status = 'C' THEN b.last_paid_due ELSE b.first_open_due END END AS next_due_date,
-           s.late_1, s.late_2, s.late_3, s.late_4, s.paid_1, s.paid_2, s.paid_3, s.paid_4
+           CASE WHEN o.operation_type = 1 THEN s.late_1 END AS late_1,
+           CASE WHEN o.operation_type = 1 THEN s.late_2 END AS late_2,
+           CASE WHEN o.operation_type = 1 THEN s.late_3 END AS late_3,
+           CASE WHEN o.operation_type = 1 THEN s.late_4 END AS late_4,
+           CASE WHEN o.operation_type = 1 THEN s.paid_1 END AS paid_1,
+           CASE WHEN o.operation_type = 1 THEN s.paid_2 END AS paid_2,
+           CASE WHEN o.operation_type = 1 THEN s.paid_3 END AS paid_3,
+           CASE WHEN o.operation_type = 1 THEN s.paid_4 END AS paid_4
     FROM operations o
     LEFT JOIN tn ON tn.code = CAST(o.operation_type AS VARCHAR)
     LEFT JOIN pr ON pr.company_id = o.company_id AND pr.scope_code = o.operation_type

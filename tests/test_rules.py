@@ -254,3 +254,23 @@ def test_clean_view_turns_flags_to_booleans_and_blanks_to_null(spark):
     assert got == {"P1": ("S", True, None, None), "P2": ("N", False, None, None),
                    "P3": (None, None, " S", None), "P4": (None, None, None, None)}
     assert book.parties.filter("unsecured_flag = ''").count() == 1
+
+
+def test_only_loan_type_operations_show_payments_in_history(spark):
+    # Made-up book: two standalone operations with identical paid schedules, of types 1 and 2.
+    paid = [inst(loan_id, n, "C", D(2025, n, 1), TS(2025, n, 3)) for loan_id in (100, 200) for n in (1, 2)]
+    book = make_book(
+        spark,
+        operations=[op(1, otype=1), op(2, otype=2)],
+        loans=[loan(100, 1), loan(200, 2)],
+        parties=[("1", 1, "P1", "D", "S", None), ("1", 2, "P1", "D", "S", None)],
+        installments=paid + [inst(100, 3, "A", D(2025, 3, 1)), inst(200, 3, "A", D(2025, 3, 1))],
+        codes=codes_for() + [("operation_type", None, None, "2", "Trade", None),
+                             ("product", "1", 2, "1", "Product two", None)],
+    )
+    rows = {r["operation_id"]: r for r in history.section(book, REPORT, "FL").collect()}
+    typed, other = rows[1], rows[2]
+    assert [typed[f"days_late_{s}"] for s in range(1, 7)] == [0, 0, 2, 2, 0, 0]
+    assert typed["paid_at_4"] == TS(2025, 1, 3) and typed["next_due_date"] == D(2025, 3, 1)
+    assert [other[f"days_late_{s}"] for s in range(1, 7)] == [0] * 6
+    assert [other[f"paid_at_{s}"] for s in range(1, 5)] == [None] * 4 and other["next_due_date"] is None
