@@ -56,5 +56,6 @@ def test_row_ranking_is_partitioned_by_slice(spark):
     # Partition spec: the line plus its day and id block, so a hot line spreads over many tasks.
     spec = ranking[0].split("], [")[1]
     assert "_day_no" in spec and "_block" in spec
-    # The only window keyed by the line alone sums slice sizes, one small row per slice.
-    assert all("sum(_size" in line for line in windows if line not in ranking)
+    # The other windows sum sizes: per line over its days, per line and day over its id blocks.
+    others = [line for line in windows if line not in ranking]
+    assert len(others) == 2 and all("sum(_" in line for line in others)
