@@ -245,6 +245,18 @@ def customer_exposure(spark: SparkSession, location: str) -> DataFrame:
     return exposure.customer_exposure(history.group_credit_history(_book(spark, location), report_date(spark)))
 
 
+def provision_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Provision held against each customer's own exposure, per group company, at the report date."""
+    book = _book(spark, location)
+    as_of = report_date(spark)
+    held = provisions.provision_totals(
+        provisions.provision_detail(book, as_of, scope.settings(book).provisioned_types)
+    ).filter(scope.in_group(F.col("company_id"), scope.group_list(book)))
+    return exposure.provision_coverage(
+        exposure.customer_exposure(history.group_credit_history(book, as_of)), held
+    )
+
+
 def check_history_contract(spark: SparkSession, location: str) -> DataFrame:
     return quality.check_history_contract(history.group_credit_history(_book(spark, location), report_date(spark)))
 

@@ -40,3 +40,43 @@ def customer_exposure(history_rows: DataFrame) -> DataFrame:
         F.max(F.when(own, late)).alias("max_days_late"),
         F.count("error").alias("error_rows"),
     )
+
+
+RATIO = T.DecimalType(20, 4)
+
+
+def _ratio(numerator: str, denominator: str) -> F.Column:
+    """numerator / denominator rounded half up to 4 places; NULL when the denominator is 0."""
+    den = F.col(denominator)
+    return F.when(den != 0, F.round(F.col(numerator) / den, 4)).cast(RATIO)
+
+
+def provision_coverage(exposure: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per customer and company: own exposure, provision held against it, and coverage ratios.
+
+    `exposure` is `customer_exposure` of the group history and `totals` the provision totals
+    (company_id, person_id, total_provision, total_contingent, error), cut to the same companies
+    by the caller. Both sides hold one row per (customer, company), so the full outer join has
+    neither fan-out nor a hot key; a pair missing on one side counts zero there. Coverage is
+    provision over own exposure (direct, then contingent), NULL when that exposure is zero;
+    negative balances are kept as they are.
+    """
+    zero = F.lit(0).cast(TOTAL)
+    own = exposure.select("customer_id", "company_id", "own_direct_usd", "own_contingent_usd")
+    held = totals.select(
+        F.col("person_id").alias("customer_id"), "company_id", "total_provision", "total_contingent",
+        F.col("error").alias("provision_error"),
+    )
+    both = own.join(held, ["customer_id", "company_id"], "full_outer").select(
+        "customer_id", "company_id",
+        *[F.coalesce(c, zero).cast(TOTAL).alias(c)
+          for c in ("own_direct_usd", "own_contingent_usd", "total_provision", "total_contingent")],
+        "provision_error",
+    )
+    return both.select(
+        "customer_id", "company_id", "own_direct_usd", "own_contingent_usd", "total_provision",
+        "total_contingent",
+        _ratio("total_provision", "own_direct_usd").alias("direct_coverage"),
+        _ratio("total_contingent", "own_contingent_usd").alias("contingent_coverage"),
+        "provision_error",
+    )

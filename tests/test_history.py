@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.operators import relations, scope
-from loanbook.plans import cohorts, history, quality
+from loanbook.plans import cohorts, history, provisions, quality
 from loanbook.sources.portfolio import load_book
 
 REPORT = dt.date(2026, 3, 31)
@@ -140,3 +140,43 @@ def test_contract_check_reports_each_broken_rule(spark):
         ("NOT_NULL", "company_id"), ("RECORD_TYPE", "record_type"), ("WIDTH", "operation_id"),
         ("WIDTH", "currency"), ("WIDTH", "days_late_3"), ("WIDTH", "account_no"),
     ])
+
+
+def test_provision_coverage_matches_a_brute_force_join(spark, book):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from loanbook import jobs
+
+    location = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = {(r["customer_id"], r["company_id"]): r.asDict() for r in jobs.provision_coverage(spark, location).collect()}
+    members = set(scope.member_companies(book))
+    want = {}
+
+    def entry(key):
+        return want.setdefault(key, {"direct": Decimal(0), "contingent": Decimal(0), "held": Decimal(0),
+                                     "held_contingent": Decimal(0)})
+
+    for r in history.group_credit_history(book, REPORT).collect():
+        if r["record_type"] in ("BL", "FL"):
+            w = entry((r["customer_id"], r["company_id"]))
+            w["direct"] += r["direct_usd"] or 0
+            w["contingent"] += r["contingent_usd"] or 0
+        else:
+            entry((r["customer_id"], r["company_id"]))
+    for r in provisions.provision_detail(book, REPORT).collect():
+        if r["company_id"] in members:
+            w = entry((r["person_id"], r["company_id"]))
+            w["held"] += r["direct_usd"] or 0
+            w["held_contingent"] += r["contingent_usd"] or 0
+
+    def ratio(a, b):
+        return None if b == 0 else (a / b).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+
+    assert set(got) == set(want)
+    assert any(w["held"] and w["direct"] for w in want.values())
+    for key, w in want.items():
+        g = got[key]
+        assert (g["own_direct_usd"], g["own_contingent_usd"], g["total_provision"], g["total_contingent"]) == (
+            w["direct"], w["contingent"], w["held"], w["held_contingent"]), key
+        assert g["direct_coverage"] == ratio(w["held"], w["direct"]), key
+        assert g["contingent_coverage"] == ratio(w["held_contingent"], w["contingent"]), key
