@@ -33,7 +33,6 @@ NUMBER_DIGITS = {
     "days_overdue": 10,
     **{f"days_late_{i}": 5 for i in range(1, 7)},
 }
-SECTION_ORDER = {t: i for i, t in enumerate(history.RECORD_TYPES)}
 
 
 def check_history_contract(df: DataFrame) -> DataFrame:
@@ -66,26 +65,45 @@ def check_history_contract(df: DataFrame) -> DataFrame:
     )
 
 
+def processing_order(columns=history.HISTORY_COLUMNS) -> F.Column:
+    """Where a history row comes in a per-customer load, as a sortable struct.
+
+    Company by company: each line followed by its drawings in start order, then standalone
+    operations by start date (missing last), then guarantees; ids break ties. The first error
+    in this order is the one a load that stops at its first failure would report. Of the rows'
+    `columns`, a missing parent, position or start date counts as NULL.
+    """
+    def have(name: str, data_type: T.DataType) -> F.Column:
+        return F.col(name) if name in columns else F.lit(None).cast(data_type)
+
+    rt = F.col("record_type")
+    phase = F.when(rt.isin("LIN", "BL"), 0).when(rt == "FL", 1).when(rt == "IND", 2).otherwise(3)
+    anchor = (
+        F.when(rt == "LIN", F.col("operation_id"))
+        .when(rt == "BL", have("parent_operation_id", T.LongType()))
+        .when(rt == "FL", F.coalesce(F.unix_date(have("start_date", T.DateType())).cast(T.LongType()),
+                                     F.lit(2**31 - 1).cast(T.LongType())))
+        .otherwise(F.col("operation_id"))
+    )
+    sub = F.when(rt == "BL", have("line_position", T.IntegerType()).cast(T.LongType())).otherwise(
+        F.lit(0).cast(T.LongType())
+    )
+    return F.struct(
+        F.col("company_id"), phase.alias("phase"), anchor.alias("anchor"), sub.alias("sub"),
+        F.col("operation_id"), F.col("error"), F.col("record_type"),
+    )
+
+
 def validate_customers(history_rows: DataFrame, subjects: DataFrame) -> DataFrame:
     """PASS or FAIL per subject customer from their history rows.
 
-    `subjects` carries person_id and the cohort counts. The first error is chosen by company,
-    section, operation and message, as a strict run would meet them; a customer with no
-    history rows passes with zero rows.
+    `subjects` carries person_id and the cohort counts. The first error follows
+    `processing_order`; a customer with no history rows passes with zero rows.
     """
-    section = F.coalesce(
-        *[F.when(F.col("record_type") == t, F.lit(i)) for t, i in SECTION_ORDER.items()], F.lit(len(SECTION_ORDER))
-    )
     per_customer = history_rows.groupBy(F.col("customer_id").alias("person_id")).agg(
         F.count(F.lit(1)).alias("history_rows"),
         F.count("error").alias("error_rows"),
-        F.min(
-            F.when(
-                F.col("error").isNotNull(),
-                F.struct(F.col("company_id"), section.alias("s"), F.col("operation_id"), F.col("error"),
-                         F.col("record_type")),
-            )
-        ).alias("first"),
+        F.min(F.when(F.col("error").isNotNull(), processing_order(history_rows.columns))).alias("first"),
     )
     out = subjects.join(per_customer, "person_id", "left")
     failed = F.coalesce(F.col("error_rows"), F.lit(0)) > 0
@@ -157,11 +175,8 @@ def withhold_failing_customers(rows: DataFrame) -> DataFrame:
 
 def failing_customers(rows: DataFrame) -> DataFrame:
     """The quarantined side: customers withheld by `withhold_failing_customers`, with their
-    first error by company, section and operation."""
-    section = F.coalesce(
-        *[F.when(F.col("record_type") == t, F.lit(i)) for t, i in SECTION_ORDER.items()], F.lit(len(SECTION_ORDER))
-    )
-    first = F.min(F.struct("company_id", section.alias("s"), "operation_id", "error"))
+    first error in `processing_order`."""
+    first = F.min(processing_order(rows.columns))
     return (
         rows.filter(F.col("error").isNotNull())
         .groupBy("customer_id")
@@ -193,7 +208,12 @@ WITH subj AS (SELECT rank, person_id, company_count, type_count, operation_count
   counts AS (SELECT customer_id, count(*) AS n, count(error) AS e FROM hs GROUP BY customer_id),
   fe AS (SELECT customer_id, company_id, record_type, operation_id, error,
                 row_number() OVER (PARTITION BY customer_id ORDER BY company_id NULLS FIRST,
-                  CASE record_type WHEN 'LIN' THEN 0 WHEN 'BL' THEN 1 WHEN 'FL' THEN 2 WHEN 'IND' THEN 3 ELSE 4 END,
+                  CASE WHEN record_type IN ('LIN', 'BL') THEN 0 WHEN record_type = 'FL' THEN 1
+                       WHEN record_type = 'IND' THEN 2 ELSE 3 END,
+                  CASE WHEN record_type = 'LIN' THEN operation_id WHEN record_type = 'BL' THEN parent_operation_id
+                       WHEN record_type = 'FL' THEN coalesce(date_diff('day', DATE '1970-01-01', start_date), 2147483647)
+                       ELSE operation_id END NULLS FIRST,
+                  CASE WHEN record_type = 'BL' THEN line_position ELSE 0 END NULLS FIRST,
                   operation_id NULLS FIRST, error, record_type NULLS FIRST) AS rn
          FROM hs WHERE error IS NOT NULL)
 SELECT s.*, CASE WHEN coalesce(c.e, 0) > 0 THEN 'FAIL' ELSE 'PASS' END AS result,

@@ -180,3 +180,25 @@ def test_provision_coverage_matches_a_brute_force_join(spark, book):
             w["direct"], w["contingent"], w["held"], w["held_contingent"]), key
         assert g["direct_coverage"] == ratio(w["held"], w["direct"]), key
         assert g["contingent_coverage"] == ratio(w["held_contingent"], w["contingent"]), key
+
+
+def test_first_error_follows_the_load_order(spark):
+    # Made-up history rows of one customer: line 10 with a failing drawing, line 20 failing
+    # itself, and a failing standalone operation; the drawing comes first in a load.
+    def row(record_type, op, error, parent=None, position=None, start=None):
+        base = {c: None for c in history.HISTORY_COLUMNS}
+        base.update(customer_id="P1", company_id="1", record_type=record_type, operation_id=op, error=error,
+                    parent_operation_id=parent, line_position=position, start_date=start)
+        return tuple(base[c] for c in history.HISTORY_COLUMNS)
+
+    rows = spark.createDataFrame([
+        row("FL", 5, "NO_RATE", start=dt.date(2020, 1, 1)),
+        row("LIN", 20, "UNKNOWN_PRODUCT"),
+        row("LIN", 10, None),
+        row("BL", 99, "UNKNOWN_STATUS", parent=10, position=2),
+        row("BL", 98, None, parent=10, position=1),
+    ], history.HISTORY_SCHEMA)
+    subjects = spark.createDataFrame([("P1",)], "person_id string")
+    got = quality.validate_customers(rows, subjects).first()
+    assert (got["result"], got["error_rows"], got["error_record_type"], got["error_operation_id"]) == (
+        "FAIL", 3, "BL", 99)
