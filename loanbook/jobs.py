@@ -266,7 +266,9 @@ def validate_portfolio(spark: SparkSession, location: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validation_summary(quality.validate_portfolio(_book(spark, location), report_date(spark)))
+    """Customers checked, passed and failed; with `loanbook.strict` set, any failure raises."""
+    summary = quality.validation_summary(quality.validate_portfolio(_book(spark, location), report_date(spark)))
+    return quality.enforce(summary) if _strict(spark) else summary
 
 
 def _target(spark: SparkSession, name: str, location: str) -> str:

@@ -144,3 +144,21 @@ def test_strict_write_leaves_earlier_output_current(spark, scratch_dir):
     with pytest.raises(quality.HistoryErrors):
         sinks.write_table(bad, root, ("customer_id",), validate=quality.require_no_errors)
     assert [r["customer_id"] for r in sinks.read_table(spark, root).collect()] == ["a"]
+
+
+def test_strict_validation_summary_fails_on_any_failure(spark):
+    from loanbook import jobs
+    from loanbook.plans import quality
+
+    location = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    summary = jobs.validation_summary(spark, location).first()
+    assert summary["failed"] > 0
+    spark.conf.set("loanbook.strict", "true")
+    try:
+        try:
+            jobs.validation_summary(spark, location)
+            raise AssertionError("strict validation passed with failing customers")
+        except quality.ValidationFailed as failure:
+            assert f"{summary['failed']} of {summary['checked']}" in str(failure)
+    finally:
+        spark.conf.unset("loanbook.strict")
