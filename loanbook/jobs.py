@@ -306,6 +306,13 @@ def write_history(spark: SparkSession, location: str) -> DataFrame:
     return sinks.partition_counts(sinks.read_table(spark, root))
 
 
+# Reference SQL (DuckDB): what a full write of the group history holds, per company.
+WRITE_HISTORY_SQL = f"""
+WITH g AS ({history.GROUP_CREDIT_HISTORY_SQL})
+SELECT company_id, count(*)::BIGINT AS rows, count(error)::BIGINT AS error_rows FROM g GROUP BY company_id
+"""
+
+
 def refresh_company_history(spark: SparkSession, location: str) -> DataFrame:
     """Refresh one company (`loanbook.company`, default the first member) in the written history."""
     book = _book(spark, location)

@@ -94,6 +94,7 @@ def test_matches_reference_sql(spark, folder, name):
 JOB_CASES = {
     "credit_history_company": (jobs.credit_history_company, jobs.CREDIT_HISTORY_COMPANY_SQL),
     "customer_credit_history": (jobs.customer_credit_history, jobs.CUSTOMER_CREDIT_HISTORY_SQL),
+    "write_history": (jobs.write_history, jobs.WRITE_HISTORY_SQL),
 }
 
 
