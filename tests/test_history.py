@@ -202,3 +202,26 @@ def test_first_error_follows_the_load_order(spark):
     got = quality.validate_customers(rows, subjects).first()
     assert (got["result"], got["error_rows"], got["error_record_type"], got["error_operation_id"]) == (
         "FAIL", 3, "BL", 99)
+
+
+def test_coverage_edge_cases(spark):
+    # Made-up exposure and provision totals for three customers.
+    from decimal import Decimal
+
+    from loanbook.plans import exposure
+
+    own = spark.createDataFrame(
+        [("A", "1", Decimal("200.00"), Decimal("0.00")), ("B", "1", Decimal("-50.00"), Decimal("10.00"))],
+        "customer_id string, company_id string, own_direct_usd decimal(26,2), own_contingent_usd decimal(26,2)",
+    )
+    held = spark.createDataFrame(
+        [("1", "A", Decimal("3.00"), Decimal("1.00"), None), ("1", "C", Decimal("7.00"), Decimal("0.00"), "NO_RATE")],
+        "company_id string, person_id string, total_provision decimal(26,2), total_contingent decimal(26,2), "
+        "error string",
+    )
+    got = {r["customer_id"]: r for r in exposure.provision_coverage(own, held).collect()}
+    assert (got["A"]["direct_coverage"], got["A"]["contingent_coverage"]) == (Decimal("0.0150"), None)
+    assert (got["B"]["total_provision"], got["B"]["direct_coverage"]) == (Decimal("0.00"), Decimal("0.0000"))
+    assert got["B"]["own_direct_usd"] == Decimal("-50.00")
+    assert (got["C"]["own_direct_usd"], got["C"]["direct_coverage"], got["C"]["provision_error"]) == (
+        Decimal("0.00"), None, "NO_RATE")
