@@ -74,6 +74,65 @@ def lateness_slots_standalone(book: PortfolioBook) -> DataFrame:
     return out.select(*LOAN_KEY, *paid, *late, zero.alias("days_late_5"), zero.alias("days_late_6"))
 
 
+def loan_schedule_summary(book: PortfolioBook, span: int = SPAN) -> DataFrame:
+    """Per loan, from one read of the installments: the due-date bounds and the recent payments.
+
+    Columns: `_first_open_due`, `_last_paid_due` (as in `due_date_bounds`) and, for ranks r = 1..4
+    of `recent_paid_installments`, `_late_r` (days late) and `_paid_r` (payment time).
+
+    Installments are first grouped by (loan, block of `span` consecutive numbers), each block
+    keeping its paid rows, at most `span`. Every block is also copied to the next block key, so
+    a key holds its own block and the one before. Per loan, the highest key with paid rows of its
+    own then holds every number from the highest paid one down to `span` - 1 below it. All three
+    steps are aggregations that combine map-side, so a loan with a large share of the rows stays
+    parallel.
+    """
+    row_type = T.StructType([
+        T.StructField("installment_no", T.IntegerType()),
+        T.StructField("due_on", T.DateType()),
+        T.StructField("paid_at", T.TimestampNTZType()),
+    ])
+    rows_type = T.ArrayType(row_type)
+    none = F.lit(None).cast(rows_type)
+    inst = book.installments.filter(F.col("installment_no") != 0)
+    is_paid = (F.col("status") == "C") & (F.col("installment_no") > 0)
+    paid_row = F.struct(
+        F.col("installment_no").cast(T.IntegerType()).alias("installment_no"), "due_on", "paid_at"
+    ).cast(row_type)
+    per_block = inst.groupBy(*LOAN_KEY, F.floor(F.col("installment_no") / F.lit(span)).alias("_block")).agg(
+        F.min(F.when(F.col("status") == "A", F.col("due_on"))).alias("_first_open_due"),
+        F.max(F.when(F.col("status") == "C", F.col("due_on"))).alias("_last_paid_due"),
+        F.collect_list(F.when(is_paid, paid_row)).alias("_own"),
+    )
+    copies = per_block.select(*LOAN_KEY, F.explode(F.array(
+        F.struct(F.col("_block").alias("k"), F.col("_own").alias("own"), none.alias("before"),
+                 F.col("_first_open_due").alias("first_open"), F.col("_last_paid_due").alias("last_paid")),
+        F.struct((F.col("_block") + 1).alias("k"), none.alias("own"), F.col("_own").alias("before"),
+                 F.lit(None).cast(T.DateType()).alias("first_open"), F.lit(None).cast(T.DateType()).alias("last_paid")),
+    )).alias("c")).select(*LOAN_KEY, "c.*")
+    # At most one own and one earlier block per key, so `max` just picks the one present.
+    per_key = copies.groupBy(*LOAN_KEY, "k").agg(
+        F.max("own").alias("own"), F.max("before").alias("before"),
+        F.min("first_open").alias("first_open"), F.max("last_paid").alias("last_paid"),
+    )
+    has_paid = F.size(F.coalesce(F.col("own"), F.array())) > 0
+    per_loan = per_key.groupBy(*LOAN_KEY).agg(
+        F.min("first_open").alias("_first_open_due"),
+        F.max("last_paid").alias("_last_paid_due"),
+        F.max_by(F.struct("own", "before"), F.when(has_paid, F.col("k"))).alias("_top"),
+    )
+    own, before = F.col("_top.own"), F.coalesce(F.col("_top.before"), F.array().cast(rows_type))
+    highest = F.array_max(F.transform(own, lambda x: x["installment_no"]))
+    kept = F.array_sort(F.filter(F.concat(own, before), lambda x: x["installment_no"] >= highest - (span - 1)))
+    ranked = per_loan.withColumn("_kept", kept)
+    return ranked.select(
+        *LOAN_KEY, "_first_open_due", "_last_paid_due",
+        *[days_between(F.get("_kept", r - 1)["due_on"], F.get("_kept", r - 1)["paid_at"]).alias(f"_late_{r}")
+          for r in range(1, span + 1)],
+        *[F.get("_kept", r - 1)["paid_at"].alias(f"_paid_{r}") for r in range(1, span + 1)],
+    )
+
+
 def due_date_bounds(book: PortfolioBook) -> DataFrame:
     """Per loan: earliest open due date and latest paid due date, installment 0 ignored."""
     inst = book.installments.filter(F.col("installment_no") != 0)

@@ -155,18 +155,14 @@ def operation_features(book: PortfolioBook, as_of: dt.date, loan_type: int = 1,
         ops, rates, {"amount": "disbursed_usd", "direct_balance": "direct_usd", "contingent_balance": "contingent_usd"},
         usd=usd,
     )
-    ops = schedule.next_due_date_of(ops.withColumn("operation_status", F.col("status")), book).withColumn(
-        "next_due_date", F.when(F.col("operation_type") == loan_type, F.col("next_due_date"))
-    )
-    recent = schedule.recent_paid_installments(book)
-    pivot = recent.groupBy("company_id", "loan_id").agg(
-        *[F.max(F.when(F.col("rank") == r, F.col("days_late"))).alias(f"_late_{r}") for r in range(1, 5)],
-        *[F.max(F.when(F.col("rank") == r, F.col("paid_at"))).alias(f"_paid_{r}") for r in range(1, 5)],
-    )
-    # Only operations of the loan type show their payments: other types keep zero slots and no
-    # payment times, like their due date.
+    # One read of the installments gives both the due-date bounds and the recent payments. Only
+    # operations of the loan type show them: other types keep no due date, zero slots and no
+    # payment times.
     of_type = F.col("operation_type") == loan_type
-    ops = ops.join(pivot, ["company_id", "loan_id"], "left").withColumns({
+    ops = ops.join(schedule.loan_schedule_summary(book), ["company_id", "loan_id"], "left").withColumns({
+        "next_due_date": F.when(
+            of_type, F.when(F.col("status") == "C", F.col("_last_paid_due")).otherwise(F.col("_first_open_due"))
+        ),
         **{f"_late_{r}": F.when(of_type, F.col(f"_late_{r}")) for r in range(1, 5)},
         **{f"_paid_{r}": F.when(of_type, F.col(f"_paid_{r}")) for r in range(1, 5)},
     })

@@ -85,11 +85,10 @@ def test_plans_have_no_python_or_cartesian_steps(spark, book, build):
 
 
 def test_history_reads_each_ledger_a_bounded_number_of_times(book):
-    # The three operation sections share one feature join: installments are read for the
-    # due-date bounds and for the recent payments (paid rows and their per-loan maximum),
-    # month-end snapshots once, whatever the number of sections.
+    # The three operation sections share one feature join, and one read of the installments
+    # gives both the due-date bounds and the recent payments; month-end snapshots are read once.
     plan = history.group_credit_history(book, REPORT)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("installments.parquet") == 3
+    assert plan.count("installments.parquet") == 1
     assert plan.count("loan_snapshots.parquet") == 1
     assert plan.count("fx_rates.parquet") <= 2
 
