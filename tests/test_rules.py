@@ -274,3 +274,32 @@ def test_only_loan_type_operations_show_payments_in_history(spark):
     assert typed["paid_at_4"] == TS(2025, 1, 3) and typed["next_due_date"] == D(2025, 3, 1)
     assert [other[f"days_late_{s}"] for s in range(1, 7)] == [0] * 6
     assert [other[f"paid_at_{s}"] for s in range(1, 5)] == [None] * 4 and other["next_due_date"] is None
+
+
+def test_schedule_summary_matches_ranked_payments_across_blocks(spark):
+    # Made-up schedules: gaps, a highest paid number at a block edge (8 spans blocks 1 and 2),
+    # a single paid installment, a negative number, and loans with no paid or only open rows.
+    def paid(loan_id, n, late):
+        due = D(2025, 1, 1) + dt.timedelta(days=30 * n)
+        return inst(loan_id, n, "C", due, TS.combine(due, dt.time()) + dt.timedelta(hours=late))
+
+    rows = [paid(1, n, 10 * n) for n in (0, 1, 2, 5, 7)]
+    rows += [paid(2, n, 24 * n) for n in range(1, 9)] + [inst(2, 9, "A", D(2026, 1, 1))]
+    rows += [paid(3, 4, 36), inst(3, -1, "A", D(2024, 1, 1))]
+    rows += [inst(4, 1, "A", D(2025, 2, 1)), inst(4, 2, "A", D(2025, 3, 1))]
+    rows += [paid(5, 0, 5)]
+    book = make_book(spark, installments=rows)
+    got = {r["loan_id"]: r.asDict() for r in schedule.loan_schedule_summary(book).collect()}
+    recent = {}
+    for r in schedule.recent_paid_installments(book).collect():
+        recent.setdefault(r["loan_id"], {})[r["rank"]] = (r["days_late"], r["paid_at"])
+    bounds = {r["loan_id"]: r for r in schedule.due_date_bounds(book).collect()}
+    assert set(got) == set(bounds) == {1, 2, 3, 4}
+    for loan_id, g in got.items():
+        ranks = recent.get(loan_id, {})
+        assert [g[f"_late_{r}"] for r in range(1, 5)] == [ranks.get(r, (None, None))[0] for r in range(1, 5)]
+        assert [g[f"_paid_{r}"] for r in range(1, 5)] == [ranks.get(r, (None, None))[1] for r in range(1, 5)]
+        assert (g["_first_open_due"], g["_last_paid_due"]) == (
+            bounds[loan_id]["_first_open_due"], bounds[loan_id]["_last_paid_due"])
+    assert [got[2][f"_late_{r}"] for r in range(1, 5)] == [5, 6, 7, 8]
+    assert [got[1][f"_late_{r}"] for r in range(1, 5)] == [2, 3, None, None]
