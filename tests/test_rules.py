@@ -303,3 +303,10 @@ def test_schedule_summary_matches_ranked_payments_across_blocks(spark):
             bounds[loan_id]["_first_open_due"], bounds[loan_id]["_last_paid_due"])
     assert [got[2][f"_late_{r}"] for r in range(1, 5)] == [5, 6, 7, 8]
     assert [got[1][f"_late_{r}"] for r in range(1, 5)] == [2, 3, None, None]
+
+
+def test_schedule_summary_has_no_window(spark):
+    # Made-up schedule; only the physical plan is inspected.
+    book = make_book(spark, installments=[inst(1, 1, "C", D(2025, 1, 1), TS(2025, 1, 2))])
+    plan = schedule.loan_schedule_summary(book)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("installments.parquet") == 1
