@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.byte_bpe import decoded, token_ids
+from loanbook.llm.html_text import visible_text
 from loanbook.llm.shared import new_shared_path, tokenizer_file
 from loanbook.llm.token_counts import token_count
 from loanbook.llm.token_shards import read_token_shards, write_token_shards
@@ -48,3 +49,9 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
         token_count(spark, text, tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page, laid out in lines."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return pages.select("page_id", "url", visible_text(F.col("html")).alias("text"))
