@@ -27,6 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: A piece of the pattern is settled by at most this many characters beyond its end.
 _LOOK_AHEAD = 3
+#: Tested pairs of tokens that are remembered.
+_PAIRS = 300_000
 
 
 class PrefixEncoder:
@@ -95,7 +97,7 @@ class PrefixEncoder:
                         break
                 if not fits:
                     break
-        if len(self._fits) >= 1_000_000:
+        if len(self._fits) >= _PAIRS:
             self._fits.clear()
         self._fits[before, token] = fits
         return fits

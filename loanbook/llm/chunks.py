@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterable
 
 #: Texts are taken in groups of about this many characters, so that new words are encoded together.
-GROUP_CHARACTERS = 4_000_000
+GROUP_CHARACTERS = 2_000_000
 
 _WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -35,7 +35,7 @@ class ChunkCache:
     frequent words stay. Chunks over `longest` characters are not kept for long.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 400_000, longest: int = 64):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 200_000, longest: int = 64):
         self.known: dict[str, object] = {}
         self.old: dict[str, object] = {}
         self.long: set[str] = set()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.byte_bpe import decoded, token_ids
 from loanbook.llm.html_text import visible_text
+from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.shared import new_shared_path, tokenizer_file
 from loanbook.llm.token_counts import token_count
 from loanbook.llm.token_shards import read_token_shards, write_token_shards
@@ -55,3 +56,8 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page, laid out in lines."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     return pages.select("page_id", "url", visible_text(F.col("html")).alias("text"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and its number of links to other texts."""
+    return near_duplicates(_documents(spark, folder)).withColumnRenamed("id", "doc_id")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_small_file(spark: SparkSession, path: str) -> bytes:
@@ -35,3 +35,10 @@ def new_shared_path(spark: SparkSession, name: str) -> str:
         spark.sparkContext.setCheckpointDir(folder)
         spark.conf.set("spark.checkpoint.dir", folder)
     return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written to the shared folder and read back, so that it is computed once."""
+    path = new_shared_path(table.sparkSession, "table")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
