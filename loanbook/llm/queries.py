@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.byte_bpe import decoded, token_ids
@@ -11,6 +11,10 @@ from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.shared import new_shared_path, tokenizer_file
 from loanbook.llm.token_counts import token_count
 from loanbook.llm.token_shards import read_token_shards, write_token_shards
+from loanbook.llm.toxicity import ToxicityModel, bounded_sample, fit_toxicity
+
+#: Labelled documents that the toxicity model learns from, at most.
+TRAINING_ROWS = 40_000
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +65,27 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and its number of links to other texts."""
     return near_duplicates(_documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def _is_held_out() -> Column:
+    """A quarter of the documents, chosen by id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> ToxicityModel:
+    """A model of the labels that aren't held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~_is_held_out())
+    sample = bounded_sample(labels, TRAINING_ROWS)  # small enough to send to every executor
+    return fit_toxicity(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether it counts as toxic."""
+    documents = _documents(spark, folder)
+    scored = toxicity_model(spark, documents, folder).score(documents.select("doc_id", "text"))
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
