@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.chunks import GROUP_CHARACTERS, ChunkCache, by_bytes, safe_chunks
+from loanbook.llm.chunks import TextEncoder
 from loanbook.llm.shared import read_small_file
 
 #: How texts are split into the pieces that are encoded separately.
@@ -234,14 +234,10 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(content: bytes, pattern: str) -> tuple[PrefixEncoder, ChunkCache, ChunkCache]:
-    """One encoder a worker, with caches of first words and of words after a space."""
+def _encoder(content: bytes, pattern: str) -> tuple[PrefixEncoder, TextEncoder]:
+    """One encoder a worker, and its cache of words."""
     encoder = PrefixEncoder(parse_ranks(content), pattern)
-    return (
-        encoder,
-        ChunkCache(encoder.encode_words, limit=20_000),
-        ChunkCache(lambda new: encoder.encode_words([" " + chunk for chunk in new])),
-    )
+    return encoder, TextEncoder(encoder.encode_words)
 
 
 def token_ids(spark: SparkSession, text: Column, ranks_path: str, pattern: str = PATTERN) -> Column:
@@ -254,15 +250,10 @@ def token_ids(spark: SparkSession, text: Column, ranks_path: str, pattern: str =
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, first, later = _encoder(content.value, pattern)
+        words = _encoder(content.value, pattern)[1]
         for batch in batches:
-            out = []
-            for texts in by_bytes((value.as_py() for value in batch), GROUP_CHARACTERS):
-                cut = [safe_chunks(text) for text in texts]
-                first.prepare(chunks[0] for chunks in cut)
-                later.prepare(chunk for chunks in cut for chunk in chunks[1:])
-                out += [b"".join(first.results(chunks[:1]) + later.results(chunks[1:])) for chunks in cut]
-            yield pa.array(out, pa.binary())
+            found = words.results(value.as_py() for value in batch)
+            yield pa.array([b"".join(ids) for ids in found], pa.binary())
 
     return encode(text)
 

@@ -8,6 +8,7 @@ links themselves, so a group of thousands of near copies stays cheap.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -128,17 +129,18 @@ def near_duplicates(
     left out, since nothing could refer to them. Repeated rows all return; rows that share an id
     count as one document.
     """
-    keyed = documents.select(
+    texts = documents.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     ).where("id IS NOT NULL")
-    members = stored(keyed.select("id", F.unhex(F.md5("text")).alias("digest")))
-    copies = members.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n_copies"))
-    texts = keyed.join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-    links = _links(texts, threshold, size, choose_bands(threshold, recall, rows), rows)
+    signed = stored(_signatures(texts, size, choose_bands(threshold, recall, rows), rows))
+    copies = signed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n_copies"))
+    # One of each text's copies stands for all.
+    first = signed.join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    links = _links(texts, first, threshold, size)
     classes = connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
     linked = classes.join(links.groupBy("id").agg(F.sum("links").alias("n_links")), "id")
     return (
-        members.join(copies, "digest")
+        signed.select("id", "digest").join(copies, "digest")
         .join(linked.withColumnRenamed("id", "first"), "first", "left")
         .select(
             "id",
@@ -149,20 +151,25 @@ def near_duplicates(
     )
 
 
-def _links(texts: DataFrame, threshold: float, size: int, bands: int, rows: int) -> DataFrame:
-    """Each text's links in each pair of blocks (`links`), and the least id they lead to (`least`)."""
+def _signatures(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
+    """Each text's digest, length and band hashes."""
 
     def sign(batches):
         for batch in batches:
             for begin, some in _grouped(batch, 1):
                 found = band_hashes(some, size, bands, rows)
-                lengths = pa.array([len(text or "") for text in some], pa.int64())
+                lengths = pa.array(map(len, some), pa.int64())
+                digests = pa.array([hashlib.md5(text.encode("utf-8", "replace")).digest() for text in some], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[begin : begin + len(some)], lengths, pa.array(found, pa.list_(pa.int64()))],
-                    ["id", "characters", "bands"],
+                    [batch.column(0)[begin : begin + len(some)], digests, lengths, pa.array(found, pa.list_(pa.int64()))],
+                    ["id", "digest", "characters", "bands"],
                 )
 
-    signed = stored(texts.select("id", "text").mapInArrow(sign, "id long, characters long, bands array<long>"))
+    return texts.mapInArrow(sign, "id long, digest binary, characters long, bands array<long>")
+
+
+def _links(texts: DataFrame, signed: DataFrame, threshold: float, size: int) -> DataFrame:
+    """Each text's links in each pair of blocks (`links`), and the least id they lead to (`least`)."""
     banded = signed.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     candidates = connected_components(banded.join(shared, "band").select(F.col("id").alias("a"), F.col("low").alias("b")))

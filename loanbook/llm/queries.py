@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.byte_bpe import decoded, token_ids
+from loanbook.llm.decontamination import find_contamination
 from loanbook.llm.html_text import visible_text
 from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.shared import new_shared_path, tokenizer_file
@@ -89,3 +90,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with how much of the item they share."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return find_contamination(_documents(spark, folder), benchmark).withColumnRenamed("id", "doc_id")

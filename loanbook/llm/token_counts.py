@@ -13,17 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.chunks import GROUP_CHARACTERS, ChunkCache, by_bytes, safe_chunks
+from loanbook.llm.chunks import TextEncoder
 from loanbook.llm.shared import read_small_file
 
 
 @lru_cache(maxsize=2)
-def _counter(content: bytes) -> tuple[ChunkCache, ChunkCache]:
-    """Counts of first chunks and of chunks after a space, by a sentencepiece model.
-
-    The model puts its word mark before each text, which stands for the space that was cut off.
-    An empty first chunk has no tokens.
-    """
+def _counter(content: bytes) -> TextEncoder:
+    """Token counts of words by a sentencepiece model, which puts a word mark before each."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_proto=content)
@@ -36,7 +32,7 @@ def _counter(content: bytes) -> tuple[ChunkCache, ChunkCache]:
     def count(chunks: list[str]) -> list[int]:
         return list(map(len, model.encode(chunks, num_threads=1)))
 
-    return ChunkCache(count, limit=20_000), ChunkCache(count)
+    return TextEncoder(count, mark="", limit=400_000)
 
 
 def token_count(spark: SparkSession, text: Column, model_path: str) -> Column:
@@ -45,15 +41,10 @@ def token_count(spark: SparkSession, text: Column, model_path: str) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        first, later = _counter(content.value)
+        words = _counter(content.value)
         for batch in batches:
-            out = []
-            for texts in by_bytes((value.as_py() for value in batch), GROUP_CHARACTERS):
-                # The model takes its own word mark in a text for a space.
-                cut = [safe_chunks(text.replace("▁", " ")) for text in texts]
-                first.prepare(chunks[0] for chunks in cut)
-                later.prepare(chunk for chunks in cut for chunk in chunks[1:])
-                out += [sum(first.results(chunks[:1])) + sum(later.results(chunks[1:])) for chunks in cut]
-            yield pa.array(out, pa.int64())
+            # The model takes its own word mark in a text for a space.
+            texts = ((value.as_py() or "").replace("▁", " ") for value in batch)
+            yield pa.array(map(sum, words.results(texts)), pa.int64())
 
     return count(text)

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.chunks import GROUP_CHARACTERS, ChunkCache, by_bytes, safe_chunks
+from loanbook.llm.chunks import TextEncoder
 from loanbook.llm.shared import read_small_file
 
 MAGIC = b"PFORTOK1"
@@ -156,7 +156,7 @@ class ShardReader:
 
 
 @lru_cache(maxsize=2)
-def _word_caches(content: bytes) -> tuple[ChunkCache, ChunkCache]:
+def _words(content: bytes) -> TextEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
@@ -169,7 +169,7 @@ def _word_caches(content: bytes) -> tuple[ChunkCache, ChunkCache]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    return ChunkCache(encode, limit=20_000), ChunkCache(lambda new: encode([" " + chunk for chunk in new]))
+    return TextEncoder(encode, limit=600_000)
 
 
 def write_token_shards(
@@ -197,7 +197,7 @@ def write_token_shards(
 
         store, path = FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
-        task, first, later = TaskContext.get(), *_word_caches(content.value)
+        task, words = TaskContext.get(), _words(content.value)
         writer, done = None, []
 
         def finish() -> None:
@@ -205,22 +205,18 @@ def write_token_shards(
             done.append((name, *totals))
 
         for batch in batches:
-            keys = iter(batch.column(0).to_pylist())
-            for texts in by_bytes((value.as_py() for value in batch.column(1)), GROUP_CHARACTERS):
-                cut = [safe_chunks(text) for text in texts]
-                first.prepare(chunks[0] for chunks in cut)
-                later.prepare(chunk for chunks in cut for chunk in chunks[1:])
-                for chunks in cut:
-                    if writer is None:
-                        name = f"shard-{task.partitionId():06d}-{len(done):04d}.tokens"
-                        hidden = f"_{name}-{task.taskAttemptId()}"
-                        writer, written = ShardWriter(store.open_output_stream(f"{path}/{hidden}")), 0
-                    ids = b"".join([*first.results(chunks[:1]), *later.results(chunks[1:]), end])
-                    writer.add(next(keys), ids)
-                    written += len(ids) // 4
-                    if written >= shard_tokens:
-                        totals, writer = writer.close(), None
-                        finish()
+            found = words.results(value.as_py() for value in batch.column(1))
+            for key, parts in zip(batch.column(0).to_pylist(), found):
+                if writer is None:
+                    name = f"shard-{task.partitionId():06d}-{len(done):04d}.tokens"
+                    hidden = f"_{name}-{task.taskAttemptId()}"
+                    writer, written = ShardWriter(store.open_output_stream(f"{path}/{hidden}")), 0
+                ids = b"".join([*parts, end])
+                writer.add(key, ids)
+                written += len(ids) // 4
+                if written >= shard_tokens:
+                    totals, writer = writer.close(), None
+                    finish()
         if writer is not None:
             totals = writer.close()
             finish()
