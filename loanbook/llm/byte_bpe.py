@@ -274,6 +274,25 @@ def decoded(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     return decode(ids)
 
 
+def round_trip(spark: SparkSession, text: Column, ranks_path: str, pattern: str = PATTERN) -> Column:
+    """Each text's packed token `ids` and the bytes `decoded` from them, both by one worker.
+
+    It gives what `token_ids` and `decoded` give one after the other, with half the workers.
+    """
+    content = spark.sparkContext.broadcast(read_small_file(spark, ranks_path))
+    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.binary())])
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, words = _encoder(content.value, pattern)
+        for batch in batches:
+            ids = [b"".join(parts) for parts in words.results(value.as_py() for value in batch)]
+            texts = [encoder.decode(np.frombuffer(x, dtype="<u4").tolist()) for x in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(texts, pa.binary())], fields=list(kind))
+
+    return code(text)
+
+
 def appended_ids(spark: SparkSession, ids: Column, added: Column, ranks_path: str) -> Column:
     """Packed ids of each text with `added` behind it, from the stored ids alone."""
     content = spark.sparkContext.broadcast(read_small_file(spark, ranks_path))

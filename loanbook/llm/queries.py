@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.byte_bpe import decoded, token_ids
+from loanbook.llm.byte_bpe import round_trip
 from loanbook.llm.decontamination import find_contamination
 from loanbook.llm.html_text import visible_text
 from loanbook.llm.near_duplicates import near_duplicates
+from loanbook.llm.personal_data import learn_patterns, personal_data
+from loanbook.llm.search import build_index, top_documents
 from loanbook.llm.shared import new_shared_path, tokenizer_file
 from loanbook.llm.token_counts import token_count
 from loanbook.llm.token_shards import read_token_shards, write_token_shards
@@ -25,13 +27,17 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = _documents(spark, folder).select("doc_id", token_ids(spark, F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    coded = _documents(spark, folder).select("doc_id", round_trip(spark, F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", *_code_digests("coded"))
+
+
+def _code_digests(column: str) -> list[Column]:
+    ids = F.col(f"{column}.ids")
+    return [
+        (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(F.col(f"{column}.decoded"), 256).alias("decoded_sha256"),
+    ]
 
 
 def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +102,27 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, with how much of the item they share."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return find_contamination(_documents(spark, folder), benchmark).withColumnRenamed("id", "doc_id")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts of the known formats, their digest, and all spans."""
+    documents = _documents(spark, folder)
+    found = documents.select("doc_id", personal_data(F.col("text"), learn_patterns(documents)).alias("found"))
+    known = F.filter("found", lambda span: span["kind"] != "identifier")
+    count = lambda kind: F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(written(known), 256).alias("base_sha256"),
+        written(F.col("found")).alias("spans"),
+    )
+
+
+def search_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every twentieth document among all documents."""
+    documents = _documents(spark, folder).select("doc_id", "text")
+    found = top_documents(build_index(documents), documents.where("doc_id % 20 = 0"))
+    return found.withColumnRenamed("id", "doc_id")
