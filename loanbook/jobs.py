@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from loanbook.streaming import receipts as receipt_stream
 
 DEFAULT_REPORT_DATE = "2026-03-31"
 DEFAULT_OPENING_DATE = "2026-02-28"
+#: How written history rows are ordered within a company.
+HISTORY_ORDER = ("record_type", "customer_id", "operation_id")
 
 
 def report_date(spark: SparkSession) -> dt.date:
@@ -46,6 +49,21 @@ def _book(spark: SparkSession, location: str) -> portfolio.PortfolioBook:
     return portfolio.load_book(spark, location)
 
 
+def _options(book: portfolio.PortfolioBook) -> dict:
+    """The book's own codes for lines, loans and USD, which every history job goes by."""
+    found = scope.settings(book)
+    return {"line_type": found.line_type, "loan_type": found.loan_type, "usd": found.usd_currency}
+
+
+def _provision_options(book: portfolio.PortfolioBook) -> tuple[tuple[int, ...], str]:
+    found = scope.settings(book)
+    return found.provisioned_types, found.usd_currency
+
+
+def _group_history(book: portfolio.PortfolioBook) -> DataFrame:
+    return history.group_credit_history(book, report_date(book.spark), **_options(book))
+
+
 # Loading and settings ----------------------------------------------------------------------
 
 def load_portfolio(spark: SparkSession, location: str) -> DataFrame:
@@ -145,11 +163,13 @@ def decode_dimensions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def convert_to_usd(spark: SparkSession, location: str) -> DataFrame:
-    return enrich.convert_to_usd(_book(spark, location), report_date(spark))
+    book = _book(spark, location)
+    return enrich.convert_to_usd(book, report_date(spark), scope.settings(book).usd_currency)
 
 
 def line_balances_usd(spark: SparkSession, location: str) -> DataFrame:
-    return enrich.line_balances_usd(_book(spark, location), report_date(spark))
+    book = _book(spark, location)
+    return enrich.line_balances_usd(book, report_date(spark), scope.settings(book).usd_currency)
 
 
 def operation_position(spark: SparkSession, location: str) -> DataFrame:
@@ -157,7 +177,8 @@ def operation_position(spark: SparkSession, location: str) -> DataFrame:
 
 
 def position_usd(spark: SparkSession, location: str) -> DataFrame:
-    return enrich.position_usd(_book(spark, location), report_date(spark))
+    book = _book(spark, location)
+    return enrich.position_usd(book, report_date(spark), scope.settings(book).usd_currency)
 
 
 def preferred_address(spark: SparkSession, location: str) -> DataFrame:
@@ -189,30 +210,35 @@ def drawing_lateness(spark: SparkSession, location: str) -> DataFrame:
 # Credit history ------------------------------------------------------------------------------
 
 def history_lines(spark: SparkSession, location: str) -> DataFrame:
-    return history.history_lines(_book(spark, location), report_date(spark))
+    book = _book(spark, location)
+    found = scope.settings(book)
+    return history.history_lines(book, report_date(spark), found.line_type, found.usd_currency)
 
 
 def history_under_line(spark: SparkSession, location: str) -> DataFrame:
-    return history.section(_book(spark, location), report_date(spark), "BL")
+    book = _book(spark, location)
+    return history.section(book, report_date(spark), "BL", **_options(book))
 
 
 def history_standalone(spark: SparkSession, location: str) -> DataFrame:
-    return history.section(_book(spark, location), report_date(spark), "FL")
+    book = _book(spark, location)
+    return history.section(book, report_date(spark), "FL", **_options(book))
 
 
 def history_indirect(spark: SparkSession, location: str) -> DataFrame:
-    return history.section(_book(spark, location), report_date(spark), "IND")
+    book = _book(spark, location)
+    return history.section(book, report_date(spark), "IND", **_options(book))
 
 
 def group_credit_history(spark: SparkSession, location: str) -> DataFrame:
-    return history.group_credit_history(_book(spark, location), report_date(spark))
+    return _group_history(_book(spark, location))
 
 
 def credit_history_company(spark: SparkSession, location: str) -> DataFrame:
     """The company comes from `loanbook.company` (default: the first group member)."""
     book = _book(spark, location)
-    company = spark.conf.get("loanbook.company", None) or scope.member_companies(book)[0]
-    return history.credit_history_company(book, report_date(spark), company)
+    company = spark.conf.get("loanbook.company", None) or scope.first_member(book)
+    return history.credit_history_company(book, report_date(spark), company, **_options(book))
 
 
 def customer_credit_history(spark: SparkSession, location: str) -> DataFrame:
@@ -222,7 +248,7 @@ def customer_credit_history(spark: SparkSession, location: str) -> DataFrame:
     if not customer:
         top = cohorts.top_customers(cohorts.multi_company_cohort(book), 1).first()
         customer = top["person_id"] if top else ""
-    return history.customer_credit_history(book, report_date(spark), customer)
+    return history.customer_credit_history(book, report_date(spark), customer, **_options(book))
 
 
 # Reference SQL (DuckDB) for the two entry points with their default company and customer:
@@ -242,7 +268,7 @@ SELECT g.* FROM g JOIN top ON top.person_id = g.customer_id
 
 
 def customer_exposure(spark: SparkSession, location: str) -> DataFrame:
-    return exposure.customer_exposure(history.group_credit_history(_book(spark, location), report_date(spark)))
+    return exposure.customer_exposure(_group_history(_book(spark, location)))
 
 
 def provision_coverage(spark: SparkSession, location: str) -> DataFrame:
@@ -250,24 +276,25 @@ def provision_coverage(spark: SparkSession, location: str) -> DataFrame:
     book = _book(spark, location)
     as_of = report_date(spark)
     held = provisions.provision_totals(
-        provisions.provision_detail(book, as_of, scope.settings(book).provisioned_types)
+        provisions.provision_detail(book, as_of, *_provision_options(book))
     ).filter(scope.in_group(F.col("company_id"), scope.group_list(book)))
     return exposure.provision_coverage(
-        exposure.customer_exposure(history.group_credit_history(book, as_of)), held
+        exposure.customer_exposure(_group_history(book)), held
     )
 
 
 def check_history_contract(spark: SparkSession, location: str) -> DataFrame:
-    return quality.check_history_contract(history.group_credit_history(_book(spark, location), report_date(spark)))
+    return quality.check_history_contract(_group_history(_book(spark, location)))
 
 
 def validate_portfolio(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_portfolio(_book(spark, location), report_date(spark))
+    book = _book(spark, location)
+    return quality.validate_portfolio(book, report_date(spark), **_options(book))
 
 
 def validation_summary(spark: SparkSession, location: str) -> DataFrame:
     """Customers checked, passed and failed; with `loanbook.strict` set, any failure raises."""
-    summary = quality.validation_summary(quality.validate_portfolio(_book(spark, location), report_date(spark)))
+    summary = quality.validation_summary(validate_portfolio(spark, location))
     return quality.enforce(summary) if _strict(spark) else summary
 
 
@@ -277,6 +304,17 @@ def _target(spark: SparkSession, name: str, location: str) -> str:
     return f"{output_root(spark)}/{name}/{tag}"
 
 
+def _table(spark: SparkSession, name: str, location: str) -> str:
+    """The result table of a job and source, so runs over different sources never mix.
+
+    Without a lasting catalog, a table lives as long as its application and is named after it.
+    """
+    table = f"loanbook_{name}_{hashlib.sha1(location.rstrip('/').encode()).hexdigest()[:12]}"
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        table += "_" + re.sub(r"\W", "_", spark.sparkContext.applicationId).lower()
+    return table
+
+
 def _strict(spark: SparkSession) -> bool:
     return spark.conf.get("loanbook.strict", "false").lower() == "true"
 
@@ -299,11 +337,10 @@ def write_history(spark: SparkSession, location: str) -> DataFrame:
     With `loanbook.strict=true` a history with any error row is refused and earlier output
     stays current.
     """
-    rows = history.group_credit_history(_book(spark, location), report_date(spark))
-    root = _target(spark, "credit_history", location)
-    sinks.write_table(rows, root, sort_cols=("record_type", "customer_id", "operation_id"),
-                      validate=_history_check(spark))
-    return sinks.partition_counts(sinks.read_table(spark, root))
+    table = _table(spark, "credit_history", location)
+    rows = _group_history(_book(spark, location))
+    sinks.write_table(rows, table, f"{output_root(spark)}/staging", HISTORY_ORDER, _history_check(spark))
+    return sinks.partition_counts(spark.table(table))
 
 
 # Reference SQL (DuckDB): what a full write of the group history holds, per company.
@@ -314,14 +351,18 @@ SELECT company_id, count(*)::BIGINT AS rows, count(error)::BIGINT AS error_rows
 
 
 def refresh_company_history(spark: SparkSession, location: str) -> DataFrame:
-    """Refresh one company (`loanbook.company`, default the first member) in the written history."""
+    """Refresh one company (`loanbook.company`, default the first member) in the written history.
+
+    If there is no written history yet, the full one is written.
+    """
+    table = _table(spark, "credit_history", location)
+    if not spark.catalog.tableExists(table):
+        return write_history(spark, location)
     book = _book(spark, location)
-    company = spark.conf.get("loanbook.company", None) or scope.member_companies(book)[0]
-    root = _target(spark, "credit_history", location)
-    rows = history.credit_history_company(book, report_date(spark), company)
-    sinks.refresh_company(rows, root, company, sort_cols=("record_type", "customer_id", "operation_id"),
-                          validate=_history_check(spark))
-    return sinks.partition_counts(sinks.read_table(spark, root))
+    company = spark.conf.get("loanbook.company", None) or scope.first_member(book)
+    rows = history.credit_history_company(book, report_date(spark), company, **_options(book))
+    sinks.refresh_company(rows, table, f"{output_root(spark)}/staging", company, HISTORY_ORDER, _history_check(spark))
+    return sinks.partition_counts(spark.table(table))
 
 
 # Provisions ----------------------------------------------------------------------------------
@@ -336,22 +377,22 @@ def current_provision_run(spark: SparkSession, location: str) -> DataFrame:
 
 def provision_detail(spark: SparkSession, location: str) -> DataFrame:
     book = _book(spark, location)
-    return provisions.provision_detail(book, report_date(spark), scope.settings(book).provisioned_types)
+    return provisions.provision_detail(book, report_date(spark), *_provision_options(book))
 
 
 def provision_totals(spark: SparkSession, location: str) -> DataFrame:
     book = _book(spark, location)
     return provisions.provision_totals(
-        provisions.provision_detail(book, report_date(spark), scope.settings(book).provisioned_types)
+        provisions.provision_detail(book, report_date(spark), *_provision_options(book))
     )
 
 
 def write_provision_detail(spark: SparkSession, location: str) -> DataFrame:
     book = _book(spark, location)
-    detail = provisions.provision_detail(book, report_date(spark), scope.settings(book).provisioned_types)
-    root = _target(spark, "provision_detail", location)
-    sinks.write_table(detail, root, sort_cols=("person_id", "operation_id"))
-    return sinks.partition_counts(sinks.read_table(spark, root))
+    detail = provisions.provision_detail(book, report_date(spark), *_provision_options(book))
+    table = _table(spark, "provision_detail", location)
+    sinks.write_table(detail, table, f"{output_root(spark)}/staging", ("person_id", "operation_id"))
+    return sinks.partition_counts(spark.table(table))
 
 
 # Collections ---------------------------------------------------------------------------------
@@ -399,11 +440,11 @@ def collections_report(spark: SparkSession, location: str) -> DataFrame:
 def export_collections_by_role(spark: SparkSession, location: str) -> DataFrame:
     """Write one CSV folder per role and report the rows written per role, read back."""
     report = collections.collections_report(_book(spark, location), opening_date(spark), report_date(spark))
-    # The report is computed once and read by the export and by any other consumer.
-    report = sinks.materialize(report, _target(spark, "collections_report", location))
-    path = sinks.export_csv_by_partition(
-        report, _target(spark, "collections_by_role", location), "role_id", "operation_id"
-    )
+    # The sort reads the report twice, so it is computed once into a copy that goes afterwards.
+    with sinks.Staged(report, f"{output_root(spark)}/staging") as rows:
+        path = sinks.export_csv_by_partition(
+            rows, _target(spark, "collections_by_role", location), "role_id", "operation_id"
+        )
     written = spark.read.option("header", True).csv(path)
     return written.groupBy(F.col("role_id_part").cast("string").alias("role_id")).agg(
         F.count(F.lit(1)).alias("rows")
@@ -411,7 +452,7 @@ def export_collections_by_role(spark: SparkSession, location: str) -> DataFrame:
 
 
 def org_hierarchy(spark: SparkSession, location: str) -> DataFrame:
-    return collections.org_hierarchy_of_operations(_book(spark, location))
+    return collections.collections_organisation(_book(spark, location), report_date(spark))
 
 
 def regulatory_class(spark: SparkSession, location: str) -> DataFrame:
@@ -422,8 +463,8 @@ def regulatory_class(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_receipt_totals(spark: SparkSession, location: str) -> DataFrame:
     """Run the receipts stream over everything available and return the maintained totals."""
-    root = _target(spark, "receipt_month_totals", location)
+    totals, receipts = _table(spark, "receipt_totals", location), _table(spark, "receipts", location)
     receipt_stream.run_monthly_totals(
-        receipt_stream.read_receipt_stream(spark, location), f"{root}/table", f"{root}/checkpoint"
+        receipt_stream.read_receipt_stream(spark, location), receipts, totals, f"{output_root(spark)}/streams/{totals}"
     )
-    return receipt_stream.read_monthly_totals(spark, f"{root}/table")
+    return receipt_stream.read_monthly_totals(spark, totals)

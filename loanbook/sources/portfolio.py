@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,6 +193,22 @@ class PortfolioBook:
             self._cache[name] = read_table(self.spark, self.location, name)
         return self._cache[name]
 
+    def optional(self, name: str) -> DataFrame | None:
+        """A table that not every book has, as stored; None where it is missing."""
+        def read() -> DataFrame | None:
+            try:
+                return self.spark.read.parquet(f"{self.location.rstrip('/')}/{name}.parquet")
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                return None
+
+        return self.memo(("optional", name), read)
+
+    def replaced(self, **tables: DataFrame) -> PortfolioBook:
+        """The same book with some tables cut down, for jobs that need a part of it."""
+        return PortfolioBook(self.spark, self.location, {**self._cache, **tables}, self._memo)
+
     def memo(self, key, factory):
         """Build a derived value once per book: checked lookup tables, resolved settings."""
         if key not in self._memo:

@@ -1,128 +1,101 @@
-"""Writers for the results: versioned partitioned tables, one-company refreshes and CSV exports.
+"""Writers for the results: Spark tables partitioned by company, and CSV exports.
 
-Plain Parquet has no transactions, and a writer must never delete what it was pointed at. So
-a result table is append-only and versioned:
-
-    <root>/data/company_id=<c>/version=<v>/part-*.parquet   rows of one write
-    <root>/commits/part-*.parquet                            (version, kind, company_id)
-
-A write appends its rows under a fresh version, then appends its commit rows. Readers see,
-per company, the latest committed version: the last full write, unless a later one-company
-refresh replaced that company. A write that stopped before its commit is invisible, so
-rerunning it converges on the same table; an empty refresh commits with no rows and so clears
-the company. Old versions stay on storage for audit and are pruned by retention outside the
-library.
+A result is first computed into a staging folder of its own, checked there, and then replaces
+the table's rows (all of them, or one company's). Run again after a stop, a write gives the same
+table. Only rows of the library's own tables are ever replaced, by table name; folders are
+removed only if the same run made them.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-FULL, REFRESH = "full", "refresh"
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("company_id", T.StringType(), True),
-        T.StructField("rows", T.LongType(), True),
-    ]
-)
 
+def _new_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/run-{uuid.uuid4().hex}"
 
-def _new_version() -> int:
-    """Microseconds since the epoch: increasing across runs of one table's single writer."""
-    return time.time_ns() // 1000
 
+class Staged:
+    """A result written to a new folder and read back, for several readers; `release` removes it.
 
-def _append_rows(df: DataFrame, root: str, version: int, sort_cols: tuple[str, ...]) -> None:
-    """Range-partition on (company_id, *sort_cols): a company holding a large share of the
-    rows is split over many tasks and files, each written in order."""
-    out = df.withColumn("version", F.lit(version).cast(T.LongType()))
-    out = out.repartitionByRange("company_id", *sort_cols).sortWithinPartitions("company_id", *sort_cols)
-    out.write.mode("append").partitionBy("company_id", "version").parquet(f"{root}/data")
+    Leaving a `with` block releases it too. A lost executor reads from the copy again.
+    """
 
+    def __init__(self, df: DataFrame, root: str):
+        self._spark, self._path = df.sparkSession, _new_folder(root)
+        df.write.mode("errorifexists").parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
 
-def _commit(spark: SparkSession, root: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    def release(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
 
-def _read_data(spark: SparkSession, root: str) -> DataFrame:
-    """The data folder with its partition columns typed as written: company codes stay text."""
-    path = f"{root}/data"
-    inferred = spark.read.parquet(path).schema
-    typed = T.StructType([
-        T.StructField(f.name, T.StringType() if f.name == "company_id" else
-                      T.LongType() if f.name == "version" else f.dataType, True)
-        for f in inferred.fields
-    ])
-    return spark.read.schema(typed).parquet(path)
+    def __exit__(self, *_) -> None:
+        self.release()
 
 
-def _written(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return _read_data(spark, root).filter(F.col("version") == version).drop("version")
+def _in_order(df: DataFrame, sort_cols: tuple[str, ...]) -> DataFrame:
+    """Range-partitioned, so that a company with a large share of the rows has several files."""
+    columns = ("company_id", *sort_cols)
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
-def write_table(df: DataFrame, root: str, sort_cols: tuple[str, ...] = (), validate=None) -> int:
-    """Replace the whole table with `df` (partitioned by company_id); returns the version.
+def write_table(
+    df: DataFrame, table: str, staging: str, sort_cols: tuple[str, ...] = (),
+    validate: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Replace all rows of `table`, which is partitioned by company_id.
 
-    `validate`, if given, receives the written rows read back from storage and raises to
-    refuse them; the version is committed only after it passes, so the result is computed
-    once and a refused write never becomes visible.
+    `validate` gets the computed rows and raises to refuse them; the table then stays as it is.
     """
-    root = root.rstrip("/")
-    version = _new_version()
-    _append_rows(df, root, version, sort_cols)
-    if validate is not None:
-        validate(_written(df.sparkSession, root, version))
-    _commit(df.sparkSession, root, [(version, FULL, None, None)])
-    return version
-
-
-def refresh_company(df: DataFrame, root: str, company: str, sort_cols: tuple[str, ...] = (),
-                    validate=None) -> int:
-    """Replace one company's rows and keep all others; an empty result clears the company."""
-    root = root.rstrip("/")
-    version = _new_version()
-    _append_rows(df.filter(F.col("company_id") == company), root, version, sort_cols)
-    if validate is not None:
-        validate(_written(df.sparkSession, root, version))
-    _commit(df.sparkSession, root, [(version, REFRESH, company, None)])
-    return version
-
-
-def _current_versions(spark: SparkSession, root: str) -> tuple[int | None, dict[str, int]]:
-    """The last full version and the later per-company refresh versions (a bounded read)."""
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
-    last_full = commits.filter(F.col("kind") == FULL).agg(F.max("version")).first()[0]
-    refreshed = commits.filter(F.col("kind") == REFRESH)
-    if last_full is not None:
-        refreshed = refreshed.filter(F.col("version") > last_full)
-    latest = refreshed.groupBy("company_id").agg(F.max("version").alias("v")).collect()
-    return last_full, {r["company_id"]: r["v"] for r in latest}
-
-
-def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current content of a versioned table, with company_id as its last column.
-
-    The chosen versions become literal partition filters, so only their directories are read.
+    with Staged(df, staging) as rows:
+        if validate is not None:
+            validate(rows)
+        _in_order(rows, sort_cols).write.mode("overwrite").format("parquet").partitionBy("company_id").saveAsTable(table)
+
+
+def refresh_company(
+    df: DataFrame, table: str, staging: str, company: str, sort_cols: tuple[str, ...] = (),
+    validate: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Replace one company's rows in an existing table and keep all others.
+
+    Without rows for the company, the table has none afterwards either.
     """
-    root = root.rstrip("/")
-    last_full, refreshed = _current_versions(spark, root)
-    data = _read_data(spark, root)
-    keep = F.lit(False)
-    if last_full is not None:
-        keep = (F.col("version") == last_full) & ~F.col("company_id").isin(list(refreshed))
-    for company, version in refreshed.items():
-        keep = keep | ((F.col("company_id") == company) & (F.col("version") == version))
-    return data.filter(keep).drop("version")
+    spark = df.sparkSession
+    with Staged(df.where(F.col("company_id") == company), staging) as rows:
+        if validate is not None:
+            validate(rows)
+        columns = [F.col(name) for name in spark.table(table).columns if name != "company_id"]
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (company_id = {{company}}) SELECT * FROM {{rows}}",
+            company=company, rows=_in_order(rows, sort_cols).select(*columns),
+        )
+
+
+def replace_partitions(df: DataFrame, table: str, partition_cols: tuple[str, ...]) -> None:
+    """Replace the partitions that occur in `df`; the table is made if it doesn't exist."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.limit(0).write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def partition_counts(table: DataFrame, error_col: str = "error") -> DataFrame:
-    """Rows and error rows per company of a table read back from storage."""
+    """Rows and error rows per company of a written table."""
     return table.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count(error_col).alias("error_rows")
     )
@@ -136,7 +109,7 @@ def export_csv_by_partition(df: DataFrame, root: str, partition_col: str, order_
     A global sort range-partitions the rows, so a large role is split over several files whose
     numbered order is the row order, instead of funnelling through one task.
     """
-    path = f"{root.rstrip('/')}/run={_new_version()}"
+    path = _new_folder(root)
     part = f"{partition_col}_part"
     (
         df.withColumn(part, F.col(partition_col))
@@ -147,14 +120,3 @@ def export_csv_by_partition(df: DataFrame, root: str, partition_col: str, order_
         .csv(path)
     )
     return path
-
-
-def materialize(df: DataFrame, root: str) -> DataFrame:
-    """Compute a heavy result once for several readers: write it to a new folder, read it back.
-
-    The written copy cuts the lineage, so a lost executor recomputes from the copy rather
-    than from the sources.
-    """
-    path = f"{root.rstrip('/')}/run={_new_version()}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)

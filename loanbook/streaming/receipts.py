@@ -1,40 +1,25 @@
 """Monthly collected amounts per loan and ledger, maintained from receipts arriving as a stream.
 
-A receipt can arrive weeks after it was made, and the feed can deliver one receipt twice.
-Duplicate deliveries are identical rows, so they share their arrival time: deduplicating on
-(receipt_id, loaded_at) under a watermark on loaded_at drops them with bounded state, the only
-state the stream keeps.
-
-The monthly sums are not a streaming aggregation: one keyed by (loan, ledger, month) would keep
-a state entry for every loan and month ever seen, since no watermark can close a month that a
-late receipt may still reach. Instead each micro-batch sums its own new receipts per (company,
-loan, ledger, month of created_at) and appends these sums under (batch id, attempt), then
-appends a commit row. Readers add up, per key, the sums of the latest committed attempt of each
-batch, so a late receipt lands in its own month and a batch replayed after a failure is
-counted once. Nothing is deleted; old batches can be compacted outside the library.
+A receipt can arrive weeks after it was made, in any order of files, and the feed can deliver one
+receipt twice. So no receipt is ever too late: each micro-batch stores its receipts by the month
+they were made in, and then rewrites the totals of the months it touched from all receipts stored
+for them, each receipt id once. Copies of a receipt share their creation time, so they meet in one
+month. Both steps replace whole partitions, so a batch that is run again changes nothing.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.sources.portfolio import TABLE_SCHEMAS
+from loanbook.sources.sinks import replace_partitions
 
-KEY = ["company_id", "loan_id", "deferred_ledger", "month"]
 TOTAL = T.DecimalType(26, 2)
-DEFAULT_DUPLICATE_HORIZON = "2 days"
-SUMS = ["receipt_count", "principal", "interest", "penalties"]
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType(), False),
-    T.StructField("attempt", T.LongType(), False),
-])
 
 
-def read_receipt_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
+def read_receipt_stream(spark: SparkSession, location: str, files_per_batch: int = 1000) -> DataFrame:
     """The receipts files of `location` as a stream, with their declared schema."""
     return (
         spark.readStream.schema(TABLE_SCHEMAS["receipts"])
@@ -43,13 +28,6 @@ def read_receipt_stream(spark: SparkSession, location: str, files_per_batch: int
     )
 
 
-def unique_receipts(receipts: DataFrame, duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON) -> DataFrame:
-    """Receipts with repeated deliveries removed; state is kept for `duplicate_horizon` of arrivals."""
-    # Event-time watermarks need zoned timestamps; arrival times are read in the session zone.
-    arrivals = receipts.withColumn("_arrival", F.col("loaded_at").cast(T.TimestampType()))
-    return arrivals.withWatermark("_arrival", duplicate_horizon).dropDuplicates(["receipt_id", "_arrival"])
-
-
 def month_sums(receipts: DataFrame) -> DataFrame:
     """Count and sums of the given receipts per company, loan, ledger and month of creation."""
     return receipts.groupBy(
@@ -62,67 +40,40 @@ def month_sums(receipts: DataFrame) -> DataFrame:
     )
 
 
-def _append_batch(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = time.time_ns() // 1000
-        month_sums(batch).withColumns({
-            "batch_id": F.lit(batch_id).cast(T.LongType()), "attempt": F.lit(attempt).cast(T.LongType()),
-        }).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{table_path}/sums")
-        batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{table_path}/commits")
-
-    return write
+def store_batch(batch: DataFrame, batch_id: int, receipts_table: str, totals_table: str) -> None:
+    """Store one batch's receipts and bring the totals of its months up to date."""
+    spark = batch.sparkSession
+    dated = batch.withColumns({
+        "batch": F.lit(batch_id).cast(T.LongType()), "month": F.trunc("created_at", "month").cast(T.DateType()),
+    })
+    replace_partitions(dated, receipts_table, ("month", "batch"))
+    stored = spark.table(receipts_table)
+    touched = [row["month"] for row in stored.where(F.col("batch") == batch_id).select("month").distinct().collect()]
+    if touched:
+        once = stored.where(F.col("month").isin(touched)).dropDuplicates(["month", "receipt_id"])
+        replace_partitions(month_sums(once), totals_table, ("month",))
 
 
-def run_monthly_totals(receipts: DataFrame, table_path: str, checkpoint_path: str,
-                       duplicate_horizon: str = DEFAULT_DUPLICATE_HORIZON) -> None:
-    """Process everything available now into the table, resuming from the checkpoint."""
+def run_monthly_totals(receipts: DataFrame, receipts_table: str, totals_table: str, checkpoint_path: str) -> None:
+    """Process everything available now into the two tables, resuming from the checkpoint."""
     query = (
-        unique_receipts(receipts, duplicate_horizon)
-        .drop("_arrival")
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_append_batch(table_path))
+        receipts.writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(lambda batch, batch_id: store_batch(batch, batch_id, receipts_table, totals_table))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def read_monthly_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current totals per key: the sums of the latest committed attempt of every batch, added up.
-
-    One aggregation with map-side combine, so a loan with many batches is summed in parallel.
-    """
-    root = table_path.rstrip("/")
-    committed = (
-        spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
-        .groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    )
-    sums_schema = T.StructType(
-        [f for f in month_sums_schema().fields]
-        + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.LongType())]
-    )
-    sums = spark.read.schema(sums_schema).parquet(f"{root}/sums")
-    current = sums.join(committed, ["batch_id", "attempt"], "left_semi")
-    return current.groupBy(*KEY).agg(
-        F.sum("receipt_count").alias("receipt_count"),
-        *[F.sum(c).cast(TOTAL).alias(c) for c in SUMS[1:]],
-    )
+TOTALS_COLUMNS = (
+    "company_id", "loan_id", "deferred_ledger", "month", "receipt_count", "principal", "interest", "penalties"
+)
 
 
-def month_sums_schema() -> T.StructType:
-    """Columns of `month_sums`, as written for each batch."""
-    receipts = TABLE_SCHEMAS["receipts"]
-    return T.StructType([
-        T.StructField("company_id", receipts["company_id"].dataType),
-        T.StructField("loan_id", receipts["loan_id"].dataType),
-        T.StructField("deferred_ledger", receipts["deferred_ledger"].dataType),
-        T.StructField("month", T.DateType()),
-        T.StructField("receipt_count", T.LongType()),
-        *[T.StructField(c, TOTAL) for c in SUMS[1:]],
-    ])
+def read_monthly_totals(spark: SparkSession, totals_table: str) -> DataFrame:
+    """The maintained table: one row per company, loan, ledger and month."""
+    spark.catalog.refreshTable(totals_table)  # the stream replaces files behind this session's back
+    return spark.table(totals_table).select(*TOTALS_COLUMNS)
 
 
 STREAM_RECEIPT_TOTALS_SQL = """
