@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.expressions import MONEY, clean_text, size_checked, to_money
+from loanbook.functions.expressions import MONEY, clean_text, to_money
 from loanbook.operators.relations import live_line_loans
 from loanbook.sources.portfolio import RATE, PortfolioBook
 
@@ -35,7 +35,7 @@ def _operation_type_dim(book: PortfolioBook) -> DataFrame:
     dim = _codes(book, "operation_type").groupBy(F.col("code").alias("_type_code")).agg(
         F.max("description").alias("operation_type_name")
     )
-    return size_checked(dim)
+    return dim
 
 
 def product_dim(book: PortfolioBook) -> DataFrame:
@@ -48,7 +48,7 @@ def _product_dim(book: PortfolioBook) -> DataFrame:
         F.col("scope_code").alias("_product_scope"),
         F.col("code").alias("_product_code"),
     ).agg(F.max("description").alias("product"))
-    return size_checked(dim)
+    return dim
 
 
 def status_dim(book: PortfolioBook) -> DataFrame:
@@ -59,7 +59,7 @@ def _status_dim(book: PortfolioBook) -> DataFrame:
     dim = _codes(book, "status").groupBy(F.col("code").alias("_status_code")).agg(
         F.max("abbreviation").alias("status_abbreviation"), F.max("description").alias("status_name")
     )
-    return size_checked(dim)
+    return dim
 
 
 def currency_dim(book: PortfolioBook) -> DataFrame:
@@ -70,7 +70,7 @@ def _currency_dim(book: PortfolioBook) -> DataFrame:
     dim = _codes(book, "currency").groupBy(F.col("code").alias("_currency_code")).agg(
         F.max("abbreviation").alias("currency_abbreviation"), F.max("description").alias("currency_name")
     )
-    return size_checked(dim)
+    return dim
 
 
 def instrument_dim(book: PortfolioBook) -> DataFrame:
@@ -81,7 +81,7 @@ def _instrument_dim(book: PortfolioBook) -> DataFrame:
     dim = _codes(book, "instrument").groupBy(
         F.col("company_id").alias("_instrument_company"), F.col("code").alias("_instrument_code")
     ).agg(F.max("description").alias("instrument"))
-    return size_checked(dim)
+    return dim
 
 
 def attach_operation_type(df: DataFrame, book: PortfolioBook, type_col: str = "operation_type") -> DataFrame:
@@ -175,7 +175,7 @@ def _rates_at(book: PortfolioBook, as_of: dt.date, usd: str) -> DataFrame:
         .groupBy(F.col("company_id").alias("_fx_company"), F.col("from_currency").alias("_fx_currency"))
         .agg(F.max_by("rate", "rate_date").alias("_fx_rate"))
     )
-    return size_checked(latest)
+    return latest
 
 
 def with_usd(df: DataFrame, rates: DataFrame, amounts: dict[str, str], *, currency_col: str = "currency_code",

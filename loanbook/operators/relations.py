@@ -20,6 +20,8 @@ from loanbook.operators.ordering import position_by_day_and_id
 from loanbook.sources.portfolio import PortfolioBook
 
 OP_KEY = ["company_id", "operation_id"]
+#: Keys that the operations of one holder are spread over when names are looked up.
+SPREAD = 8
 NAME_LENGTH = 60
 
 
@@ -59,7 +61,9 @@ def primary_holder(book: PortfolioBook) -> DataFrame:
         .groupBy(*OP_KEY)
         .agg(F.count(F.lit(1)).alias("holder_rows"), F.max("person_id").alias("only_holder"))
     )
-    persons = book.persons.select(F.col("person_id").alias("holder_id"), "name")
+    # Large holders are spread over SPREAD keys; operations without a single holder get keys of
+    # their own, which match nobody.
+    persons = book.persons.select("person_id", "name", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
     ops = book.operations.select(*OP_KEY).join(holders, OP_KEY, "left")
     single = F.col("holder_rows") == 1
     resolved = ops.select(
@@ -67,10 +71,12 @@ def primary_holder(book: PortfolioBook) -> DataFrame:
         F.when(single, F.col("only_holder")).alias("holder_id"),
         F.when(F.col("holder_rows") >= 2, F.lit("MULTIPLE_HOLDERS")).alias("error"),
     )
-    return resolved.join(persons, "holder_id", "left").select(
+    key = F.coalesce("holder_id", F.concat_ws("/", F.lit("none"), *OP_KEY))
+    part = F.pmod("operation_id", F.lit(SPREAD)).cast("int")
+    return resolved.withColumns({"person_id": key, "_part": part}).join(persons, ["person_id", "_part"], "left").select(
         *OP_KEY,
         "holder_id",
-        F.substring("name", 1, NAME_LENGTH).alias("holder_name"),
+        F.when(F.col("holder_id").isNotNull(), F.substring("name", 1, NAME_LENGTH)).alias("holder_name"),
         "error",
     )
 

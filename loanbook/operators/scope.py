@@ -1,8 +1,8 @@
 """Parameters, status classes and the company group.
 
 The parameter store and the company list are small code dimensions. They are resolved once
-into driver-side values (a frozen settings row, a list of company codes) so that the large
-tables see them as literals; every read that brings one to the driver is bounded.
+into driver-side values (a frozen settings row, the group list) so that the large tables see
+them as literals.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ PARAMETER_NAMES = {
 }
 _INTEGER_SETTINGS = ("line_type", "loan_type", "trade_type", "overdraft_type", "card_type", "factoring_type")
 GROUP_LIST_PARAMETER = PARAMETER_NAMES["group_list"]
-# Bound on the company dimension before it is brought to the driver.
-MAX_COMPANIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -61,30 +59,29 @@ def resolve_parameters(book: PortfolioBook) -> DataFrame:
         value = F.when(F.col("code") == name, F.col("description"))
         aggs += [F.count_distinct(value).alias(f"n_{setting}"), F.max(value).alias(f"v_{setting}")]
     row = params.groupBy().agg(*aggs)
-    out = []
+    out, sound = [], F.lit(True)
     for setting, name in PARAMETER_NAMES.items():
         n, v = F.col(f"n_{setting}"), F.col(f"v_{setting}")
-        checked = (
-            F.when(n == 0, F.raise_error(F.lit(f"missing parameter {name}")))
-            .when(n > 1, F.raise_error(F.lit(f"conflicting values for parameter {name}")))
+        check = F.when(n == 0, F.raise_error(F.lit(f"missing parameter {name}"))).when(
+            n > 1, F.raise_error(F.lit(f"conflicting values for parameter {name}"))
         )
+        value = v
         if setting in _INTEGER_SETTINGS:
-            parsed = F.trim(v).try_cast(T.IntegerType())
-            checked = checked.when(
-                parsed.isNull(), F.raise_error(F.concat(F.lit(f"parameter {name} is not an integer: "), v))
-            ).otherwise(parsed)
+            value = F.trim(v).try_cast(T.IntegerType())
+            check = check.when(
+                value.isNull(), F.raise_error(F.concat(F.lit(f"parameter {name} is not an integer: "), v))
+            )
         elif setting == "usd_currency":
-            checked = checked.otherwise(F.trim(v))
-        else:
-            checked = checked.otherwise(v)
-        out.append(checked.alias(setting))
-    return row.select(*out)
+            value = F.trim(v)
+        sound = sound & check.otherwise(F.lit(True))
+        out.append(value.alias(setting))
+    # In a filter, the checks run whatever columns are asked for.
+    return row.where(sound).select(*out)
 
 
 def settings(book: PortfolioBook) -> Settings:
     """The resolved settings as driver-side values (one row)."""
-    row = resolve_parameters(book).first()
-    return Settings(**row.asDict())
+    return book.memo(("settings",), lambda: Settings(**resolve_parameters(book).first().asDict()))
 
 
 def group_list(book: PortfolioBook) -> str | None:
@@ -120,35 +117,26 @@ def company_in_group(book: PortfolioBook) -> DataFrame:
     return companies(book).select("company_id", in_group(F.col("company_id"), group).alias("in_group"))
 
 
-def member_companies(book: PortfolioBook) -> list[str]:
-    """Codes of the group's member companies, from the bounded company dimension."""
-    return book.memo(("member_companies",), lambda: _member_companies(book))
-
-
-def _member_companies(book: PortfolioBook) -> list[str]:
-    rows = company_in_group(book).filter("in_group").select("company_id").distinct().limit(MAX_COMPANIES + 1).collect()
-    if len(rows) > MAX_COMPANIES:
-        raise ValueError("company dimension exceeds its size bound")
-    return sorted(r[0] for r in rows)
-
-
 def report_scope(book: PortfolioBook) -> DataFrame:
     """Companies each company's report covers: the whole group for a member, else itself."""
-    group = group_list(book)
-    members = member_companies(book)
-    member_array = F.array(*[F.lit(m) for m in members]) if members else F.array().cast("array<string>")
     flagged = company_in_group(book)
-    return flagged.select(
+    # One constant key pairs the members with each other.
+    members = flagged.where("in_group").select("in_group", F.col("company_id").alias("reported_company_id"))
+    return flagged.join(members, "in_group", "left").select(
         "company_id",
-        F.explode(F.when(F.col("in_group"), member_array).otherwise(F.array(F.col("company_id")))).alias(
-            "reported_company_id"
-        ),
+        F.coalesce("reported_company_id", "company_id").alias("reported_company_id"),
         F.when(F.col("in_group"), F.lit("GROUP")).otherwise(F.lit("SINGLE")).alias("mode"),
-    ) if group is not None else flagged.select(
-        "company_id", F.col("company_id").alias("reported_company_id"), F.lit("SINGLE").alias("mode")
     )
 
 
+def first_member(book: PortfolioBook) -> str:
+    """The group's first member company by code."""
+    row = company_in_group(book).where("in_group").agg(F.min("company_id")).first()
+    if row[0] is None:
+        raise ValueError("the company group has no members")
+    return row[0]
+
+
 def group_companies(book: PortfolioBook) -> DataFrame:
     """Member companies and titles, positioned by the code read as a number.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.expressions import code_label, is_open, ordered_label_list, size_checked
+from loanbook.functions.expressions import code_label, is_open, ordered_label_list
 from loanbook.sources.portfolio import PortfolioBook
 
 def company_titles(book: PortfolioBook) -> DataFrame:
@@ -27,7 +27,7 @@ def _company_titles(book: PortfolioBook) -> DataFrame:
         book.codes.filter(F.col("domain") == "company")
         .groupBy(F.col("code").alias("company_id")).agg(F.max("description").alias("company_title"))
     )
-    return size_checked(dim)
+    return dim
 
 
 def operation_type_names(book: PortfolioBook) -> DataFrame:
@@ -40,7 +40,7 @@ def _operation_type_names(book: PortfolioBook) -> DataFrame:
         book.codes.filter(F.col("domain") == "operation_type")
         .groupBy(F.col("code").alias("type_code")).agg(F.max("description").alias("type_name"))
     )
-    return size_checked(dim)
+    return dim
 
 
 def debtor_rows(book: PortfolioBook) -> DataFrame:

@@ -20,7 +20,6 @@ from loanbook.functions.expressions import (
     REPORTABLE_SNAPSHOT_STATUSES,
     TOTAL,
     exact_in,
-    size_checked,
 )
 from loanbook.sources.portfolio import PortfolioBook
 
@@ -71,7 +70,7 @@ def officers(book: PortfolioBook, employer: str = DEFAULT_EMPLOYER, roles=DEFAUL
         .groupBy(F.col("employee_id").alias("officer_id"))
         .agg(F.max("role_id").alias("role_id"))
     )
-    return size_checked(emp)
+    return emp
 
 
 def officer_portfolio(book: PortfolioBook, closing: dt.date, employer: str = DEFAULT_EMPLOYER,
@@ -192,11 +191,14 @@ RECEIPT_COLUMNS = (
 MOVEMENT_COLUMNS = ("principal_movement", "deferred_paid_movement", "post_principal_movement", "post_interest_movement")
 
 
-def period_receipts(book: PortfolioBook, opening: dt.date, closing: dt.date, whole_last_day: bool = False) -> DataFrame:
-    """Both ledgers' sums per loan from one scan and one aggregation of the receipts."""
+def period_receipts(book: PortfolioBook, loans: DataFrame, opening: dt.date, closing: dt.date,
+                    whole_last_day: bool = False) -> DataFrame:
+    """Both ledgers' sums for the given loans, from one scan and one aggregation of the receipts."""
     main = ~F.col("deferred_ledger")
     deferred = F.col("deferred_ledger")
-    rows = book.receipts.filter(_in_period(opening, closing, whole_last_day))
+    rows = book.receipts.filter(_in_period(opening, closing, whole_last_day)).join(
+        loans.select(*LOAN_KEY), LOAN_KEY, "left_semi"
+    )
     return rows.groupBy(*LOAN_KEY).agg(
         F.sum(F.when(main, F.col("principal"))).cast(TOTAL).alias("principal_paid"),
         F.sum(F.when(main, F.col("interest"))).cast(TOTAL).alias("interest_paid"),
@@ -211,7 +213,7 @@ def loan_collections_of(portfolio: DataFrame, book: PortfolioBook, opening: dt.d
                         whole_last_day: bool = False) -> DataFrame:
     """Receipt sums and movements for the given portfolio rows; zeros where nothing happened."""
     zero_total = F.lit(0).cast(TOTAL)
-    out = portfolio.join(period_receipts(book, opening, closing, whole_last_day), LOAN_KEY, "left").join(
+    out = portfolio.join(period_receipts(book, portfolio, opening, closing, whole_last_day), LOAN_KEY, "left").join(
         period_movements(book, opening, closing), LOAN_KEY, "left"
     )
     fills = {c: F.coalesce(F.col(c), zero_total) for c in RECEIPT_COLUMNS}
@@ -233,25 +235,34 @@ def loan_collections(book: PortfolioBook, opening: dt.date, closing: dt.date, em
 
 # Descriptive columns ------------------------------------------------------------------------
 
-def org_hierarchy(book: PortfolioBook, loans: DataFrame, agencies: DataFrame | None = None,
-                  branches: DataFrame | None = None, business_units: DataFrame | None = None) -> DataFrame:
+def organisation(book: PortfolioBook) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """Agencies and business units by executing unit, and branches; None for a book without them."""
+    units = book.optional("org_units")
+    if units is None:
+        return None
+    kind = lambda name: units.where(F.col("kind") == name)
+    return (
+        kind("agency").select("company_id", "unit_code", "branch_code", F.col("description").alias("agency")),
+        kind("branch").select("company_id", "branch_code", F.col("description").alias("branch")),
+        kind("business_unit").select("company_id", "unit_code", F.col("description").alias("business_unit")),
+    )
+
+
+def org_hierarchy(book: PortfolioBook, loans: DataFrame) -> DataFrame:
     """Attach status, company, product, agency, branch and business-unit descriptions.
 
-    `loans` carries company_id, operation_id and the loan's status. Status, company and
-    product come from the code tables (left joins). The agency is the operation's executing
-    unit; `agencies` (company_id, unit_code, branch_code, agency), `branches` (company_id,
-    branch_code, branch) and `business_units` (company_id, unit_code, business_unit) are
-    optional organisation tables, inner-joined when given, as the report requires every
-    loan to sit in the organisation; when absent, those descriptions are NULL.
+    `loans` carries company_id, operation_id and the loan's status. The report shows only loans
+    that have each of these, so every lookup is an inner join; a unit of two business units shows
+    its loans under both. In a book without organisation tables these three are NULL.
     """
     codes = book.codes
-    status = size_checked(
+    status = (
         codes.filter(F.col("domain") == "status").groupBy(F.col("code").alias("_st"))
         .agg(F.max("abbreviation").alias("status_abbreviation"), F.max("description").alias("status_name")))
-    company = size_checked(
+    company = (
         codes.filter(F.col("domain") == "company").groupBy(F.col("code").alias("_co"))
         .agg(F.max("description").alias("company")))
-    product = size_checked(
+    product = (
         codes.filter(F.col("domain") == "product")
         .groupBy(F.col("company_id").alias("_pc"), F.col("scope_code").alias("_ps"), F.col("code").alias("_pk"))
         .agg(F.max("description").alias("product")))
@@ -259,61 +270,53 @@ def org_hierarchy(book: PortfolioBook, loans: DataFrame, agencies: DataFrame | N
         "company_id", "operation_id", "operation_type", "product_code", "unit_code"
     )
     out = loans.join(ops, ["company_id", "operation_id"], "inner")
-    out = out.join(status, F.col("status") == F.col("_st"), "left").drop("_st")
-    out = out.join(company, F.col("company_id") == F.col("_co"), "left").drop("_co")
+    out = out.join(status, F.col("status") == F.col("_st"), "inner").drop("_st")
+    out = out.join(company, F.col("company_id") == F.col("_co"), "inner").drop("_co")
     out = out.join(
         product,
         (F.col("company_id") == F.col("_pc")) & (F.col("operation_type") == F.col("_ps"))
         & (F.col("product_code").cast(T.StringType()) == F.col("_pk")),
-        "left",
+        "inner",
     ).drop("_pc", "_ps", "_pk")
-    if agencies is not None:
-        out = out.join(agencies, ["company_id", "unit_code"], "inner")
-    else:
-        out = out.withColumns({"branch_code": F.lit(None).cast(T.IntegerType()),
-                               "agency": F.lit(None).cast(T.StringType())})
-    if branches is not None:
-        out = out.join(branches, ["company_id", "branch_code"], "inner")
-    else:
-        out = out.withColumn("branch", F.lit(None).cast(T.StringType()))
-    if business_units is not None:
-        out = out.join(business_units, ["company_id", "unit_code"], "inner")
-    else:
-        out = out.withColumn("business_unit", F.lit(None).cast(T.StringType()))
-    return out
-
-
-def org_hierarchy_of_operations(book: PortfolioBook) -> DataFrame:
-    """Organisation and code descriptions of every loan, by its current status."""
-    loans = book.loans.select("company_id", "loan_id", "operation_id", "status")
-    return org_hierarchy(book, loans).select(
+    parts = organisation(book)
+    if parts is None:
+        return out.withColumns({name: F.lit(None).cast(T.StringType()) for name in ("agency", "branch", "business_unit")})
+    agencies, branches, business_units = parts
+    return (
+        out.join(agencies, ["company_id", "unit_code"])
+        .join(branches, ["company_id", "branch_code"])
+        .join(business_units, ["company_id", "unit_code"])
+    )
+
+
+def collections_organisation(book: PortfolioBook, closing: dt.date, employer: str = DEFAULT_EMPLOYER,
+                             roles=DEFAULT_ROLES) -> DataFrame:
+    """Organisation and code descriptions of each loan of the collections report."""
+    return org_hierarchy(book, officer_portfolio(book, closing, employer, roles)).select(
         "company_id", "loan_id", "operation_id", "status", "status_abbreviation", "status_name", "company",
         "product", "unit_code", "agency", "branch", "business_unit",
     )
 
 
-def regulatory_class(book: PortfolioBook, classes: DataFrame | None = None,
-                     labels: DataFrame | None = None) -> DataFrame:
+def regulatory_class(book: PortfolioBook) -> DataFrame:
     """Each operation's supervisory credit class and its optional label.
 
-    `classes` (company_id, operation_id, class_code) and `labels` (company_id, class_code,
-    class_label) are the supervisory tables. Without them the class is the operation's own
-    credit type (its instrument code) and the label the instrument's description.
+    In a book without supervisory tables, the class is the operation's credit type (its
+    instrument code) and the label the instrument's description.
     """
+    classes, labels = book.optional("operation_classes"), book.optional("class_labels")
     ops = book.operations.select("company_id", "operation_id", "credit_type")
-    if classes is None:
-        classes = ops.select("company_id", "operation_id", F.col("credit_type").cast(T.StringType()).alias("class_code"))
-    if labels is None:
-        labels = (
-            book.codes.filter(F.col("domain") == "instrument")
-            .groupBy("company_id", F.col("code").alias("class_code"))
-            .agg(F.max("description").alias("class_label"))
+    if classes is None or labels is None:
+        classes = ops.withColumn("class_code", F.col("credit_type").cast(T.StringType()))
+        labels = book.codes.filter(F.col("domain") == "instrument").select(
+            "company_id", F.col("code").alias("class_code"), F.col("description").alias("label")
         )
-    labels = size_checked(labels)
+    labels = labels.groupBy("company_id", "class_code").agg(F.max("label").alias("class_label"))
+    classes = classes.select("company_id", "operation_id", "class_code").distinct()
     return (
         ops.select("company_id", "operation_id")
-        .join(classes.select("company_id", "operation_id", "class_code"), ["company_id", "operation_id"], "left")
-        .join(labels.select("company_id", "class_code", "class_label"), ["company_id", "class_code"], "left")
+        .join(classes, ["company_id", "operation_id"], "left")
+        .join(labels, ["company_id", "class_code"], "left")
         .select("company_id", "operation_id", "class_code", "class_label")
     )
 
@@ -328,9 +331,7 @@ REPORT_COLUMNS = (
 
 
 def collections_report(book: PortfolioBook, opening: dt.date, closing: dt.date, employer: str = DEFAULT_EMPLOYER,
-                       roles=DEFAULT_ROLES, whole_last_day: bool = False, agencies: DataFrame | None = None,
-                       branches: DataFrame | None = None, business_units: DataFrame | None = None,
-                       classes: DataFrame | None = None, class_labels: DataFrame | None = None) -> DataFrame:
+                       roles=DEFAULT_ROLES, whole_last_day: bool = False) -> DataFrame:
     """The 25-column monthly collections report per officer-portfolio loan.
 
     15 descriptive columns (role, organisation, operation, loan, primary debtor, supervisory
@@ -340,12 +341,15 @@ def collections_report(book: PortfolioBook, opening: dt.date, closing: dt.date,
     """
     portfolio = officer_portfolio(book, closing, employer, roles)
     base = loan_collections_of(portfolio, book, opening, closing, whole_last_day)
-    base = org_hierarchy(book, base, agencies, branches, business_units)
+    base = org_hierarchy(book, base)
     holders = book.parties.filter((F.col("role") == "D") & (F.col("holder_flag") == "S")).select(
         "company_id", "operation_id", F.col("person_id").alias("debtor_id")
     )
     persons = book.persons.select("person_id", "name")
-    role_names = size_checked(
+    # Employees have a register of their own; a book without it may list them as persons.
+    staff = book.optional("staff_persons")
+    staff = persons if staff is None else staff.select("person_id", "name")
+    role_names = (
         book.codes.filter((F.col("domain") == "role") & (F.col("company_id") == employer))
         .groupBy(F.col("code").alias("role_id")).agg(F.max("description").alias("role")))
     out = base.join(holders, ["company_id", "operation_id"], "inner")
@@ -354,15 +358,15 @@ def collections_report(book: PortfolioBook, opening: dt.date, closing: dt.date,
     # Officer names and role titles are resolved on the small officer table first, so the
     # portfolio meets them by a join on a table of officers, not on the whole persons table;
     # an officer handling a large share of the loans then adds no skew.
-    officer_names = size_checked(
+    officer_names = (
         officers(book, employer, roles)
-        .join(persons.withColumnRenamed("person_id", "officer_id").withColumnRenamed("name", "officer_name"),
+        .join(staff.withColumnRenamed("person_id", "officer_id").withColumnRenamed("name", "officer_name"),
               "officer_id", "left")
         .join(role_names, "role_id", "left")
         .select("officer_id", "officer_name", "role")
     )
     out = out.join(officer_names, "officer_id", "left")
-    out = out.join(regulatory_class(book, classes, class_labels), ["company_id", "operation_id"], "left")
+    out = out.join(regulatory_class(book), ["company_id", "operation_id"], "left")
     return out.select(
         *[F.col("status_abbreviation").alias("status") if c == "status" else F.col(c) for c in REPORT_COLUMNS]
     )
@@ -470,29 +474,34 @@ _REPORT_CODES_SQL = """
 """
 
 # Without organisation tables, agency, branch and business unit are NULL.
+_ORGANISATION_JOINS = """
+JOIN operations o ON o.company_id = l.company_id AND o.operation_id = l.operation_id
+JOIN st ON st.code = l.status
+JOIN co ON co.code = l.company_id
+JOIN pr ON pr.company_id = l.company_id AND pr.scope_code = o.operation_type
+       AND pr.code = CAST(o.product_code AS VARCHAR)
+JOIN org_units ag ON ag.kind = 'agency' AND ag.company_id = l.company_id AND ag.unit_code = o.unit_code
+JOIN org_units br ON br.kind = 'branch' AND br.company_id = l.company_id AND br.branch_code = ag.branch_code
+JOIN org_units bu ON bu.kind = 'business_unit' AND bu.company_id = l.company_id AND bu.unit_code = o.unit_code
+"""
+
 ORG_HIERARCHY_SQL = f"""
-WITH {_REPORT_CODES_SQL}
+WITH {_REPORT_CODES_SQL}, l AS ({OFFICER_PORTFOLIO_SQL})
 SELECT l.company_id, l.loan_id, l.operation_id, l.status, st.a AS status_abbreviation, st.d AS status_name,
-       co.d AS company, pr.d AS product, o.unit_code, CAST(NULL AS VARCHAR) AS agency,
-       CAST(NULL AS VARCHAR) AS branch, CAST(NULL AS VARCHAR) AS business_unit
-FROM loans l JOIN operations o ON o.company_id = l.company_id AND o.operation_id = l.operation_id
-LEFT JOIN st ON st.code = l.status
-LEFT JOIN co ON co.code = l.company_id
-LEFT JOIN pr ON pr.company_id = l.company_id AND pr.scope_code = o.operation_type
-            AND pr.code = CAST(o.product_code AS VARCHAR)
+       co.d AS company, pr.d AS product, o.unit_code, ag.description AS agency, br.description AS branch,
+       bu.description AS business_unit
+FROM l {_ORGANISATION_JOINS}
 """
 
-# Without supervisory tables, the class is the credit type and its label the instrument's description.
 REGULATORY_CLASS_SQL = """
-WITH lab AS (SELECT company_id, code AS class_code, max(description) AS class_label
-             FROM codes WHERE domain = 'instrument' GROUP BY ALL)
-SELECT o.company_id, o.operation_id, CAST(o.credit_type AS VARCHAR) AS class_code, lab.class_label
+SELECT o.company_id, o.operation_id, c.class_code, lab.label AS class_label
 FROM operations o
-LEFT JOIN lab ON lab.company_id = o.company_id AND lab.class_code = CAST(o.credit_type AS VARCHAR)
+LEFT JOIN operation_classes c ON c.company_id = o.company_id AND c.operation_id = o.operation_id
+LEFT JOIN class_labels lab ON lab.company_id = c.company_id AND lab.class_code = c.class_code
 """
 
 COLLECTIONS_REPORT_SQL = f"""
-WITH op AS ({OFFICER_PORTFOLIO_SQL}),
+WITH l AS ({OFFICER_PORTFOLIO_SQL}),
   rt AS ({RECEIPT_TOTALS_SQL}), dt AS ({DEFERRED_RECEIPT_TOTALS_SQL}), pm AS ({PERIOD_MOVEMENTS_SQL}),
   {_REPORT_CODES_SQL},
   rc AS ({REGULATORY_CLASS_SQL}),
@@ -500,10 +509,10 @@ WITH op AS ({OFFICER_PORTFOLIO_SQL}),
           WHERE company_id = '1' AND active_flag = 'S' AND role_id IN ('R1','R2','R3') GROUP BY employee_id),
   rn AS (SELECT code, max(description) AS d FROM codes WHERE domain = 'role' AND company_id = '1' GROUP BY code),
   onm AS (SELECT emp.employee_id AS officer_id, pe.name AS officer_name, rn.d AS role
-          FROM emp LEFT JOIN persons pe ON pe.person_id = emp.employee_id LEFT JOIN rn ON rn.code = emp.role_id)
-SELECT op.role_id, co.d AS company, CAST(NULL AS VARCHAR) AS branch, CAST(NULL AS VARCHAR) AS agency,
-       op.operation_id, op.loan_id, h.person_id AS debtor_id, pe.name AS debtor_name, rc.class_code, rc.class_label,
-       st.a AS status, pr.d AS product, CAST(NULL AS VARCHAR) AS business_unit, onm.officer_name, onm.role,
+          FROM emp LEFT JOIN staff_persons pe ON pe.person_id = emp.employee_id LEFT JOIN rn ON rn.code = emp.role_id)
+SELECT l.role_id, co.d AS company, br.description AS branch, ag.description AS agency,
+       l.operation_id, l.loan_id, h.person_id AS debtor_id, pe.name AS debtor_name, rc.class_code, rc.class_label,
+       st.a AS status, pr.d AS product, bu.description AS business_unit, onm.officer_name, onm.role,
        coalesce(rt.principal, 0) AS principal_paid, coalesce(rt.interest, 0) AS interest_paid,
        coalesce(dt.principal, 0) AS deferred_principal_paid, coalesce(dt.interest, 0) AS deferred_interest_paid,
        coalesce(rt.penalties, 0) AS penalties, coalesce(dt.penalties, 0) AS deferred_penalties,
@@ -511,18 +520,13 @@ SELECT op.role_id, co.d AS company, CAST(NULL AS VARCHAR) AS branch, CAST(NULL A
        coalesce(pm.deferred_paid_movement, 0) AS deferred_paid_movement,
        coalesce(pm.post_principal_movement, 0) AS post_principal_movement,
        coalesce(pm.post_interest_movement, 0) AS post_interest_movement
-FROM op
-LEFT JOIN rt ON rt.company_id = op.company_id AND rt.loan_id = op.loan_id
-LEFT JOIN dt ON dt.company_id = op.company_id AND dt.loan_id = op.loan_id
-LEFT JOIN pm ON pm.company_id = op.company_id AND pm.loan_id = op.loan_id
-JOIN operations o ON o.company_id = op.company_id AND o.operation_id = op.operation_id
-LEFT JOIN st ON st.code = op.status
-LEFT JOIN co ON co.code = op.company_id
-LEFT JOIN pr ON pr.company_id = op.company_id AND pr.scope_code = o.operation_type
-            AND pr.code = CAST(o.product_code AS VARCHAR)
-JOIN parties h ON h.company_id = op.company_id AND h.operation_id = op.operation_id
+FROM l {_ORGANISATION_JOINS}
+LEFT JOIN rt ON rt.company_id = l.company_id AND rt.loan_id = l.loan_id
+LEFT JOIN dt ON dt.company_id = l.company_id AND dt.loan_id = l.loan_id
+LEFT JOIN pm ON pm.company_id = l.company_id AND pm.loan_id = l.loan_id
+JOIN parties h ON h.company_id = l.company_id AND h.operation_id = l.operation_id
               AND h.role = 'D' AND h.holder_flag = 'S'
 LEFT JOIN persons pe ON pe.person_id = h.person_id
-LEFT JOIN onm ON onm.officer_id = op.officer_id
-LEFT JOIN rc ON rc.company_id = op.company_id AND rc.operation_id = op.operation_id
+LEFT JOIN onm ON onm.officer_id = l.officer_id
+LEFT JOIN rc ON rc.company_id = l.company_id AND rc.operation_id = l.operation_id
 """

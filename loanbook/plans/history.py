@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.functions.expressions import GUARANTEE_STATUSES, exact_in
 from loanbook.operators import enrich, relations, schedule
 from loanbook.operators.scope import in_group, group_list
 from loanbook.sources.portfolio import MONEY, PortfolioBook
@@ -131,23 +132,24 @@ LINE_COLUMNS = (
 )
 
 
-def history_lines(book: PortfolioBook, as_of: dt.date, line_type: int = 9) -> DataFrame:
-    return line_rows(book, as_of, line_type).select(*LINE_COLUMNS)
+def history_lines(book: PortfolioBook, as_of: dt.date, line_type: int = 9, usd: str = enrich.USD) -> DataFrame:
+    return line_rows(book, as_of, line_type, usd).select(*LINE_COLUMNS)
 
 
 # Operation features shared by drawings, standalone and guaranteed rows ----------------------
 
-def operation_features(book: PortfolioBook, as_of: dt.date, loan_type: int = 1, usd: str = enrich.USD) -> DataFrame:
-    """Per operation: decoded codes, its loan's dated position in USD, disbursed amount in USD,
-    next due date and the recent-payment pivot of its loan, both for type `loan_type` only."""
-    ops = book.operations.select(
+def operation_features(book: PortfolioBook, as_of: dt.date, loan_type: int = 1, usd: str = enrich.USD,
+                       payments: bool = True) -> DataFrame:
+    """Per operation that a section can show: decoded codes, its loan's dated position in USD, disbursed amount in USD,
+    next due date and the recent-payment pivot of its loan, both for type `loan_type` only.
+
+    Without `payments`, the installments are not read and what comes from them is NULL.
+    """
+    ops = book.operations.where(exact_in("status", GUARANTEE_STATUSES)).select(
         *OP_KEY, "status", "operation_type", "product_code", "credit_type", "currency_code", "amount", "start_date",
     )
     ops = enrich.decode_operations(ops, book)
-    loans = book.loans.select(
-        "company_id", "operation_id", "loan_id", "opened_on", "matures_on",
-        F.col("currency_code").alias("_loan_currency"),
-    )
+    loans = book.loans.select("company_id", "operation_id", "loan_id", "opened_on", "matures_on")
     ops = ops.join(loans, OP_KEY, "left")
     ops = ops.join(enrich.latest_snapshots(book, as_of), "loan_id", "left")
     rates = enrich.rates_at(book, as_of, usd)
@@ -159,7 +161,12 @@ def operation_features(book: PortfolioBook, as_of: dt.date, loan_type: int = 1,
     # operations of the loan type show them: other types keep no due date, zero slots and no
     # payment times.
     of_type = F.col("operation_type") == loan_type
-    ops = ops.join(schedule.loan_schedule_summary(book), ["company_id", "loan_id"], "left").withColumns({
+    if payments:
+        ops = ops.join(schedule.loan_schedule_summary(book), ["company_id", "loan_id"], "left")
+    else:
+        names = {"_last_paid_due": _D, "_first_open_due": _D, **{f"_late_{r}": _I for r in range(1, 5)}, **{f"_paid_{r}": _TS for r in range(1, 5)}}
+        ops = ops.withColumns({name: F.lit(None).cast(kind) for name, kind in names.items()})
+    ops = ops.withColumns({
         "next_due_date": F.when(
             of_type, F.when(F.col("status") == "C", F.col("_last_paid_due")).otherwise(F.col("_first_open_due"))
         ),
@@ -257,20 +264,53 @@ def operation_rows(book: PortfolioBook, features: DataFrame) -> DataFrame:
 
 # Whole history --------------------------------------------------------------------------
 
-def credit_history(book: PortfolioBook, as_of: dt.date, companies: list[str] | None = None,
+def of_company(book: PortfolioBook, company: str) -> PortfolioBook:
+    """The book with one company's operations and ledgers only."""
+    tables = ("operations", "loans", "parties", "installments", "loan_snapshots")
+    return book.replaced(**{name: book.table(name).where(F.col("company_id") == company) for name in tables})
+
+
+def of_customers(book: PortfolioBook, customers: DataFrame) -> PortfolioBook:
+    """The book with what the customers' history needs: the operations they take part in, the
+    drawings and amendments of their lines, and the ledgers of these operations' loans."""
+    people = customers.select(F.col("customer_id").alias("person_id")).distinct()
+    own = book.parties.join(people, "person_id", "left_semi").select(*OP_KEY).distinct()
+    keys = own
+    for line in ("parent_operation_id", "amended_operation_id"):
+        under = book.operations.where(F.col(line).isNotNull()).select(
+            "company_id", F.col(line).alias("operation_id"), F.col("operation_id").alias("_own")
+        )
+        keys = keys.unionByName(
+            under.join(own, OP_KEY, "left_semi").select("company_id", F.col("_own").alias("operation_id"))
+        )
+    keys = keys.distinct()
+    loans = book.loans.join(keys, OP_KEY, "left_semi")
+    accounts = loans.select("company_id", "loan_id")
+    return book.replaced(
+        loans=loans,
+        **{name: book.table(name).join(keys, OP_KEY, "left_semi") for name in ("operations", "parties")},
+        **{
+            name: book.table(name).join(accounts, ["company_id", "loan_id"], "left_semi")
+            for name in ("installments", "loan_snapshots")
+        },
+    )
+
+
+def credit_history(book: PortfolioBook, as_of: dt.date, company: str | None = None,
                    customers: DataFrame | None = None, line_type: int = 9, loan_type: int = 1,
                    usd: str = enrich.USD) -> DataFrame:
-    """All four sections for the given companies (all when None), optionally cut to customers.
+    """All four sections, optionally of one company and of some customers (`customer_id`).
 
-    `customers` is a frame with a `customer_id` column; the cut is a semi join, which Catalyst
-    places on each section before the union.
+    The tables are cut down first, so that features are computed for what is shown only.
     """
+    if company is not None:
+        book = of_company(book, company)
+    if customers is not None:
+        book = of_customers(book, customers)
     features = operation_features(book, as_of, loan_type, usd)
     out = line_rows(book, as_of, line_type, usd).unionByName(operation_rows(book, features))
-    if companies is not None:
-        out = out.filter(F.col("company_id").isin(list(companies)))
     if customers is not None:
-        out = out.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+        out = out.join(customers.select("customer_id").distinct(), "customer_id", "left_semi").select(*HISTORY_COLUMNS)
     return out
 
 
@@ -285,19 +325,22 @@ def group_credit_history(book: PortfolioBook, as_of: dt.date, customers: DataFra
 def credit_history_company(book: PortfolioBook, as_of: dt.date, company: str,
                            customers: DataFrame | None = None, **kwargs) -> DataFrame:
     """The four sections for every customer of one company: the per-company entry point."""
-    return credit_history(book, as_of, [company], customers, **kwargs)
+    return credit_history(book, as_of, company, customers, **kwargs)
 
 
 def customer_credit_history(book: PortfolioBook, as_of: dt.date, customer_id: str, **kwargs) -> DataFrame:
-    """Credit history of one customer across the group; a filter on the all-customer plan."""
-    return group_credit_history(book, as_of, **kwargs).filter(F.col("customer_id") == customer_id)
+    """Credit history of one customer across the group, from that customer's operations only."""
+    one = book.spark.createDataFrame([(customer_id,)], "customer_id string")
+    return group_credit_history(book, as_of, one, **kwargs)
 
 
 def section(book: PortfolioBook, as_of: dt.date, record_type: str, **kwargs) -> DataFrame:
     """One section of the history for all companies."""
     if record_type == "LIN":
-        return line_rows(book, as_of, kwargs.get("line_type", 9))
-    features = operation_features(book, as_of, kwargs.get("loan_type", 1))
+        return line_rows(book, as_of, kwargs.get("line_type", 9), kwargs.get("usd", enrich.USD))
+    features = operation_features(
+        book, as_of, kwargs.get("loan_type", 1), kwargs.get("usd", enrich.USD), payments=record_type != "IND"
+    )
     return operation_rows(book, features).filter(F.col("record_type") == record_type)
 
 

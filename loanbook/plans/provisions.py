@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.expressions import ACTIVE_STATUSES, TOTAL, exact_in, size_checked
+from loanbook.functions.expressions import ACTIVE_STATUSES, TOTAL, exact_in
 from loanbook.operators.enrich import USD, rates_at, with_usd
 from loanbook.sources.portfolio import PortfolioBook
 
@@ -24,10 +24,10 @@ DEFAULT_PROVISIONED_TYPES = (1, 2, 3, 4, 5)
 
 def provisionable_operations(book: PortfolioBook, provisioned_types=DEFAULT_PROVISIONED_TYPES) -> DataFrame:
     """Active operations of the provisioned types whose instrument and type codes exist."""
-    instruments = size_checked(
+    instruments = (
         book.codes.filter(F.col("domain") == "instrument")
         .select(F.col("company_id"), F.col("code").alias("_instrument")).distinct())
-    types = size_checked(
+    types = (
         book.codes.filter(F.col("domain") == "operation_type").select(F.col("code").alias("_type")).distinct())
     ops = book.operations.filter(
         exact_in("status", ACTIVE_STATUSES) & F.col("operation_type").isin(list(provisioned_types))
@@ -55,7 +55,7 @@ def current_provision_run(book: PortfolioBook, as_of: dt.date) -> DataFrame:
 def operation_provisions(book: PortfolioBook, as_of: dt.date, provisioned_types=DEFAULT_PROVISIONED_TYPES,
                          usd: str = USD) -> DataFrame:
     """Per provisionable operation: direct and contingent provision in USD, and an error."""
-    runs = size_checked(current_provision_run(book, as_of))
+    runs = current_provision_run(book, as_of)
     rated = (
         book.ratings.join(runs, ["company_id", "run_id"], "left_semi")
         .groupBy(*OP_KEY)

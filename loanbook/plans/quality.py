@@ -119,13 +119,16 @@ def validate_customers(history_rows: DataFrame, subjects: DataFrame) -> DataFram
     )
 
 
-def validate_portfolio(book, as_of: dt.date, k: int = 500, min_companies: int = 2, min_types: int = 2) -> DataFrame:
+def validate_portfolio(book, as_of: dt.date, k: int = 500, min_companies: int = 2, min_types: int = 2,
+                       **kwargs) -> DataFrame:
     """Group credit history of the `k` most complex customers, each marked PASS or FAIL."""
     subjects = cohorts.top_customers(cohorts.multi_company_cohort(book, min_companies, min_types), k).select(
         "rank", "person_id", "company_count", "type_count", "operation_count"
     )
+    # The k subjects are found once; the history then starts from them.
+    subjects = book.spark.createDataFrame(subjects.collect(), subjects.schema)
     rows = history.group_credit_history(
-        book, as_of, customers=subjects.select(F.col("person_id").alias("customer_id"))
+        book, as_of, subjects.select(F.col("person_id").alias("customer_id")), **kwargs
     )
     return validate_customers(rows, subjects)
 

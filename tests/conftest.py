@@ -51,6 +51,6 @@ def scratch_dir():
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in PORTFOLIO_TABLES:
+    for name in (*PORTFOLIO_TABLES, "org_units", "operation_classes", "class_labels", "staff_persons"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     return con

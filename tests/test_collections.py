@@ -19,8 +19,8 @@ def test_report_rows_and_amounts(spark):
     report = collections.collections_report(book, OPENING, REPORT)
     assert len(report.columns) == 25
     holders = book.parties.filter((F.col("role") == "D") & (F.col("holder_flag") == "S"))
-    portfolio = collections.officer_portfolio(book, REPORT)
-    expected = portfolio.join(holders, ["company_id", "operation_id"]).count()
+    placed = collections.collections_organisation(book, REPORT)
+    expected = placed.join(holders, ["company_id", "operation_id"]).count()
     assert report.count() == expected
     per_loan = {r["loan_id"]: r for r in collections.loan_collections(book, OPENING, REPORT).collect()}
     for r in report.collect():

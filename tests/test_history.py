@@ -30,7 +30,8 @@ def group(book):
 
 def test_group_is_union_of_member_companies(book, group):
     parts = Counter()
-    for company in scope.member_companies(book):
+    members = scope.company_in_group(book).where("in_group").collect()
+    for company in (row["company_id"] for row in members):
         parts.update(tuple(r) for r in history.credit_history_company(book, REPORT, company).collect())
     assert parts == Counter(group)
 
@@ -148,7 +149,7 @@ def test_provision_coverage_matches_a_brute_force_join(spark, book):
 
     location = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = {(r["customer_id"], r["company_id"]): r.asDict() for r in jobs.provision_coverage(spark, location).collect()}
-    members = set(scope.member_companies(book))
+    members = {row["company_id"] for row in scope.company_in_group(book).where("in_group").collect()}
     want = {}
 
     def entry(key):
