@@ -200,6 +200,8 @@ def _links(texts: DataFrame, signed: DataFrame, threshold: float, size: int) ->
     )
 
     def verify(table: pa.Table) -> pa.Table:
+        # Repeated rows count once.
+        table = table.take(np.unique(table["id"].to_numpy(), return_index=True)[1])
         ids, block = table["id"].to_numpy(), table["block"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["grams"]]
         across = table["low"][0].as_py() != table["high"][0].as_py()

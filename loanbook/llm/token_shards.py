@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,18 @@ from loanbook.llm.shared import read_small_file
 
 MAGIC = b"PFORTOK1"
 BLOCK = 512
+#: Widths that are tried below the bit length of a batch's largest difference.
+WIDTHS = 8
 #: Blocks that are packed at once.
 _BATCH = 1024
 
 
 def _bits(values: np.ndarray, width: int) -> np.ndarray:
     """The low bits of each row's values, packed into bytes."""
-    raw = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(len(values), BLOCK, 4), axis=2, bitorder="little")
+    kind = np.dtype("<u2" if width <= 16 else "<u4")
+    raw = np.unpackbits(
+        values.astype(kind).view(np.uint8).reshape(len(values), BLOCK, kind.itemsize), axis=2, bitorder="little"
+    )
     return np.packbits(raw[:, :, :width].reshape(len(values), -1), axis=1, bitorder="little")
 
 
@@ -49,15 +55,17 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     low = rows.min(axis=1)
     above = rows - low[:, None]
     most = int(above.max(initial=0)).bit_length()
-    outliers = np.stack([np.count_nonzero(above >> width, axis=1) for width in range(most)] + [np.zeros(len(rows), int)])
-    sizes = outliers * 6 + 8 + np.arange(most + 1)[:, None] * (BLOCK // 8)
-    widths = sizes.argmin(axis=0)
-    sizes = sizes.min(axis=0)
+    # Widths far below the longest difference would leave most values out.
+    tried = np.arange(max(0, most - WIDTHS), most + 1)
+    outliers = np.stack([np.count_nonzero(above >= (1 << int(width)), axis=1) for width in tried])
+    sizes = outliers * 6 + 8 + tried[:, None] * (BLOCK // 8)
+    best = sizes.argmin(axis=0)
+    widths, sizes = tried[best], sizes.min(axis=0)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     out = np.zeros(starts[-1], np.uint8)
     head = np.zeros(len(rows), np.dtype([("low", "<u4"), ("width", "<u2"), ("outliers", "<u2")]))
     head["low"], head["width"] = low, widths
-    head["outliers"] = outliers[widths, np.arange(len(rows))]
+    head["outliers"] = outliers[best, np.arange(len(rows))]
     out[starts[:-1, None] + np.arange(8)] = head.view(np.uint8).reshape(-1, 8)
     for width in np.unique(widths):
         those = np.flatnonzero(widths == width)
@@ -81,9 +89,10 @@ def unpack_blocks(content: bytes | memoryview, starts: np.ndarray) -> np.ndarray
         those = np.flatnonzero(head["width"] == width)
         for some in np.array_split(those, len(those) // _BATCH + 1) if width else []:
             packed = data[starts[some, None].astype(np.int64) + 8 + np.arange(int(width) * BLOCK // 8)]
-            raw = np.zeros((len(some), BLOCK, 32), np.uint8)
+            kind = "<u2" if width <= 16 else "<u4"
+            raw = np.zeros((len(some), BLOCK, 8 * np.dtype(kind).itemsize), np.uint8)
             raw[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(some), BLOCK, width)
-            out[some] = np.packbits(raw, axis=2, bitorder="little").view("<u4")[:, :, 0]
+            out[some] = np.packbits(raw, axis=2, bitorder="little").view(kind)[:, :, 0]
     for row in np.flatnonzero(head["outliers"]):
         count, end = int(head["outliers"][row]), int(starts[row + 1])
         at = np.frombuffer(data[end - 6 * count : end - 4 * count].tobytes(), "<u2")
@@ -167,9 +176,9 @@ def _words(content: bytes) -> TextEncoder:
 
     def encode(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [pack(f"<{len(x)}I", *x.ids) for x in found]
 
-    return TextEncoder(encode, limit=600_000)
+    return TextEncoder(encode, limit=900_000)
 
 
 def write_token_shards(
