@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import enrich, relations, schedule, scope
-from loanbook.plans import cohorts, collections, exposure, history, provisions, quality
+from loanbook.plans import cohorts, collections, exposure, history, migration, provisions, quality
 from loanbook.sources import portfolio, sinks
 from loanbook.streaming import receipts as receipt_stream
 
@@ -343,6 +343,24 @@ def write_history(spark: SparkSession, location: str) -> DataFrame:
     return sinks.partition_counts(spark.table(table))
 
 
+def released_history(spark: SparkSession, location: str) -> DataFrame:
+    """Write the history of customers without any error, and the others to a quarantine table.
+
+    The quarantine has each withheld customer's first error. Returns the released rows.
+    """
+    released, quarantine = (_table(spark, name, location) for name in ("released_history", "history_quarantine"))
+    staging = f"{output_root(spark)}/staging"
+    with sinks.Staged(_group_history(_book(spark, location)), staging) as rows:
+        withheld = quality.failing_customers(rows).select(
+            "customer_id", F.col("company_id").alias("error_company_id"),
+            F.col("operation_id").alias("error_operation_id"), "error",
+        )
+        withheld.write.mode("overwrite").format("parquet").saveAsTable(quarantine)
+        sinks.write_table(quality.withhold_failing_customers(rows), released, staging, HISTORY_ORDER)
+    columns = [name for name in history.HISTORY_COLUMNS if name not in ("line_position", "error")]
+    return spark.table(released).select(*columns, F.col("line_position").alias("position"))
+
+
 # Reference SQL (DuckDB): what a full write of the group history holds, per company.
 WRITE_HISTORY_SQL = f"""
 WITH g AS ({history.GROUP_CREDIT_HISTORY_SQL})
@@ -387,6 +405,25 @@ def provision_totals(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def customer_provisions(spark: SparkSession, location: str) -> DataFrame:
+    """Provision totals of requested customers in each company of the group.
+
+    `loanbook.customers` names them, separated by commas; by default all persons are asked for.
+    """
+    book = _book(spark, location)
+    asked = spark.conf.get("loanbook.customers", None)
+    customers = book.persons if asked is None else spark.createDataFrame(
+        [(name.strip(),) for name in asked.split(",")], "person_id string"
+    )
+    members = [row["company_id"] for row in scope.company_in_group(book).where("in_group").distinct().collect()]
+    return provisions.customer_provisions(provision_totals(spark, location), members, customers)
+
+
+def provision_movement(spark: SparkSession, location: str) -> DataFrame:
+    book = _book(spark, location)
+    return provisions.provision_movement(book, report_date(spark), scope.settings(book).usd_currency)
+
+
 def write_provision_detail(spark: SparkSession, location: str) -> DataFrame:
     book = _book(spark, location)
     detail = provisions.provision_detail(book, report_date(spark), *_provision_options(book))
@@ -459,6 +496,10 @@ def regulatory_class(spark: SparkSession, location: str) -> DataFrame:
     return collections.regulatory_class(_book(spark, location))
 
 
+def overdue_migration(spark: SparkSession, location: str) -> DataFrame:
+    return migration.overdue_migration(_book(spark, location))
+
+
 # Streaming -----------------------------------------------------------------------------------
 
 def stream_receipt_totals(spark: SparkSession, location: str) -> DataFrame:

@@ -99,29 +99,67 @@ def provision_detail(book: PortfolioBook, as_of: dt.date, provisioned_types=DEFA
     )
 
 
-def provision_totals(detail: DataFrame, requested: DataFrame | None = None) -> DataFrame:
-    """Totals per (company, customer) with the error of the lowest failing operation.
-
-    `requested` (company_id, person_id) adds zero rows for customers without operations.
-    """
+def provision_totals(detail: DataFrame) -> DataFrame:
+    """Totals per (company, customer) with the error of the lowest failing operation."""
     zero = F.lit(0).cast(TOTAL)
-    totals = detail.groupBy("company_id", "person_id").agg(
+    return detail.groupBy("company_id", "person_id").agg(
         F.coalesce(F.sum(F.coalesce("direct_usd", zero)), zero).cast(TOTAL).alias("total_provision"),
         F.coalesce(F.sum(F.coalesce("contingent_usd", zero)), zero).cast(TOTAL).alias("total_contingent"),
         F.min(F.when(F.col("error").isNotNull(), F.struct("operation_id", "error")))["error"].alias("error"),
     )
-    if requested is None:
-        return totals
-    return (
-        requested.select("company_id", "person_id").distinct()
-        .join(totals, ["company_id", "person_id"], "left")
-        .select(
-            "company_id", "person_id",
-            F.coalesce("total_provision", zero).alias("total_provision"),
-            F.coalesce("total_contingent", zero).alias("total_contingent"),
-            "error",
+
+
+def provision_totals_for(totals: DataFrame, requested: DataFrame) -> DataFrame:
+    """The totals of the requested (company_id, person_id) pairs, zero where there are none."""
+    zero = F.lit(0).cast(TOTAL)
+    return requested.join(totals, ["company_id", "person_id"], "left").withColumns(
+        {name: F.coalesce(name, zero) for name in ("total_provision", "total_contingent")}
+    )
+
+
+def customer_provisions(totals: DataFrame, companies: list[str], customers: DataFrame) -> DataFrame:
+    """Totals of every requested customer (`person_id`) in each company, zero where there are none."""
+    each = F.explode(F.array(*map(F.lit, companies)).cast("array<string>"))
+    requested = customers.select("person_id").distinct().withColumn("company_id", each)
+    return provision_totals_for(totals, requested).select(
+        "person_id", "company_id", "total_provision", "total_contingent", "error"
+    )
+
+
+def provision_movement(book: PortfolioBook, as_of: dt.date, usd: str = USD) -> DataFrame:
+    """Change of each operation's provision between its company's current run and the one before.
+
+    Both amounts are converted at the report date's rate, so exchange rates cause no movement. An
+    operation that is rated in one of the runs only has 0 in the other.
+    """
+    posted = book.provision_runs.where((F.col("posted_flag") == "S") & (F.to_date("rated_at") <= F.lit(as_of)))
+    last = F.slice(F.sort_array(F.collect_set("run_id"), asc=False), 1, 2)
+    runs = posted.groupBy("company_id").agg(last.alias("runs")).where(F.size("runs") == 2).select(
+        "company_id", F.col("runs")[0].alias("current_run_id"), F.col("runs")[1].alias("previous_run_id")
+    )
+    zero = F.lit(0).cast(T.DecimalType(16, 2))
+    amount = F.coalesce(F.col("provision") + F.coalesce("deferred_provision", zero), zero)
+    rated = (
+        book.ratings.join(runs, "company_id")
+        .where(F.col("run_id").isin(F.col("current_run_id"), F.col("previous_run_id")))
+        .groupBy(*OP_KEY, "previous_run_id", "current_run_id")
+        .agg(
+            *(
+                F.coalesce(F.max(F.when(F.col("run_id") == F.col(f"{run}_run_id"), amount)), zero).alias(f"_{run}")
+                for run in ("previous", "current")
+            )
         )
     )
+    ops = book.operations.select(*OP_KEY, "currency_code").join(rated, OP_KEY)
+    converted = with_usd(ops, rates_at(book, as_of, usd), {"_previous": "previous_usd", "_current": "current_usd"}, usd=usd)
+    known = F.col("fx_error").isNull()
+    return converted.select(
+        *OP_KEY, "previous_run_id", "current_run_id",
+        F.when(known, F.col("previous_usd")).alias("previous_usd"),
+        F.when(known, F.col("current_usd")).alias("current_usd"),
+        F.when(known, F.col("current_usd") - F.col("previous_usd")).cast(T.DecimalType(17, 2)).alias("change_usd"),
+        F.col("fx_error").alias("error"),
+    )
 
 
 PROVISIONABLE_OPERATIONS_SQL = """

@@ -9,7 +9,7 @@ import pytest
 
 from loanbook import jobs
 from loanbook.operators import enrich, relations, schedule, scope
-from loanbook.plans import cohorts, collections, history, provisions, quality
+from loanbook.plans import cohorts, collections, history, migration, provisions, quality
 from loanbook.sources import portfolio
 from tests.compare import assert_same_rows
 
@@ -77,6 +77,7 @@ CASES = {
                                      collections.POST_DEFERRED_SNAPSHOT_PIVOT_SQL),
     "period_movements": (lambda b: collections.period_movements(b, O, R), collections.PERIOD_MOVEMENTS_SQL),
     "loan_collections": (lambda b: collections.loan_collections(b, O, R), collections.LOAN_COLLECTIONS_SQL),
+    "overdue_migration": (migration.overdue_migration, migration.OVERDUE_MIGRATION_SQL),
     "org_hierarchy": (lambda b: collections.collections_organisation(b, R), collections.ORG_HIERARCHY_SQL),
     "regulatory_class": (collections.regulatory_class, collections.REGULATORY_CLASS_SQL),
     "collections_report": (lambda b: collections.collections_report(b, O, R), collections.COLLECTIONS_REPORT_SQL),
