@@ -204,7 +204,7 @@ def find_contamination(
     item_column: str = "item_id",
     item_text_column: str = "text",
     answer_column: str | None = None,
-    rank: int = 256,
+    rank: int = 128,
     nearness: float = 0.45,
     shared_words: float = 0.6,
     shared_answer: float = 0.5,
@@ -242,6 +242,7 @@ def find_contamination(
 
     def search(batches):
         vectors, targets, weights, parts = shipped.value
+        telling = [set((answer if answer is not None else words[weights[words] > 0]).tolist()) for _, words, answer in parts]
         for ids, starts, words, half, halves in _groups(batches):
             kept = (words >= 0) & (weights[words] > 0)
             sums = _passages(words[kept], half[kept], int(halves[-1]), vectors)
@@ -252,18 +253,21 @@ def find_contamination(
             near = sums[some] @ targets / lengths[some, None]
             at, part = np.nonzero(near >= nearness)
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            for passage, which, cosine in zip(some[at], part, near[at, part]):
-                row = int(np.searchsorted(halves, passage, "right")) - 1
+            passages = some[at]
+            rows = np.searchsorted(halves, passages, "right") - 1
+            for passage, row, which, cosine in zip(
+                passages.tolist(), rows.tolist(), part.tolist(), near[at, part].tolist()
+            ):
                 begin = starts[row] + (passage - halves[row]) * HALF
-                item, wanted, answer = parts[which]
+                item, wanted, _ = parts[which]
                 around = words[max(begin - HALF, starts[row]) : min(begin + 3 * HALF, starts[row + 1])]
-                if np.isin(wanted, around).sum() < shared_words * len(wanted):
+                # The cheap check comes first; few passages need the other.
+                if len(telling[which].intersection(around.tolist())) < shared_answer * len(telling[which]):
                     continue
                 share = common_subsequence(wanted, around) / len(wanted)
-                telling = answer if answer is not None else wanted[weights[wanted] > 0]
-                if share >= shared_words and np.isin(telling, around).sum() >= shared_answer * len(telling):
+                if share >= shared_words:
                     key = (int(ids[row]), item)
-                    found[key] = max(found.get(key, (0.0, 0.0)), (share, float(cosine)))
+                    found[key] = max(found.get(key, (0.0, 0.0)), (share, cosine))
             columns = zip(*((*key, cosine, share) for key, (share, cosine) in found.items())) if found else [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
