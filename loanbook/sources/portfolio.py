@@ -111,6 +111,19 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
+_WHOLE_NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _widens(stored: T.DataType, declared: T.DataType) -> bool:
+    """Whether every stored value fits the declared type unchanged."""
+    if isinstance(stored, _WHOLE_NUMBERS) and isinstance(declared, _WHOLE_NUMBERS):
+        return _WHOLE_NUMBERS.index(type(stored)) <= _WHOLE_NUMBERS.index(type(declared))
+    if isinstance(stored, T.DecimalType) and isinstance(declared, T.DecimalType):
+        whole = stored.precision - stored.scale <= declared.precision - declared.scale
+        return whole and stored.scale <= declared.scale
+    return False
+
+
 def _same_type(stored: T.DataType, declared: T.DataType) -> bool:
     if isinstance(declared, T.ArrayType) and isinstance(stored, T.ArrayType):
         return _same_type(stored.elementType, declared.elementType)
@@ -125,7 +138,7 @@ def _same_type(stored: T.DataType, declared: T.DataType) -> bool:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one portfolio table with its declared types, failing on any mismatch.
+    """Read one portfolio table with its declared types, failing where values could be lost.
 
     Only the footer schema is inspected up front; the columns are then selected in the
     declared order so that later projections prune the parquet scan.
@@ -137,7 +150,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     for f in declared.fields:
         if f.name not in stored:
             problems.append(f"{f.name}: missing")
-        elif not _same_type(stored[f.name], f.dataType):
+        elif not (_same_type(stored[f.name], f.dataType) or _widens(stored[f.name], f.dataType)):
             problems.append(f"{f.name}: stored {stored[f.name].simpleString()}, "
                             f"declared {f.dataType.simpleString()}")
     if problems:
@@ -147,6 +160,8 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
         c = F.col(f.name)
         if isinstance(f.dataType, T.TimestampNTZType) and isinstance(stored[f.name], T.TimestampType):
             c = c.cast(T.TimestampNTZType())
+        elif stored[f.name] != f.dataType and _widens(stored[f.name], f.dataType):
+            c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
