@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.functions.expressions import ACTIVE_STATUSES, TOTAL, exact_in
-from loanbook.operators.enrich import USD, rates_at, with_usd
+from loanbook.operators.enrich import RATES_AT_SQL, USD, rates_at, with_usd
 from loanbook.sources.portfolio import PortfolioBook
 
 OP_KEY = ["company_id", "operation_id"]
@@ -216,3 +216,37 @@ WRITE_PROVISION_DETAIL_SQL = f"""
 WITH d AS ({PROVISION_DETAIL_SQL})
 SELECT company_id, count(*)::BIGINT AS rows, count(error)::BIGINT AS error_rows FROM d GROUP BY company_id
 """
+
+CUSTOMER_PROVISIONS_SQL = f"""
+WITH t AS ({PROVISION_TOTALS_SQL}),
+  g AS (SELECT c.code AS company_id FROM codes c, (SELECT max(description) AS list FROM codes
+        WHERE domain = 'parameter' AND code = 'ANTECEDENTES_CRED') p
+        WHERE c.domain = 'company' AND contains(p.list, '|' || c.code || '|'))
+SELECT pe.person_id, g.company_id, coalesce(t.total_provision, 0)::DECIMAL(26,2) AS total_provision,
+       coalesce(t.total_contingent, 0)::DECIMAL(26,2) AS total_contingent, t.error
+FROM persons pe CROSS JOIN g LEFT JOIN t ON t.person_id = pe.person_id AND t.company_id = g.company_id
+"""
+
+PROVISION_MOVEMENT_SQL = f"""
+WITH {RATES_AT_SQL},
+  r AS (SELECT company_id, run_id, row_number() OVER (PARTITION BY company_id ORDER BY run_id DESC) AS n
+        FROM provision_runs WHERE posted_flag = 'S' AND CAST(rated_at AS DATE) <= DATE '2026-03-31'),
+  p AS (SELECT a.company_id, a.run_id AS cur, b.run_id AS prev FROM r a JOIN r b ON b.company_id = a.company_id
+        WHERE a.n = 1 AND b.n = 2),
+  g AS (SELECT DISTINCT company_id, operation_id, run_id,
+               coalesce(provision + coalesce(deferred_provision, 0), 0) AS amount FROM ratings),
+  m AS (SELECT o.company_id, o.operation_id, o.currency_code, p.prev, p.cur, coalesce(gp.amount, 0) AS before,
+               coalesce(gc.amount, 0) AS after
+        FROM operations o JOIN p ON p.company_id = o.company_id
+        LEFT JOIN g gp ON gp.company_id = o.company_id AND gp.operation_id = o.operation_id AND gp.run_id = p.prev
+        LEFT JOIN g gc ON gc.company_id = o.company_id AND gc.operation_id = o.operation_id AND gc.run_id = p.cur
+        WHERE gp.run_id IS NOT NULL OR gc.run_id IS NOT NULL),
+  u AS (SELECT m.*, m.currency_code <> '2' AND fx.rate IS NULL AS missing,
+               CASE WHEN m.currency_code <> '2' THEN round(before * fx.rate, 2) ELSE before END AS b,
+               CASE WHEN m.currency_code <> '2' THEN round(after * fx.rate, 2) ELSE after END AS a
+        FROM m LEFT JOIN fx ON fx.company_id = m.company_id AND fx.from_currency = m.currency_code)
+SELECT company_id, operation_id, prev AS previous_run_id, cur AS current_run_id,
+       CAST(b AS DECIMAL(16,2)) AS previous_usd, CAST(a AS DECIMAL(16,2)) AS current_usd,
+       CAST(a - b AS DECIMAL(17,2)) AS change_usd, CASE WHEN missing THEN 'NO_RATE' END AS error
+FROM u
+"""

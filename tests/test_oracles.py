@@ -77,6 +77,8 @@ CASES = {
                                      collections.POST_DEFERRED_SNAPSHOT_PIVOT_SQL),
     "period_movements": (lambda b: collections.period_movements(b, O, R), collections.PERIOD_MOVEMENTS_SQL),
     "loan_collections": (lambda b: collections.loan_collections(b, O, R), collections.LOAN_COLLECTIONS_SQL),
+    "provision_movement": (lambda b: provisions.provision_movement(b, R), provisions.PROVISION_MOVEMENT_SQL),
+    "customer_provisions": (lambda b: jobs.customer_provisions(b.spark, b.location), provisions.CUSTOMER_PROVISIONS_SQL),
     "overdue_migration": (migration.overdue_migration, migration.OVERDUE_MIGRATION_SQL),
     "org_hierarchy": (lambda b: collections.collections_organisation(b, R), collections.ORG_HIERARCHY_SQL),
     "regulatory_class": (collections.regulatory_class, collections.REGULATORY_CLASS_SQL),
