@@ -19,6 +19,7 @@ length at the percentile of its differences that makes the block shortest.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from loanbook.llm.chunks import TextEncoder
 from loanbook.llm.shared import read_small_file
 
+#: A word behind a single space.
+_ONE_WORD = re.compile(r" \S+")
 MAGIC = b"PFORTOK1"
 BLOCK = 512
 #: Widths that are tried below the bit length of a batch's largest difference.
@@ -174,11 +177,30 @@ def _words(content: bytes) -> TextEncoder:
     if ids("a b") != ids("a") + ids(" b"):
         raise ValueError("tokens of this tokenizer cross the spaces between words")
 
-    def encode(texts: list[str]) -> list[bytes]:
+    # Whether a token starts with a space, as byte-level vocabularies write it.
+    starts_word = np.zeros(tokenizer.get_vocab_size() + 1, bool)
+    starts_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+
+    def encode_each(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [pack(f"<{len(x)}I", *x.ids) for x in found]
 
-    return TextEncoder(encode, limit=900_000)
+    def encode(texts: list[str]) -> list[bytes]:
+        """Words are encoded many at a time, as one text, and parted at the spaces before them."""
+        out: dict[str, bytes] = {}
+        words = [text for text in texts if _ONE_WORD.fullmatch(text)]
+        for first in range(0, len(words), 500):
+            some = words[first : first + 500]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            begins = np.flatnonzero(starts_word[ids])
+            if len(begins) == len(some):
+                packed, bounds = ids.tobytes(), [*(4 * begins).tolist(), 4 * len(ids)]
+                out.update(zip(some, (packed[i:j] for i, j in zip(bounds, bounds[1:]))))
+        rest = [text for text in texts if text not in out]
+        out.update(zip(rest, encode_each(rest)))
+        return [out[text] for text in texts]
+
+    return TextEncoder(encode, limit=600_000)
 
 
 def write_token_shards(
