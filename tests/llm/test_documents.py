@@ -96,7 +96,7 @@ def test_search_equals_scoring_everything(spark, documents, monkeypatch):
     monkeypatch.setattr(search, "BLOCK", 4)
     monkeypatch.setattr(search, "QUERY_BLOCK", 5)
     plain = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    found = search.top_documents(search.build_index(plain), plain.where("doc_id % 7 = 0"), k=5, query_terms=10**6).collect()
+    found = search.top_documents(search.build_index(plain), plain.where("doc_id % 7 = 0"), k=5).collect()
     counts = {row["doc_id"]: Counter(re.findall(r"\w+", (row["text"] or "").lower())) for row in plain.collect()}
     spread = Counter(word for words in counts.values() for word in words)
     mean = sum(sum(words.values()) for words in counts.values()) / len(counts)
