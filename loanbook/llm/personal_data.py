@@ -12,12 +12,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from operator import add
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.chunks import by_bytes
 from loanbook.llm.shared import stored
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
@@ -31,6 +33,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _VALUE = re.compile(r"\w[\w.@+/-]*+")
 _BEFORE = re.compile(r"(\w+)(\W{1,6})\Z")
+#: Every word with the signs after it, as _BEFORE finds them before a value.
+_PATTERN = re.compile(r"(?<!\w)\w++\W{1,6}+(?!\W)")
+#: Slots for check sums of patterns; more patterns than slots only make the filter let more through.
+_SLOTS = 1 << 22
 #: Keys long and mixed enough to be secrets wherever they stand.
 _KEY = re.compile(r"(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])[0-9A-Za-z]{16,}")
 
@@ -105,12 +111,11 @@ def learn_patterns(
     confidence: float = 0.6,
     support: int = 3,
     rounds: int = 3,
-    most: int = 10_000,
 ) -> frozenset[str]:
     """The patterns that introduce personal data or secrets in these documents.
 
-    A pattern needs `support` different values; the `most` frequent ones are scored. A corpus
-    without seeds gives no patterns. Null and empty texts have no part in it.
+    A pattern needs `support` different values; all that have them are scored, however many. A
+    corpus without seeds gives no patterns. Null and empty texts have no part in it.
     """
     spark, texts = documents.sparkSession, documents.select(F.col(text_column).alias("text"))
 
@@ -136,26 +141,34 @@ def learn_patterns(
         .groupBy("pattern", "value")
         .agg(F.count("*").alias("n"), F.max("seed").alias("seed"))
     )
-    frequent = graph.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= support)
-    names = [row["pattern"] for row in frequent.orderBy(F.desc("values"), "pattern").limit(most).collect()]
-    if not names:
+    frequent = stored(
+        graph.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= support).select("pattern")
+    )
+    used = frequent.select((F.crc32("pattern") % _SLOTS).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    if not len(used):
         return frozenset()
-    wanted = spark.sparkContext.broadcast(frozenset(names))
+    slots = np.zeros(_SLOTS, np.uint8)
+    slots[used] = 1
+    wanted = spark.sparkContext.broadcast(slots.tobytes())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        slots = wanted.value
         for batch in batches:
-            for text in batch.column(0):
-                parts = re.split(r"(\W+)", (text.as_py() or "").lower())
-                found.update(filter(wanted.value.__contains__, map(add, parts[0::2], parts[1::2])))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["pattern", "n"]
-        )
+            for group in by_bytes((text.as_py() for text in batch.column(0)), 4_000_000):
+                found: Counter = Counter()
+                for text in group:
+                    found.update(_PATTERN.findall(text))
+                rows = [(pattern.lower(), n) for pattern, n in found.items()]
+                rows = [row for row in rows if slots[crc32(row[0].encode()) % _SLOTS]]
+                patterns, numbers = zip(*rows) if rows else ((), ())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(patterns, pa.string()), pa.array(numbers, pa.int64())], ["pattern", "n"]
+                )
 
     totals = stored(
         texts.mapInArrow(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("total"))
     )
-    edges = graph.join(totals, "pattern")
+    edges = graph.join(frequent, "pattern").join(totals, "pattern")
     trust = F.col("seed").cast("double")
     scored = edges.withColumn("trust", trust)
     for step in range(rounds):

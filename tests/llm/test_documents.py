@@ -6,7 +6,7 @@ import math
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +143,14 @@ def test_patterns_find_unseen_identifiers(spark):
     assert personal_data.learn_patterns(table.limit(0)) == frozenset()
 
 
+def test_rare_patterns_are_learned_among_many(spark):
+    # Made-up keys after a rare name, among more frequent words before numbers.
+    names = ["".join(pair) for pair in product(WORDS[:110], WORDS[110:220])]
+    rows = [(" ".join(f"{name} {number}" for name in names),) for number in range(202000, 202004)]
+    rows += [(f"rarekey={i:04d}ab{i * 7919:08d}cdef",) for i in range(3)]
+    assert personal_data.learn_patterns(spark.createDataFrame(rows, "text string")) == {"rarekey="}
+
+
 def test_toxicity_on_unseen_texts(spark):
     # Made-up insults stand for abusive language.
     def texts(count, toxic):
