@@ -80,7 +80,10 @@ def known_formats(text: str) -> list[tuple[int, int, str]]:
 
 
 def introduced_values(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and pattern of each value with a digit: the word and the signs before it."""
+    """Start, end and pattern of each value with a digit: the word and the signs before it.
+
+    Patterns are learned from these; shorter values and plain words say too little about them.
+    """
     if not _DIGIT.search(text):
         return
     for match in _VALUE.finditer(text):
@@ -91,14 +94,24 @@ def introduced_values(text: str) -> Iterator[tuple[int, int, str]]:
                 yield match.start(), match.start() + len(value), before[0].lower()
 
 
+def trusted_values(text: str, patterns: frozenset[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of each value of any form that one of the patterns introduces."""
+    if patterns.isdisjoint(map(str.lower, _PATTERN.findall(text))):
+        return
+    starts = {match.end() for match in _PATTERN.finditer(text) if match[0].lower() in patterns}
+    for match in _VALUE.finditer(text):
+        if match.start() in starts:
+            yield match.start(), match.start() + len(match[0].rstrip(".@+/-"))
+
+
 def all_spans(text: str, patterns: frozenset[str]) -> list[tuple[int, int, str]]:
     """Known formats, and the values that trusted patterns introduce outside of them."""
     spans = known_formats(text)
     if patterns:
         taken = [span[:2] for span in spans]
         found = [
-            (start, end, "identifier") for start, end, pattern in introduced_values(text)
-            if pattern in patterns and not any(start < b and a < end for a, b in taken)
+            (start, end, "identifier") for start, end in trusted_values(text, patterns)
+            if not any(start < b and a < end for a, b in taken)
         ]
         if found:
             spans = sorted(spans + found, key=lambda span: (span[0], KINDS.index(span[2])))

@@ -143,6 +143,19 @@ def test_patterns_find_unseen_identifiers(spark):
     assert personal_data.learn_patterns(table.limit(0)) == frozenset()
 
 
+# Made-up passwords and PINs.
+@pytest.mark.parametrize("text, clean", [
+    ("password=swordfish, pin: 0417.", "password=<IDENTIFIER>, pin: <IDENTIFIER>."),
+    ("Password=x", "Password=<IDENTIFIER>"),
+    ("password=a.b@mail.example.org", "password=<EMAIL>"),
+    ("the password is long, a pin 0417, mypassword=no, password= ", None),
+    ("pin:\n\n\n\n\n\n\n0417 password=", None),
+])
+def test_trusted_patterns_mark_values_of_any_form(text, clean):
+    spans = personal_data.all_spans(text, frozenset({"password=", "pin: "}))
+    assert personal_data.redact(text, spans) == (clean or text)
+
+
 def test_rare_patterns_are_learned_among_many(spark):
     # Made-up keys after a rare name, among more frequent words before numbers.
     names = ["".join(pair) for pair in product(WORDS[:110], WORDS[110:220])]
