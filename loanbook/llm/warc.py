@@ -27,6 +27,8 @@ DERIVED = (
     "record_id string, kind string, refers_to string, target_uri string, date string, "
     "payload_digest string, digest_valid boolean, block_digest string, content_length long, record binary"
 )
+#: A record's header, which ends before another record starts.
+_HEAD = re.compile(rb"WARC/(?:(?!\nWARC/).)*?\r?\n\r?\n", re.S)
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
@@ -163,16 +165,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_file(content: bytes) -> Iterator[bytes]:
-    """The records of one WARC file; a broken record ends it."""
+    """The records of one WARC file; after a broken one, it goes on at the next line that starts a record."""
     while content[:2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
         yield from split_file(member.decompress(content))
         content = member.unused_data
     at = 0
-    while head := re.compile(rb"WARC/.*?\r?\n\r?\n", re.S).match(content, at):
-        length = parse_headers(head[0])[1].get("content-length", "")
+    while at < len(content):
+        head = _HEAD.match(content, at)
+        length = parse_headers(head[0])[1].get("content-length", "") if head else ""
         if not re.fullmatch(r"\d{1,18}", length, re.A):
-            return
+            following = content.find(b"\nWARC/", at)
+            at = following + 1 if following >= 0 else len(content)
+            continue
         end = head.end() + int(length)
         yield content[at:end]
         at = end + len(re.compile(rb"[\r\n]*").match(content, end)[0])

@@ -60,3 +60,12 @@ def test_derived_records_refer_to_their_response(spark):
 def test_files_compressed_by_record():
     records = [_response(b"a"), _response(b"b")]
     assert len([*split_file(b"".join(map(gzip.compress, records)))]) == len([*split_file(b"".join(records))]) == 2
+
+
+# Made-up damage: no length, a header that is cut off, and bytes that belong to no record.
+@pytest.mark.parametrize("damage", [
+    b"WARC/1.0\r\nWARC-Type: response\r\n\r\nlost\r\n\r\n", b"WARC/1.0\r\nWARC-Type: resp\r\n", b"lost\r\n",
+])
+def test_records_after_a_broken_one_are_read(damage):
+    record = _response(b"a")
+    assert [*split_file(record + damage + record)] == [record.removesuffix(b"\r\n\r\n")] * 2
