@@ -204,7 +204,7 @@ def find_contamination(
     item_column: str = "item_id",
     item_text_column: str = "text",
     answer_column: str | None = None,
-    rank: int = 128,
+    rank: int = 256,
     nearness: float = 0.45,
     shared_words: float = 0.6,
     shared_answer: float = 0.5,
