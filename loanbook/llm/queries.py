@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.byte_bpe import round_trip
 from loanbook.llm.decontamination import find_contamination
+from loanbook.llm.hard_negatives import hard_negatives
 from loanbook.llm.html_text import visible_text
 from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.personal_data import learn_patterns, personal_data
+from loanbook.llm.ranked_search import rank_documents
 from loanbook.llm.search import build_index, top_documents
 from loanbook.llm.shared import new_shared_path, tokenizer_file
+from loanbook.llm.simhash import similar_fingerprints
 from loanbook.llm.token_counts import token_count
 from loanbook.llm.token_shards import read_token_shards, write_token_shards
 from loanbook.llm.toxicity import ToxicityModel, bounded_sample, fit_toxicity
@@ -126,3 +129,26 @@ def search_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = _documents(spark, folder).select("doc_id", "text")
     found = top_documents(build_index(documents), documents.where("doc_id % 20 = 0"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def link_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the component of documents that it belongs to."""
+    return similar_fingerprints(_documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best documents for each benchmark item."""
+    found = rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near misses for every fiftieth vector and its positives, with some labels moved on by one.
+
+    The moved labels put confusable rows of the same neighbourhood under different labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").withColumn("label", moved)
+    return hard_negatives(rows, F.col("vec_id") % 50 == 0)
