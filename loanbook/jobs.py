@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import enrich, relations, schedule, scope
-from loanbook.plans import cohorts, collections, exposure, history, migration, provisions, quality
+from loanbook.plans import arrears, cohorts, collections, contagion, cube, exposure, history, migration, persons
+from loanbook.plans import provisions, quality
+from loanbook.plans import receipts as dated_receipts
 from loanbook.sources import portfolio, sinks
+from loanbook.streaming import missed_payments
 from loanbook.streaming import receipts as receipt_stream
 
 DEFAULT_REPORT_DATE = "2026-03-31"
@@ -500,8 +503,51 @@ def overdue_migration(spark: SparkSession, location: str) -> DataFrame:
     return migration.overdue_migration(_book(spark, location))
 
 
+# Risk ----------------------------------------------------------------------------------------
+
+def receipts_usd(spark: SparkSession, location: str) -> DataFrame:
+    book = _book(spark, location)
+    return dated_receipts.receipts_usd(book, scope.settings(book).usd_currency)
+
+
+def delinquency_spells(spark: SparkSession, location: str) -> DataFrame:
+    return arrears.delinquency_spells(_book(spark, location))
+
+
+def default_survival(spark: SparkSession, location: str) -> DataFrame:
+    return arrears.default_survival(_book(spark, location))
+
+
+def exposure_cube(spark: SparkSession, location: str) -> DataFrame:
+    book = _book(spark, location)
+    return cube.exposure_cube(book, report_date(spark), scope.settings(book).usd_currency)
+
+
+def connected_exposure(spark: SparkSession, location: str) -> DataFrame:
+    book = _book(spark, location)
+    return contagion.connected_exposure(book, report_date(spark), scope.settings(book).usd_currency)
+
+
+def guarantee_contagion(spark: SparkSession, location: str) -> DataFrame:
+    book = _book(spark, location)
+    return contagion.guarantee_contagion(book, report_date(spark), scope.settings(book).usd_currency)
+
+
+def duplicate_persons(spark: SparkSession, location: str) -> DataFrame:
+    return persons.duplicate_persons(_book(spark, location))
+
+
 # Streaming -----------------------------------------------------------------------------------
 
+def stream_missed_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Run the installments stream over everything available and return all alerts so far."""
+    alerts = _table(spark, "missed_payments", location)
+    missed_payments.run_alerts(
+        missed_payments.read_installment_stream(spark, location), alerts, f"{output_root(spark)}/streams/{alerts}", report_date(spark)
+    )
+    return missed_payments.read_alerts(spark, alerts)
+
+
 def stream_receipt_totals(spark: SparkSession, location: str) -> DataFrame:
     """Run the receipts stream over everything available and return the maintained totals."""
     totals, receipts = _table(spark, "receipt_totals", location), _table(spark, "receipts", location)

@@ -250,25 +250,22 @@ def operation_position(book: PortfolioBook, as_of: dt.date) -> DataFrame:
     )
 
 
-def position_usd_of(loans: DataFrame, book: PortfolioBook, as_of: dt.date, usd: str = USD) -> DataFrame:
-    """Dated position of the given loans rows with balances in USD and a `position_error`."""
-    pos = loans.join(latest_snapshots(book, as_of), "loan_id", "left")
-    out = with_usd(
-        pos, rates_at(book, as_of, usd),
-        {"direct_balance": "direct_usd", "contingent_balance": "contingent_usd"}, usd=usd,
-        error_col="position_error",
-    )
-    return out.withColumn(
-        "position_error", F.when(F.col("position_date").isNotNull(), F.col("position_error"))
-    )
-
-
 def position_usd(book: PortfolioBook, as_of: dt.date, usd: str = USD) -> DataFrame:
-    """Each loan's dated position balances converted to USD at the report date."""
-    loans = book.loans.select("company_id", "loan_id", "operation_id", "currency_code")
-    return position_usd_of(loans, book, as_of, usd).select(
-        "company_id", "loan_id", "operation_id", "position_date", "days_overdue", "direct_usd",
-        "contingent_usd", F.col("position_error").alias("error"),
+    """Each loan's dated position balances converted to USD at the report date.
+
+    The currency is that of the loan's operation, as in the credit history. A loan without a
+    position has neither amounts nor an error.
+    """
+    operations = book.operations.select("company_id", "operation_id", "currency_code", F.lit(True).alias("_known"))
+    positions = operation_position(book, as_of).join(operations, ["company_id", "operation_id"], "left")
+    balances = {"direct_balance": "direct_usd", "contingent_balance": "contingent_usd"}
+    out = with_usd(positions, rates_at(book, as_of, usd), balances, usd=usd)
+    known = F.col("_known").isNotNull()
+    error = F.when(F.col("position_date").isNotNull(), F.when(known, F.col("fx_error")).otherwise("NO_OPERATION"))
+    return out.select(
+        "company_id", "loan_id", "operation_id", "position_date", "days_overdue",
+        *(F.when(known, F.col(name)).alias(name) for name in balances.values()),
+        error.alias("error"),
     )
 
 
@@ -370,14 +367,15 @@ FROM loans l LEFT JOIN pos ON pos.loan_id = l.loan_id
 POSITION_USD_SQL = f"""
 WITH {POSITION_SQL}, {RATES_AT_SQL}
 SELECT l.company_id, l.loan_id, l.operation_id, p.snapshot_date AS position_date, p.days_overdue,
-       CASE WHEN l.currency_code = '2' OR l.currency_code IS NULL THEN p.direct_balance
+       CASE WHEN o.operation_id IS NULL THEN NULL WHEN o.currency_code = '2' OR o.currency_code IS NULL THEN p.direct_balance
             ELSE CAST(round(p.direct_balance * fx.rate, 2) AS DECIMAL(16,2)) END AS direct_usd,
-       CASE WHEN l.currency_code = '2' OR l.currency_code IS NULL THEN p.contingent_balance
+       CASE WHEN o.operation_id IS NULL THEN NULL WHEN o.currency_code = '2' OR o.currency_code IS NULL THEN p.contingent_balance
             ELSE CAST(round(p.contingent_balance * fx.rate, 2) AS DECIMAL(16,2)) END AS contingent_usd,
-       CASE WHEN p.snapshot_date IS NOT NULL AND l.currency_code <> '2' AND fx.rate IS NULL
-            THEN 'NO_RATE' END AS error
+       CASE WHEN p.snapshot_date IS NULL THEN NULL WHEN o.operation_id IS NULL THEN 'NO_OPERATION'
+            WHEN o.currency_code <> '2' AND fx.rate IS NULL THEN 'NO_RATE' END AS error
 FROM loans l LEFT JOIN pos ON pos.loan_id = l.loan_id
-LEFT JOIN fx ON fx.company_id = l.company_id AND fx.from_currency = l.currency_code
+LEFT JOIN operations o ON o.company_id = l.company_id AND o.operation_id = l.operation_id
+LEFT JOIN fx ON fx.company_id = o.company_id AND fx.from_currency = o.currency_code
 """
 
 PREFERRED_ADDRESS_SQL = """

@@ -160,15 +160,19 @@ def next_due_date(book: PortfolioBook, loan_type: int = 1) -> DataFrame:
 
 
 def drawing_lateness(book: PortfolioBook, loan_type: int = 1) -> DataFrame:
-    """Every active drawing's loan with its next due date and six under-line lateness slots."""
+    """Every active drawing's loan with its next due date and six under-line lateness slots.
+
+    Only drawings of type `loan_type` show them; for others the date is NULL and the slots are 0.
+    """
     loans = book.loans.select(
         "company_id", F.col("operation_id").alias("drawing_operation_id"), "loan_id"
     )
     drawn = line_drawings(book).join(loans, ["company_id", "drawing_operation_id"], "inner")
+    # Due dates exist for loans of the type alone, so they tell which loans show slots.
     due = next_due_date(book, loan_type)
-    slots = lateness_slots_under_line(book)
+    shown = due.join(lateness_slots_under_line(book), LOAN_KEY, "left")
     zero = F.lit(0).cast(T.IntegerType())
-    return drawn.join(due, LOAN_KEY, "left").join(slots, LOAN_KEY, "left").select(
+    return drawn.join(shown, LOAN_KEY, "left").select(
         "company_id", "line_operation_id", "drawing_operation_id", "loan_id", "next_due_date",
         *[F.coalesce(F.col(f"days_late_{s}"), zero).alias(f"days_late_{s}") for s in range(1, 7)],
     )
@@ -245,4 +249,5 @@ SELECT d.company_id, d.line_operation_id, d.drawing_operation_id, l.loan_id, nd.
 FROM d JOIN loans l ON l.company_id = d.company_id AND l.operation_id = d.drawing_operation_id
 LEFT JOIN nd ON nd.company_id = l.company_id AND nd.loan_id = l.loan_id
 LEFT JOIN s ON s.company_id = l.company_id AND s.loan_id = l.loan_id
+  AND (SELECT o.operation_type = 1 FROM operations o WHERE o.company_id = l.company_id AND o.operation_id = l.operation_id)
 """

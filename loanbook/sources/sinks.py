@@ -19,6 +19,19 @@ def _new_folder(root: str) -> str:
     return f"{root.rstrip('/')}/run-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared checkpoint folder and read back, so that they are computed once.
+
+    Unlike `checkpoint()`, this tells Spark how large the rows are, which steps that are repeated
+    many times need for good joins. A lost executor costs nothing that was stored before.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return Staged(df, root).rows
+
+
 class Staged:
     """A result written to a new folder and read back, for several readers; `release` removes it.
 

@@ -9,8 +9,9 @@ import pytest
 
 from loanbook import jobs
 from loanbook.operators import enrich, relations, schedule, scope
-from loanbook.plans import cohorts, collections, history, migration, provisions, quality
+from loanbook.plans import arrears, cohorts, collections, contagion, cube, history, migration, provisions, quality, receipts
 from loanbook.sources import portfolio
+from loanbook.streaming import missed_payments
 from tests.compare import assert_same_rows
 
 R, O = dt.date(2026, 3, 31), dt.date(2026, 2, 28)
@@ -80,6 +81,11 @@ CASES = {
     "provision_movement": (lambda b: provisions.provision_movement(b, R), provisions.PROVISION_MOVEMENT_SQL),
     "customer_provisions": (lambda b: jobs.customer_provisions(b.spark, b.location), provisions.CUSTOMER_PROVISIONS_SQL),
     "overdue_migration": (migration.overdue_migration, migration.OVERDUE_MIGRATION_SQL),
+    "receipts_usd": (receipts.receipts_usd, receipts.RECEIPTS_USD_SQL),
+    "delinquency_spells": (arrears.delinquency_spells, arrears.DELINQUENCY_SPELLS_SQL),
+    "default_survival": (arrears.default_survival, arrears.DEFAULT_SURVIVAL_SQL),
+    "exposure_cube": (lambda b: cube.exposure_cube(b, R), cube.EXPOSURE_CUBE_SQL),
+    "connected_exposure": (lambda b: contagion.connected_exposure(b, R), contagion.CONNECTED_EXPOSURE_SQL),
     "org_hierarchy": (lambda b: collections.collections_organisation(b, R), collections.ORG_HIERARCHY_SQL),
     "regulatory_class": (collections.regulatory_class, collections.REGULATORY_CLASS_SQL),
     "collections_report": (lambda b: collections.collections_report(b, O, R), collections.COLLECTIONS_REPORT_SQL),
@@ -98,6 +104,7 @@ JOB_CASES = {
     "credit_history_company": (jobs.credit_history_company, jobs.CREDIT_HISTORY_COMPANY_SQL),
     "customer_credit_history": (jobs.customer_credit_history, jobs.CUSTOMER_CREDIT_HISTORY_SQL),
     "write_history": (jobs.write_history, jobs.WRITE_HISTORY_SQL),
+    "stream_missed_payments": (jobs.stream_missed_payments, missed_payments.STREAM_MISSED_PAYMENTS_SQL),
 }
 
 
