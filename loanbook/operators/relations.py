@@ -61,9 +61,6 @@ def primary_holder(book: PortfolioBook) -> DataFrame:
         .groupBy(*OP_KEY)
         .agg(F.count(F.lit(1)).alias("holder_rows"), F.max("person_id").alias("only_holder"))
     )
-    # Large holders are spread over SPREAD keys; operations without a single holder get keys of
-    # their own, which match nobody.
-    persons = book.persons.select("person_id", "name", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
     ops = book.operations.select(*OP_KEY).join(holders, OP_KEY, "left")
     single = F.col("holder_rows") == 1
     resolved = ops.select(
@@ -71,14 +68,25 @@ def primary_holder(book: PortfolioBook) -> DataFrame:
         F.when(single, F.col("only_holder")).alias("holder_id"),
         F.when(F.col("holder_rows") >= 2, F.lit("MULTIPLE_HOLDERS")).alias("error"),
     )
-    key = F.coalesce("holder_id", F.concat_ws("/", F.lit("none"), *OP_KEY))
-    part = F.pmod("operation_id", F.lit(SPREAD)).cast("int")
-    return resolved.withColumns({"person_id": key, "_part": part}).join(persons, ["person_id", "_part"], "left").select(
-        *OP_KEY,
-        "holder_id",
-        F.when(F.col("holder_id").isNotNull(), F.substring("name", 1, NAME_LENGTH)).alias("holder_name"),
-        "error",
+    return with_person_name(resolved, book, "holder_id", "name").select(
+        *OP_KEY, "holder_id", F.substring("name", 1, NAME_LENGTH).alias("holder_name"), "error"
+    )
+
+
+def with_person_name(rows: DataFrame, book: PortfolioBook, person_col: str, name_col: str) -> DataFrame:
+    """Adds the name of the person in `person_col`; NULL without a person or a name.
+
+    Rows carry an `operation_id`, by which those of one person are spread over SPREAD keys, so a
+    person with a large share of the operations isn't looked up in one task. Rows without a person
+    get keys of their own, which match nobody.
+    """
+    persons = book.persons.select(
+        F.col("person_id").alias("_person"), F.col("name").alias(name_col),
+        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"),
     )
+    key = F.coalesce(person_col, F.concat_ws("/", F.lit("none"), *OP_KEY))
+    part = F.pmod("operation_id", F.lit(SPREAD)).cast("int")
+    return rows.withColumns({"_person": key, "_part": part}).join(persons, ["_person", "_part"], "left").drop("_person", "_part")
 
 
 def guaranteed_debtors(book: PortfolioBook) -> DataFrame:
@@ -176,6 +184,17 @@ def chronological_operations(book: PortfolioBook) -> DataFrame:
     ).drop("start_date")
 
 
+def chronological_standalone_operations(book: PortfolioBook) -> DataFrame:
+    """Position of each standalone operation within its customer and company.
+
+    The order is that of the operations' own start dates, NULL dates last, then ids; the date on
+    which the loan was opened may differ.
+    """
+    started = book.operations.select(*OP_KEY, "start_date")
+    standalone = customer_standalone_operations(book).select("customer_id", *OP_KEY).join(started, OP_KEY)
+    return position_by_day_and_id(standalone, ["customer_id", "company_id"], "start_date", "operation_id").drop("start_date")
+
+
 CUSTOMER_OPERATIONS_SQL = """
 SELECT DISTINCT p.company_id, p.operation_id, p.person_id
 FROM parties p JOIN operations o ON o.company_id = p.company_id AND o.operation_id = p.operation_id
@@ -244,3 +263,11 @@ SELECT company_id, parent_operation_id AS line_operation_id, operation_id AS dra
                                ORDER BY start_date ASC NULLS LAST, operation_id) AS INTEGER) AS position
 FROM operations WHERE parent_operation_id IS NOT NULL
 """
+
+CHRONOLOGICAL_STANDALONE_OPERATIONS_SQL = f"""
+SELECT s.customer_id, s.company_id, s.operation_id,
+       CAST(row_number() OVER (PARTITION BY s.customer_id, s.company_id
+                               ORDER BY o.start_date ASC NULLS LAST, o.operation_id) AS INTEGER) AS position
+FROM ({CUSTOMER_STANDALONE_OPERATIONS_SQL}) s
+JOIN operations o ON o.company_id = s.company_id AND o.operation_id = s.operation_id
+"""

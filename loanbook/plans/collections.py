@@ -21,6 +21,7 @@ from loanbook.functions.expressions import (
     TOTAL,
     exact_in,
 )
+from loanbook.operators import relations
 from loanbook.sources.portfolio import PortfolioBook
 
 LOAN_KEY = ["company_id", "loan_id"]
@@ -353,8 +354,7 @@ def collections_report(book: PortfolioBook, opening: dt.date, closing: dt.date,
         book.codes.filter((F.col("domain") == "role") & (F.col("company_id") == employer))
         .groupBy(F.col("code").alias("role_id")).agg(F.max("description").alias("role")))
     out = base.join(holders, ["company_id", "operation_id"], "inner")
-    out = out.join(persons.withColumnRenamed("person_id", "debtor_id").withColumnRenamed("name", "debtor_name"),
-                   "debtor_id", "left")
+    out = relations.with_person_name(out, book, "debtor_id", "debtor_name")
     # Officer names and role titles are resolved on the small officer table first, so the
     # portfolio meets them by a join on a table of officers, not on the whole persons table;
     # an officer handling a large share of the loans then adds no skew.

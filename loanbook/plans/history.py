@@ -149,9 +149,13 @@ def operation_features(book: PortfolioBook, as_of: dt.date, loan_type: int = 1,
         *OP_KEY, "status", "operation_type", "product_code", "credit_type", "currency_code", "amount", "start_date",
     )
     ops = enrich.decode_operations(ops, book)
+    # Positions and payments meet the loans first: an operation without a loan takes no part in
+    # joins on the loan, where all of them would share one NULL key.
     loans = book.loans.select("company_id", "operation_id", "loan_id", "opened_on", "matures_on")
+    loans = loans.join(enrich.latest_snapshots(book, as_of), "loan_id", "left")
+    if payments:
+        loans = loans.join(schedule.loan_schedule_summary(book), ["company_id", "loan_id"], "left")
     ops = ops.join(loans, OP_KEY, "left")
-    ops = ops.join(enrich.latest_snapshots(book, as_of), "loan_id", "left")
     rates = enrich.rates_at(book, as_of, usd)
     ops = enrich.with_usd(
         ops, rates, {"amount": "disbursed_usd", "direct_balance": "direct_usd", "contingent_balance": "contingent_usd"},
@@ -161,9 +165,7 @@ def operation_features(book: PortfolioBook, as_of: dt.date, loan_type: int = 1,
     # operations of the loan type show them: other types keep no due date, zero slots and no
     # payment times.
     of_type = F.col("operation_type") == loan_type
-    if payments:
-        ops = ops.join(schedule.loan_schedule_summary(book), ["company_id", "loan_id"], "left")
-    else:
+    if not payments:
         names = {"_last_paid_due": _D, "_first_open_due": _D, **{f"_late_{r}": _I for r in range(1, 5)}, **{f"_paid_{r}": _TS for r in range(1, 5)}}
         ops = ops.withColumns({name: F.lit(None).cast(kind) for name, kind in names.items()})
     ops = ops.withColumns({
@@ -188,18 +190,20 @@ def _section_keys(book: PortfolioBook) -> DataFrame:
     operations, `IND` each secured guarantee entry with the guaranteed debtor's name.
     """
     none_s, none_l = F.lit(None).cast(_S), F.lit(None).cast(_L)
-    drawings = relations.customer_line_drawings(book).select(
+    order = relations.chronological_operations(book).select("company_id", "drawing_operation_id", "position")
+    drawings = relations.customer_line_drawings(book).join(order, ["company_id", "drawing_operation_id"], "left").select(
         "customer_id", "company_id", F.col("drawing_operation_id").alias("operation_id"), F.lit("BL").alias("record_type"),
         F.col("line_operation_id").alias("parent_operation_id"), none_s.alias("debtor_name"),
-        none_s.alias("holder_error"),
+        none_s.alias("holder_error"), "position",
     )
-    standalone = relations.customer_standalone_operations(book).select(
+    standalone = relations.chronological_standalone_operations(book).select(
         "customer_id", *OP_KEY, F.lit("FL").alias("record_type"), none_l.alias("parent_operation_id"),
-        none_s.alias("debtor_name"), none_s.alias("holder_error"),
+        none_s.alias("debtor_name"), none_s.alias("holder_error"), "position",
     )
     guarantees = relations.guaranteed_debtors(book).select(
         F.col("guarantor_id").alias("customer_id"), *OP_KEY, F.lit("IND").alias("record_type"),
         none_l.alias("parent_operation_id"), "debtor_name", F.col("error").alias("holder_error"),
+        F.lit(None).cast(_I).alias("position"),
     )
     return drawings.unionByName(standalone).unionByName(guarantees)
 
@@ -213,16 +217,13 @@ def operation_rows(book: PortfolioBook, features: DataFrame) -> DataFrame:
     - `BL`: instrument, due date, six lateness slots with rank r in slot 7 - r (slots 1-2
       always 0), overdue days and the drawing's position in its line;
     - `FL`: instrument, due date, four payment times and slots with rank r in slot 5 - r
-      (slots 5-6 always 0), overdue days;
+      (slots 5-6 always 0), overdue days and the operation's position within customer and company;
     - `IND`: the debtor's name; no instrument, dates of payments or lateness.
     """
     rt = F.col("record_type")
     bl, fl, ind = rt == "BL", rt == "FL", rt == "IND"
     zero = F.lit(0).cast(_I)
-    order = relations.chronological_operations(book).select(
-        "company_id", F.col("drawing_operation_id").alias("operation_id"), F.col("position").alias("_position")
-    )
-    rows = _section_keys(book).join(features, OP_KEY, "inner").join(order, OP_KEY, "left")
+    rows = _section_keys(book).join(features, OP_KEY, "inner")
 
     def slot(s: int) -> Column:
         drawing = zero if s <= 2 else F.coalesce(F.col(f"_late_{7 - s}"), zero)
@@ -257,7 +258,7 @@ def operation_rows(book: PortfolioBook, features: DataFrame) -> DataFrame:
         *[F.when(fl, F.col(f"_paid_{5 - s}")).alias(f"paid_at_{s}") for s in range(1, 5)],
         *[slot(s) for s in range(1, 7)],
         F.when(~ind, F.col("days_overdue")).alias("days_overdue"),
-        F.when(bl, F.col("_position")).alias("line_position"),
+        F.col("position").alias("line_position"),
         error.alias("error"),
     ).select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields])
 
@@ -466,8 +467,8 @@ SELECT d.customer_id, f.company_id, 'FL' AS record_type, f.operation_id, f.accou
        f.paid_4 AS paid_at_1, f.paid_3 AS paid_at_2, f.paid_2 AS paid_at_3, f.paid_1 AS paid_at_4,
        coalesce(f.late_4, 0) AS days_late_1, coalesce(f.late_3, 0) AS days_late_2,
        coalesce(f.late_2, 0) AS days_late_3, coalesce(f.late_1, 0) AS days_late_4, 0 AS days_late_5, 0 AS days_late_6,
-       f.days_overdue, CAST(NULL AS INTEGER) AS line_position, coalesce(f.decode_error, f.fx_error) AS error
-FROM ({relations.CUSTOMER_STANDALONE_OPERATIONS_SQL}) d
+       f.days_overdue, d.position AS line_position, coalesce(f.decode_error, f.fx_error) AS error
+FROM ({relations.CHRONOLOGICAL_STANDALONE_OPERATIONS_SQL}) d
 JOIN opf f ON f.company_id = d.company_id AND f.operation_id = d.operation_id
 """
 

@@ -69,9 +69,9 @@ def processing_order(columns=history.HISTORY_COLUMNS) -> F.Column:
     """Where a history row comes in a per-customer load, as a sortable struct.
 
     Company by company: each line followed by its drawings in start order, then standalone
-    operations by start date (missing last), then guarantees; ids break ties. The first error
-    in this order is the one a load that stops at its first failure would report. Of the rows'
-    `columns`, a missing parent, position or start date counts as NULL.
+    operations in start order, then guarantees; ids break ties. The first error in this order is
+    the one a load that stops at its first failure would report. Of the rows' `columns`, a missing
+    parent or position counts as NULL.
     """
     def have(name: str, data_type: T.DataType) -> F.Column:
         return F.col(name) if name in columns else F.lit(None).cast(data_type)
@@ -81,7 +81,7 @@ def processing_order(columns=history.HISTORY_COLUMNS) -> F.Column:
     anchor = (
         F.when(rt == "LIN", F.col("operation_id"))
         .when(rt == "BL", have("parent_operation_id", T.LongType()))
-        .when(rt == "FL", F.coalesce(F.unix_date(have("start_date", T.DateType())).cast(T.LongType()),
+        .when(rt == "FL", F.coalesce(have("line_position", T.IntegerType()).cast(T.LongType()),
                                      F.lit(2**31 - 1).cast(T.LongType())))
         .otherwise(F.col("operation_id"))
     )
@@ -214,7 +214,7 @@ WITH subj AS (SELECT rank, person_id, company_count, type_count, operation_count
                   CASE WHEN record_type IN ('LIN', 'BL') THEN 0 WHEN record_type = 'FL' THEN 1
                        WHEN record_type = 'IND' THEN 2 ELSE 3 END,
                   CASE WHEN record_type = 'LIN' THEN operation_id WHEN record_type = 'BL' THEN parent_operation_id
-                       WHEN record_type = 'FL' THEN coalesce(date_diff('day', DATE '1970-01-01', start_date), 2147483647)
+                       WHEN record_type = 'FL' THEN line_position
                        ELSE operation_id END NULLS FIRST,
                   CASE WHEN record_type = 'BL' THEN line_position ELSE 0 END NULLS FIRST,
                   operation_id NULLS FIRST, error, record_type NULLS FIRST) AS rn

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import relations, scope
 from loanbook.plans import cohorts, history, provisions, quality
 from loanbook.sources.portfolio import load_book
+from tests.books import PARAMETERS, make_book
 
 REPORT = dt.date(2026, 3, 31)
 
@@ -95,8 +97,6 @@ def test_history_reads_each_ledger_a_bounded_number_of_times(book):
 
 
 def test_customer_exposure_matches_a_brute_force_sum(book):
-    from decimal import Decimal
-
     from loanbook.plans import exposure
 
     rows = history.group_credit_history(book, REPORT)
@@ -192,7 +192,7 @@ def test_first_error_follows_the_load_order(spark):
         return tuple(base[c] for c in history.HISTORY_COLUMNS)
 
     rows = spark.createDataFrame([
-        row("FL", 5, "NO_RATE", start=dt.date(2020, 1, 1)),
+        row("FL", 5, "NO_RATE", position=1, start=dt.date(2020, 1, 1)),
         row("LIN", 20, "UNKNOWN_PRODUCT"),
         row("LIN", 10, None),
         row("BL", 99, "UNKNOWN_STATUS", parent=10, position=2),
@@ -204,10 +204,36 @@ def test_first_error_follows_the_load_order(spark):
         "FAIL", 3, "BL", 99)
 
 
+def test_standalone_errors_follow_the_operations_own_start(spark):
+    # Made up: operation 2 started first, but its loan was opened last; both lack a rate.
+    def operation(number, start):
+        return (number, "1", "D", 1, 1, 1, "3", Decimal(100), start, "N", None, "N", None, None, 1)
+
+    def loan(number, opened):
+        return (number, "1", number, "D", "N", 1, "3", Decimal(100), opened, opened, None, None, "E1", Decimal(100), None)
+
+    named = [("operation_type", None, None, "1", "Loans", None), ("instrument", "1", None, "1", "One", None),
+             ("product", "1", 1, "1", "One", None), ("status", None, None, "D", "Disbursed", "DES"),
+             ("currency", None, None, "3", "Other", "OTH")]
+    book = make_book(
+        spark,
+        codes=PARAMETERS + named,
+        operations=[operation(1, dt.date(2025, 2, 1)), operation(2, dt.date(2025, 1, 1)), operation(3, dt.date(2025, 3, 1))],
+        loans=[loan(1, dt.date(2025, 2, 1)), loan(2, dt.date(2025, 6, 1))],
+        parties=[("1", number, "P1", "D", "S", None) for number in (1, 2, 3)],
+    )
+    rows = history.credit_history(book, dt.date(2026, 3, 31))
+    assert {row["operation_id"]: row["line_position"] for row in rows.collect()} == {2: 1, 1: 2, 3: 3}
+    subjects = spark.createDataFrame([("P1",)], "person_id string")
+    assert quality.validate_customers(rows, subjects).first()["error_operation_id"] == 2
+    # Operation 3 has no loan, and no join goes by the loans of operations.
+    plan = history.operation_features(book, dt.date(2026, 3, 31))._jdf.queryExecution().optimizedPlan().toString()
+    on_loan = [line for line in plan.splitlines() if "Join" in line and "loan_id" in line]
+    assert on_loan and not any("operation_id" in line for line in on_loan)
+
+
 def test_coverage_edge_cases(spark):
     # Made-up exposure and provision totals for three customers.
-    from decimal import Decimal
-
     from loanbook.plans import exposure
 
     own = spark.createDataFrame(
