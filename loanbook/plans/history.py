@@ -28,6 +28,7 @@ from loanbook.functions.expressions import GUARANTEE_STATUSES, exact_in
 from loanbook.operators import enrich, relations, schedule
 from loanbook.operators.scope import in_group, group_list
 from loanbook.sources.portfolio import MONEY, PortfolioBook
+from loanbook.sources.sinks import stored
 
 RECORD_TYPES = ("LIN", "BL", "FL", "IND")
 
@@ -284,7 +285,8 @@ def of_customers(book: PortfolioBook, customers: DataFrame) -> PortfolioBook:
         keys = keys.unionByName(
             under.join(own, OP_KEY, "left_semi").select("company_id", F.col("_own").alias("operation_id"))
         )
-    keys = keys.distinct()
+    # Five tables are cut down by these keys, so they are found once; Spark then knows their size.
+    keys = stored(keys.distinct())
     loans = book.loans.join(keys, OP_KEY, "left_semi")
     accounts = loans.select("company_id", "loan_id")
     return book.replaced(
