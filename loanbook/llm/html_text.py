@@ -48,14 +48,16 @@ IMPLIED_ENDS = {
 COLUMN_WIDTH = 40
 _INDENTED_LEVELS = 16
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']|"[^"]*"|'[^']*')*+)>""", re.S
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.I) for tag in RAW}
+#: A name, and a value if there is one. A quote opens a value only right after the equals sign and
+#: if it is closed again; anywhere else it is an ordinary character.
+_NAME, _VALUES = r"[^\s/>][^\s/>=]*+", r""""([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)"""
+_ATTRIBUTE = re.compile(rf"({_NAME})(?:\s*+=\s*+(?:{_VALUES}))?+")
+_ATTRIBUTES = rf"(?:[\s/]++|{_NAME}(?:\s*+=\s*+(?:{re.sub(r'[()]', '', _VALUES)}))?+)*+"
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(>?)", re.S)
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)|\Z", re.I) for tag in RAW}
 _SPACES = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
-_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 
 
 class Node:
@@ -98,6 +100,8 @@ def build_tree(html: str) -> Node:
         return found
 
     while token := _TOKEN.search(html, at):
+        if token[2] and not token[4]:  # nothing ends this tag or a later one, so the rest is text
+            break
         if token.start() > at:
             path[-1].children.append(unescape(html[at : token.start()]))
         at = token.end()
@@ -229,44 +233,59 @@ class _Table:
         return out
 
 
-def _hiding_rules(root: Node) -> frozenset[str]:
-    """Plain tag, .class and #id selectors that the page's own styles hide."""
-    found, stack = set(), [root]
-    while stack:
-        node = stack.pop()
-        if node.tag == "style":
-            for selectors, body in _RULE.findall("".join(node.children)):
-                if _NOT_SHOWN.search(body):
-                    found |= {s for s in map(str.strip, selectors.split(",")) if re.fullmatch(r"[.#]?[\w-]+", s)}
-        elif node.tag in ("#page", "html", "head", "body"):
-            stack += [child for child in node.children if isinstance(child, Node)]
-    return frozenset(found)
-
-
-def _is_hidden(node: Node, rules: frozenset[str]) -> bool:
-    if node.tag in HIDDEN or node.tag in rules:
-        return True
-    if not node.attributes:
-        return False
-    if node.attribute("hidden") is not None or (node.tag == "dialog" and node.attribute("open") is None):
-        return True
-    if rules and (
-        "#" + (node.attribute("id") or "") in rules
-        or any("." + name in rules for name in (node.attribute("class") or "").split())
-    ):
-        return True
-    return bool(_NOT_SHOWN.search(node.attribute("style") or ""))
+class _Styles:
+    """What a page's own styles say of plain tag, .class and #id selectors."""
+
+    def __init__(self, root: Node):
+        self.hidden: set[str] = set()
+        self.visible: dict[str, bool] = {}
+        stack = [root]
+        while stack:
+            node = stack.pop()
+            if node.tag == "style":
+                for rule in "".join(node.children).split("}"):
+                    selectors, _, body = rule.rpartition("{")
+                    self._add(selectors.rpartition("{")[2], body)
+            elif node.tag in ("#page", "html", "head", "body"):
+                stack += [child for child in reversed(node.children) if isinstance(child, Node)]
+
+    def _add(self, selectors: str, body: str) -> None:
+        hidden, visibility = _NOT_SHOWN.search(body), _VISIBILITY.search(body)
+        if hidden or visibility:
+            plain = [s for s in map(str.strip, selectors.split(",")) if re.fullmatch(r"[.#]?[\w-]+", s)]
+            if hidden:
+                self.hidden.update(plain)
+            if visibility:
+                self.visible.update(dict.fromkeys(plain, visibility[1].lower() == "visible"))
+
+    def of(self, node: Node) -> tuple[bool, bool | None]:
+        """Whether an element is left out with all inside, and whether its own text is visible (None: as around it)."""
+        if node.tag in HIDDEN:
+            return True, None
+        names = [node.tag]
+        if node.attributes:
+            if node.attribute("hidden") is not None or (node.tag == "dialog" and node.attribute("open") is None):
+                return True, None
+            if self.hidden or self.visible:
+                names += ["." + name for name in (node.attribute("class") or "").split()]
+                names.append("#" + (node.attribute("id") or ""))
+        style = node.attribute("style") or "" if node.attributes else ""
+        own = _VISIBILITY.search(style)
+        said = [self.visible[name] for name in names if name in self.visible]
+        visible = own[1].lower() == "visible" if own else said[-1] if said else None
+        return bool(_NOT_SHOWN.search(style)) or not self.hidden.isdisjoint(names), visible
 
 
 def render(root: Node) -> str:
     """The visible text of a tree."""
-    rules, page = _hiding_rules(root), _Lines()
+    styles, page = _Styles(root), _Lines()
     lines, tables, exact = page, [], 0
-    stack: list = [(root, False)]
+    stack: list = [(root, False, True)]
     while stack:
-        node, ended = stack.pop()
+        node, ended, visible = stack.pop()
         if isinstance(node, str):
-            lines.exact(node) if exact else lines.flowing.append(node)
+            if visible:
+                lines.exact(node) if exact else lines.flowing.append(node)
             continue
         tag = node.tag
         if not ended:
@@ -274,10 +293,12 @@ def render(root: Node) -> str:
                 if not lines.end_line() and lines.lines:
                     lines.gap += 1
                 continue
-            if _is_hidden(node, rules):
+            hidden, own = styles.of(node)
+            if hidden:
                 continue
-            stack.append((node, True))
-            stack += [(child, False) for child in reversed(node.children)]
+            visible = visible if own is None else own
+            stack.append((node, True, visible))
+            stack += [(child, False, visible) for child in reversed(node.children)]
             if tag in BLOCKS:
                 lines.block(2 if tag in SPACED and not (lines.lists and tag in ("ul", "ol", "menu")) else 1)
             if tag in ("ul", "ol", "menu"):

@@ -32,8 +32,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _VALUE = re.compile(r"\w[\w.@+/-]*+")
-_BEFORE = re.compile(r"(\w+)(\W{1,6})\Z")
-#: Every word with the signs after it, as _BEFORE finds them before a value.
+#: Every word with the signs after it, which are six at most.
 _PATTERN = re.compile(r"(?<!\w)\w++\W{1,6}+(?!\W)")
 #: Slots for check sums of patterns; more patterns than slots only make the filter let more through.
 _SLOTS = 1 << 22
@@ -79,6 +78,18 @@ def known_formats(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
+def pattern_before(text: str, at: int) -> str | None:
+    """The whole word before a place and the one to six signs between; None if it isn't so."""
+    is_word = lambda place: text[place] == "_" or text[place].isalnum()
+    end = at
+    while end and at - end < 6 and not is_word(end - 1):
+        end -= 1
+    begin = end
+    while begin and is_word(begin - 1):
+        begin -= 1
+    return text[begin:at].lower() if begin < end < at else None
+
+
 def introduced_values(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and pattern of each value with a digit: the word and the signs before it.
 
@@ -89,9 +100,9 @@ def introduced_values(text: str) -> Iterator[tuple[int, int, str]]:
     for match in _VALUE.finditer(text):
         value = match[0].rstrip(".@+/-")
         if len(value) >= 6 and _DIGIT.search(value):
-            before = _BEFORE.search(text, max(0, match.start() - 40), match.start())
+            before = pattern_before(text, match.start())
             if before:
-                yield match.start(), match.start() + len(value), before[0].lower()
+                yield match.start(), match.start() + len(value), before
 
 
 def trusted_values(text: str, patterns: frozenset[str]) -> Iterator[tuple[int, int]]:

@@ -37,7 +37,9 @@ FEATURES = (
     "disguised_words", "disguised_weight", "length",
 )
 _WORD = re.compile(r"\w+")
-_DISGUISED = re.compile(r"(?=[a-zA-Z0-9@$!.*-]*[a-zA-Z][0-9@$!.*-]+[a-zA-Z])[a-zA-Z0-9@$!.*-]+")
+#: Signs between letters, as in disguised words, and the rest of such a word.
+_SIGNS_INSIDE = re.compile(r"[a-zA-Z][0-9@$!.*-]++[a-zA-Z]")
+_DISGUISED = re.compile(r"[a-zA-Z0-9@$!.*-]++")
 _STEMS = (4, 5, 6, 7)
 _SHRINKAGE = 10.0
 
@@ -76,6 +78,18 @@ class Lexicon:
         return known[word]
 
 
+def disguised_words(text: str) -> list[str]:
+    """Words with digits or signs between their letters; takes time in proportion to the text."""
+    found, at = [], 0
+    while signs := _SIGNS_INSIDE.search(text, at):
+        start = signs.start()
+        while start > at and _DISGUISED.match(text, start - 1, start):
+            start -= 1
+        found.append(_DISGUISED.match(text, start)[0])
+        at = start + len(found[-1])
+    return found
+
+
 def features(text: str, lexicon: Lexicon, label: int = -1) -> list[float]:
     """The values of FEATURES; an empty text has zeros."""
     words = _WORD.findall(text.lower())
@@ -94,7 +108,7 @@ def features(text: str, lexicon: Lexicon, label: int = -1) -> list[float]:
         near = int((np.minimum(after, before) <= 5).sum())
     capitals = sum(map(str.isupper, text)) if not text.islower() else 0
     shouted = len(re.findall(r"\b[^\W\d_a-z]{3,}\b", text)) if capitals > 2 else 0
-    disguised = _DISGUISED.findall(text)
+    disguised = disguised_words(text)
     hidden = [weigh(re.sub(r"[.*-]", "", word.lower().translate(LOOK_ALIKES)), label) for word in disguised]
     letters = sum(map(len, words))
     return [
@@ -108,17 +122,22 @@ def features(text: str, lexicon: Lexicon, label: int = -1) -> list[float]:
 
 @dataclass
 class ToxicityModel:
-    """A fitted lexicon, its trees and their calibration; `score` applies them to a table."""
+    """A fitted lexicon, its trees and their calibration; `score` applies them to a table.
+
+    Without trees, nothing is known of toxic texts, and every text scores 0.
+    """
 
     lexicon: Lexicon
-    trees: object
-    calibration: object
+    trees: object | None
+    calibration: object | None
 
     def score(self, documents: DataFrame, text_column: str = "text", score_column: str = "score") -> DataFrame:
         """The table with a score from 0 to 1 for each whole text; null texts count as empty.
 
         A column that has the score's name is replaced.
         """
+        if self.trees is None:
+            return documents.withColumn(score_column, F.lit(0.0))
         counts = documents.sparkSession.sparkContext.broadcast(
             (self.lexicon.counts, self.lexicon.odds)
         )
@@ -173,14 +192,13 @@ def fit_toxicity(
     labelled: DataFrame,
     text_column: str = "text",
     label_column: str = "toxic",
-    lexicon_size: int = 100_000,
     trees: int = 20,
     seed: int = 5,
 ) -> ToxicityModel:
     """Fit on a bounded table of labelled texts (0 clean, 1 toxic; other labels are left out).
 
-    The lexicon keeps the `lexicon_size` forms that most toxic texts share. Repeated texts count
-    once. Without texts of both labels there is nothing to learn, which is an error.
+    The lexicon looks at all forms that three toxic texts share. Repeated texts count once, null
+    texts as empty. Without texts of both labels there is nothing to learn, and the model scores 0.
     """
     spark = labelled.sparkSession
     rows = stored(
@@ -192,11 +210,9 @@ def fit_toxicity(
     )
     totals = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if len(totals) < 2:
-        raise ValueError("toxic and clean texts are needed to learn from")
-    toxic = dict(
-        _form_counts(rows.where("label = 1")).where("texts >= 3").orderBy(F.desc("texts"), "form").limit(lexicon_size)
-        .toPandas().itertuples(index=False, name=None)
-    )
+        return ToxicityModel(Lexicon({}, 0, 1), None, None)
+    shared = _form_counts(rows.where("label = 1")).where("texts >= 3")
+    toxic = dict(shared.toPandas().itertuples(index=False, name=None))
     wanted = spark.sparkContext.broadcast(set(toxic))
     clean = dict(_form_counts(rows.where("label = 0"), wanted).toPandas().itertuples(index=False, name=None))
     odds = totals[1.0] / totals[0.0]

@@ -156,6 +156,13 @@ def test_trusted_patterns_mark_values_of_any_form(text, clean):
     assert personal_data.redact(text, spans) == (clean or text)
 
 
+def test_long_names_introduce_values():
+    # A made-up key after a name that is far longer than usual.
+    name = "very_" * 30 + "long_key"
+    assert [*personal_data.introduced_values(f"x {name} = ab12345")] == [(len(name) + 5, len(name) + 12, name + " = ")]
+    assert [*personal_data.introduced_values("ab12345, =======cd12345 e\tf12345")] == [(26, 32, "e\t")]
+
+
 def test_rare_patterns_are_learned_among_many(spark):
     # Made-up keys after a rare name, among more frequent words before numbers.
     names = ["".join(pair) for pair in product(WORDS[:110], WORDS[110:220])]
@@ -175,3 +182,17 @@ def test_toxicity_on_unseen_texts(spark):
     rows = model.score(table).collect()
     assert sum((row["score"] >= 0.3) == bool(row["toxic"]) for row in rows) >= 78
     assert all(0 <= row["score"] <= 1 for row in rows)
+
+
+def test_toxicity_without_labels_is_zero(spark):
+    none = spark.createDataFrame([("clean", 0), (None, None)], "text string, toxic int")
+    for table in (none, none.where("false")):
+        assert {row["score"] for row in toxicity.fit_toxicity(table).score(none).collect()} == {0.0}
+    assert toxicity.fit_toxicity(none).score(none.where("false")).count() == 0
+
+
+def test_disguised_words_of_any_length():
+    # Made-up disguises.
+    assert toxicity.disguised_words("an id10t, a.b-c! --d0 x (s-h) 5e5 i.e. $a$b$") == ["id10t", "a.b-c!", "s-h", "i.e.", "$a$b$"]
+    assert toxicity.disguised_words("a" * 1_000_000) == []
+    assert toxicity.disguised_words("1" * 1_000_000 + "a1b") == ["1" * 1_000_000 + "a1b"]

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +23,11 @@ from loanbook.llm.warc import derive_records, labelled_digest, split_file
     ("<style>.x{display:none}</style><p class='a x'>no<p hidden>no<p style='display: none'>no<p>yes", "yes"),
     ("<pre>a\n  b</pre>", "a\n  b"),
     ("a <3 b<!-- c --><script>'<p>'</script>", "a <3 b"),
+    ("<p class=it's>hello it's me</p><p>second</p>", "hello it's me\n\nsecond"),
+    ("""<img alt="a"">one<b id="y"">two""", "onetwo"),
+    ("""<a title='x > "y' href=/b/>c</a><p title="never closed>d""", "c\n\nd"),
+    ("<p style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no", "yes"),
+    ("<style>@media a{.h{visibility:hidden}} #s{visibility:visible}</style><div class=h>no<i id=s>yes</i></div>", "yes"),
     ("", ""), ("<", "<"), ("<a href='", "<a href='"), ("</p></td>", ""),
 ])
 def test_rendering(html, text):
@@ -31,6 +39,26 @@ def test_depth_is_no_limit():
     assert render(build_tree("<table><tr><td>" * 2000 + "x")) == "x"
 
 
+# Made-up markup that never ends, a megabyte each.
+@pytest.mark.parametrize("part", ["<a ", "<a b='", '<a b="c" d=', "</script ", "<script></script ", "<style>a", "<!-- ", "<p a=b"])
+def test_time_grows_with_the_page_only(part):
+    start = time.process_time()
+    render(build_tree(part * (1_000_000 // len(part))))
+    assert time.process_time() - start < 10
+
+
+def test_words_of_odd_pages_are_kept():
+    # Made-up pages: words stand between tags with random attributes, which hold no words.
+    draw = random.Random(4)
+    for _ in range(300):
+        words, page = [], ""
+        for number in range(draw.randint(1, 12)):
+            values = draw.choices(["a='>'", 'b=">"', "c=it's", 'd=e"', "f", "/", 'g="h""', "i = '\"'"], k=draw.randint(0, 4))
+            page += f"<{draw.choice(['b', 'i', 'p', 'div', '/b', 'td', 'li'])} {' '.join(values)} >word{number} "
+            words.append(f"word{number}")
+        assert re.findall(r"word\d+", render(build_tree(page))) == words, page
+
+
 def test_null_page_is_empty(spark):
     table = spark.createDataFrame([(None,), ("<p>a",)], "html string")
     assert [row[0] for row in table.select(visible_text(F.col("html"))).collect()] == ["", "a"]
