@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.components import connected_components
 from loanbook.llm.grams import word_grams
-from loanbook.llm.shared import stored
+from loanbook.llm.shared import free_memory, stored
+from loanbook.llm.skew import join_counted
 
 #: Texts and characters in a block of a candidate group.
 BLOCK_TEXTS, BLOCK_CHARACTERS = 512, 8_000_000
-_GROUP_CHARACTERS = 2_000_000
+_GROUP_CHARACTERS = 500_000
 
 
 def choose_bands(threshold: float, recall: float, rows: int = 8) -> int:
@@ -139,16 +140,16 @@ def near_duplicates(
     links = _links(texts, first, threshold, size)
     classes = connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
     linked = classes.join(links.groupBy("id").agg(F.sum("links").alias("n_links")), "id")
-    return (
-        signed.select("id", "digest").join(copies, "digest")
-        .join(linked.withColumnRenamed("id", "first"), "first", "left")
-        .select(
-            "id",
+    described = stored(
+        copies.join(linked.withColumnRenamed("id", "first"), "first", "left").select(
+            "digest",
             F.coalesce("component", "first").alias("class_id"),
             "n_copies",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
     )
+    # One text, such as the empty one, may have a large share of all rows.
+    return join_counted(signed.select("id", "digest"), described, "digest", "n_copies").drop("digest")
 
 
 def _signatures(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
@@ -164,6 +165,7 @@ def _signatures(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame
                     [batch.column(0)[begin : begin + len(some)], digests, lengths, pa.array(found, pa.list_(pa.int64()))],
                     ["id", "digest", "characters", "bands"],
                 )
+        free_memory()
 
     return texts.mapInArrow(sign, "id long, digest binary, characters long, bands array<long>")
 
@@ -189,6 +191,7 @@ def _links(texts: DataFrame, signed: DataFrame, threshold: float, size: int) ->
                 sets = [np.unique(grams[i:j]).tobytes() for i, j in zip(starts, starts[1:])]
                 rest = [column[begin : begin + len(some)] for column in batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), *rest], ["grams", *names])
+        free_memory()
 
     names = ["id", "component", "block", "blocks"]
     sets = texts.join(placed, "id").select("text", *names).mapInArrow(

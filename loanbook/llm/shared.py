@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,3 +44,14 @@ def stored(table: DataFrame) -> DataFrame:
     path = new_shared_path(table.sparkSession, "table")
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def free_memory() -> None:
+    """Give back to the system what a task has freed.
+
+    Python workers live on for later tasks and would keep it, next to what those need.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)

@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.shared import stored
+from loanbook.llm.shared import free_memory, stored
 
 #: Second-person pronouns in English, French, German and Spanish.
 SECOND_PERSON = frozenset(
@@ -159,6 +159,8 @@ def _features_of(counts) -> Callable:
         lexicon.odds = counts.value[1]
         for batch in batches:
             yield pa.array([features(text.as_py() or "", lexicon) for text in batch], pa.list_(pa.float64()))
+        del lexicon
+        free_memory()
 
     return describe
 
