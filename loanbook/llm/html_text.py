@@ -262,14 +262,15 @@ class _Styles:
         """Whether an element is left out with all inside, and whether its own text is visible (None: as around it)."""
         if node.tag in HIDDEN:
             return True, None
+        if not node.attributes:
+            return node.tag == "dialog" or node.tag in self.hidden, self.visible.get(node.tag)
         names = [node.tag]
-        if node.attributes:
-            if node.attribute("hidden") is not None or (node.tag == "dialog" and node.attribute("open") is None):
-                return True, None
-            if self.hidden or self.visible:
-                names += ["." + name for name in (node.attribute("class") or "").split()]
-                names.append("#" + (node.attribute("id") or ""))
-        style = node.attribute("style") or "" if node.attributes else ""
+        if node.attribute("hidden") is not None or (node.tag == "dialog" and node.attribute("open") is None):
+            return True, None
+        if self.hidden or self.visible:
+            names += ["." + name for name in (node.attribute("class") or "").split()]
+            names.append("#" + (node.attribute("id") or ""))
+        style = node.attribute("style") or ""
         own = _VISIBILITY.search(style)
         said = [self.visible[name] for name in names if name in self.visible]
         visible = own[1].lower() == "visible" if own else said[-1] if said else None

@@ -28,6 +28,7 @@ from loanbook.llm.warc import derive_records, labelled_digest, split_file
     ("""<a title='x > "y' href=/b/>c</a><p title="never closed>d""", "c\n\nd"),
     ("<p style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no", "yes"),
     ("<style>@media a{.h{visibility:hidden}} #s{visibility:visible}</style><div class=h>no<i id=s>yes</i></div>", "yes"),
+    ("<dialog>no</dialog><dialog open>yes</dialog>", "yes"),
     ("", ""), ("<", "<"), ("<a href='", "<a href='"), ("</p></td>", ""),
 ])
 def test_rendering(html, text):
