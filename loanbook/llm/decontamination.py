@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.shared import stored
+from loanbook.llm.shared import free_memory, stored
 
 #: Words in half a passage; passages overlap by half.
 HALF = 32
 #: Telling words that each item has at least, if it has so many words.
 LEAST_WORDS = 6
-_GROUP_WORDS = 400_000
+_GROUP_WORDS = 100_000
 _WORD = re.compile(r"\w+")
 
 
@@ -68,6 +68,7 @@ def _number_words(documents: DataFrame, vocabulary, id_column: str, text_column:
                 words = _WORD.findall((text.as_py() or "").lower())
                 rows.append(np.fromiter(map(find, words, repeat(-1)), np.int32, len(words)).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["id", "words"])
+        free_memory()
 
     return stored(
         documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -159,6 +160,7 @@ def _gram_product(numbered: DataFrame, weights: np.ndarray, basis: np.ndarray) -
         yield pa.RecordBatch.from_arrays(
             [pa.array(some, pa.int64()), *(pa.array(column, pa.float64()) for column in total.T)], names
         )
+        free_memory()
 
     names = ["word", *(f"c{i}" for i in range(rank))]
     rows = (
