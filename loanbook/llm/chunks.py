@@ -22,12 +22,17 @@ _BLANK = r"[\s\pZ\x{1c}-\x{1f}\x{85}]"
 _OTHER_SPACE = rf" {_BLANK}|{_BLANK} |\A | \z"
 
 
+def has_other_spaces(texts: pa.Array) -> pa.Array:
+    """Whether each text has a space that isn't between two visible characters."""
+    return pc.match_substring_regex(texts, _OTHER_SPACE)
+
+
 def safe_chunks(texts: list[str]) -> list[list[str]]:
     """Each text cut at its single spaces between visible characters; the spaces are left out.
 
     Joining a text's chunks with spaces gives the text back. An empty text is one empty chunk.
     """
-    mixed = pc.match_substring_regex(pa.array(texts, pa.large_string()), _OTHER_SPACE).to_pylist()
+    mixed = has_other_spaces(pa.array(texts, pa.large_string())).to_pylist()
     return [_SAFE_SPACE.split(text) if other else text.split(" ") for text, other in zip(texts, mixed)]
 
 

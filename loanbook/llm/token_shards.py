@@ -10,7 +10,7 @@ A shard holds whole documents in ascending order of their ids. Its layout, littl
     block starts            u64 each, one more than blocks
     document ids            i64 each
     documents' first ids    u64 each, one more than documents
-    number of blocks u64, number of documents u64, magic
+    numbers of blocks, of documents and of documents without an id u64 each, magic
 
 The block starts let a reader unpack the blocks of one document only. A block's width is the bit
 length at the percentile of its differences that makes the block shortest.
@@ -22,7 +22,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.chunks import TextEncoder
-from loanbook.llm.shared import read_small_file
+from loanbook.llm.shared import free_memory, read_small_file
+from loanbook.llm.word_table import WordTable
 
 #: A word behind a single space.
 _ONE_WORD = re.compile(r" \S+")
@@ -109,12 +109,13 @@ class ShardWriter:
     def __init__(self, file):
         self.file, self.sizes, self.documents, self.lengths = file, [np.array([len(MAGIC)])], [], [0]
         self.waiting: list[bytes] = []
-        self.held = 0
+        self.held = self.nameless = 0
         file.write(MAGIC)
 
     def add(self, document: int | None, ids: bytes) -> None:
-        """`ids` are packed unsigned 32-bit integers. A null document id is stored as -1."""
-        self.documents.append(-1 if document is None else document)
+        """`ids` are packed unsigned 32-bit integers. Documents without an id come first."""
+        self.nameless += document is None
+        self.documents.append(document or 0)
         self.lengths.append(len(ids) // 4)
         self.waiting.append(ids)
         self.held += len(ids) // 4
@@ -139,7 +140,7 @@ class ShardWriter:
         starts = np.cumsum(np.concatenate(self.sizes))
         for table, kind in ((starts, "<u8"), (self.documents, "<i8"), (np.cumsum(self.lengths), "<u8")):
             self.file.write(np.asarray(table).astype(kind).tobytes())
-        self.file.write(np.array([len(starts) - 1, len(self.documents)], "<u8").tobytes() + MAGIC)
+        self.file.write(np.array([len(starts) - 1, len(self.documents), self.nameless], "<u8").tobytes() + MAGIC)
         self.file.close()
         return len(self.documents), sum(self.lengths)
 
@@ -151,8 +152,8 @@ class ShardReader:
         if content[:8] != MAGIC or content[-8:] != MAGIC:
             raise ValueError("not a whole shard of token ids")
         self.content = content
-        blocks, documents = map(int, np.frombuffer(content[-24:-8], "<u8"))
-        at = len(content) - 24 - 8 * (blocks + 1 + documents + documents + 1)
+        blocks, documents, self.nameless = map(int, np.frombuffer(content[-32:-8], "<u8"))
+        at = len(content) - 32 - 8 * (blocks + 1 + documents + documents + 1)
         self.block_starts = np.frombuffer(content, "<u8", blocks + 1, at)
         self.documents = np.frombuffer(content, "<i8", documents, at + 8 * (blocks + 1))
         self.starts = np.frombuffer(content, "<u8", documents + 1, at + 8 * (blocks + 1 + documents)).astype(np.int64)
@@ -168,39 +169,37 @@ class ShardReader:
 
 
 @lru_cache(maxsize=2)
-def _words(content: bytes) -> TextEncoder:
+def _words(content: bytes) -> WordTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content.decode("utf-8"))
-    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    if ids("a b") != ids("a") + ids(" b"):
-        raise ValueError("tokens of this tokenizer cross the spaces between words")
-
     # Whether a token starts with a space, as byte-level vocabularies write it.
-    starts_word = np.zeros(tokenizer.get_vocab_size() + 1, bool)
-    starts_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+    spaced = np.zeros(tokenizer.get_vocab_size() + 1, bool)
+    spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
 
-    def encode_each(texts: list[str]) -> list[bytes]:
+    def encode_each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(x)}I", *x.ids) for x in found]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return sizes, np.fromiter(chain.from_iterable(word.ids for word in found), np.uint32, int(sizes.sum()))
 
-    def encode(texts: list[str]) -> list[bytes]:
-        """Words are encoded many at a time, as one text, and parted at the spaces before them."""
-        out: dict[str, bytes] = {}
-        words = [text for text in texts if _ONE_WORD.fullmatch(text)]
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words behind spaces are encoded many at a time, as one text, and parted at the spaces."""
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
         for first in range(0, len(words), 500):
             some = words[first : first + 500]
-            ids = np.array(tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            begins = np.flatnonzero(starts_word[ids])
-            if len(begins) == len(some):
-                packed, bounds = ids.tobytes(), [*(4 * begins).tolist(), 4 * len(ids)]
-                out.update(zip(some, (packed[i:j] for i, j in zip(bounds, bounds[1:]))))
-        rest = [text for text in texts if text not in out]
-        out.update(zip(rest, encode_each(rest)))
-        return [out[text] for text in texts]
-
-    return TextEncoder(encode, limit=600_000)
+            if all(map(_ONE_WORD.fullmatch, some)):
+                ids = encode_each(["".join(some)])[1]
+                begins = np.flatnonzero(spaced[ids])
+                if len(begins) == len(some):
+                    parts.append((np.diff(begins, append=len(ids)), ids))
+                    continue
+            parts.append(encode_each(some))
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    if encode_each(["a b"])[1].tolist() != encode_each(["a", " b"])[1].tolist():
+        raise ValueError("tokens of this tokenizer cross the spaces between words")
+    return WordTable(encode)
 
 
 def write_token_shards(
@@ -221,7 +220,6 @@ def write_token_shards(
     """
     spark = documents.sparkSession
     content = spark.sparkContext.broadcast(read_small_file(spark, tokenizer_path))
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow.fs import FileSystem
@@ -236,21 +234,20 @@ def write_token_shards(
             done.append((name, *totals))
 
         for batch in batches:
-            found = words.results(value.as_py() for value in batch.column(1))
-            for key, parts in zip(batch.column(0).to_pylist(), found):
+            for key, ids in zip(batch.column(0).to_pylist(), words.ids(batch.column(1), end_id)):
                 if writer is None:
                     name = f"shard-{task.partitionId():06d}-{len(done):04d}.tokens"
                     hidden = f"_{name}-{task.taskAttemptId()}"
                     writer, written = ShardWriter(store.open_output_stream(f"{path}/{hidden}")), 0
-                ids = b"".join([*parts, end])
-                writer.add(key, ids)
-                written += len(ids) // 4
+                writer.add(key, ids.tobytes())
+                written += len(ids)
                 if written >= shard_tokens:
                     totals, writer = writer.close(), None
                     finish()
         if writer is not None:
             totals = writer.close()
             finish()
+        free_memory()
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(
                 zip(*done) if done else ([], [], []), (pa.string(), pa.int64(), pa.int64())
@@ -288,7 +285,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
                     keys = shard.documents[first:last]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(keys, pa.int64(), mask=keys == -1),
+                            pa.array(keys, pa.int64(), mask=np.arange(first, last) < shard.nameless),
                             pa.array(starts[:-1] + offset, pa.int64()),
                             pa.Array.from_buffers(pa.large_binary(), last - first, [None, lengths, ids]).cast(pa.binary()),
                         ],
