@@ -114,6 +114,25 @@ def test_search_equals_scoring_everything(spark, documents, monkeypatch):
         assert [score for score, _ in got] == pytest.approx([score for score, _ in best], abs=1e-6)
 
 
+def test_search_results_do_not_grow_with_the_number_of_shards(spark, documents, monkeypatch):
+    monkeypatch.setattr(search, "SHARD", 2)
+    path = search.new_shared_path(spark, "results")
+    monkeypatch.setattr(search, "new_shared_path", lambda *_: path)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 2)
+    try:
+        texts = documents.where("text LIKE '% % %'").unionAll(documents.where("text LIKE '% % %'"))
+        index = search.build_index(texts.coalesce(1))
+        found = search.top_documents(index, texts.where("doc_id % 7 = 0"), k=3)
+    finally:
+        spark.conf.set(setting, before)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    assert index.count() > tasks
+    queries = found.select("query_id").distinct().count()
+    assert queries and spark.read.parquet(path).count() <= queries * tasks
+
+
 def test_empty_index(spark, documents):
     assert search.top_documents(search.build_index(documents.limit(0)), documents.limit(0)).count() == 0
 
