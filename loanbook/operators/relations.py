@@ -78,7 +78,8 @@ def with_person_name(rows: DataFrame, book: PortfolioBook, person_col: str, name
 
     Rows carry an `operation_id`, by which those of one person are spread over SPREAD keys, so a
     person with a large share of the operations isn't looked up in one task. Rows without a person
-    get keys of their own, which match nobody.
+    get keys of their own, which match nobody. The persons are merged, never broadcast: no task
+    holds all of them.
     """
     persons = book.persons.select(
         F.col("person_id").alias("_person"), F.col("name").alias(name_col),
@@ -86,7 +87,9 @@ def with_person_name(rows: DataFrame, book: PortfolioBook, person_col: str, name
     )
     key = F.coalesce(person_col, F.concat_ws("/", F.lit("none"), *OP_KEY))
     part = F.pmod("operation_id", F.lit(SPREAD)).cast("int")
-    return rows.withColumns({"_person": key, "_part": part}).join(persons, ["_person", "_part"], "left").drop("_person", "_part")
+    return rows.withColumns({"_person": key, "_part": part}).join(
+        persons.hint("merge"), ["_person", "_part"], "left"
+    ).drop("_person", "_part")
 
 
 def guaranteed_debtors(book: PortfolioBook) -> DataFrame:

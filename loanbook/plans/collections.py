@@ -6,6 +6,10 @@ loan *before* it meets the officer portfolio; partial aggregation absorbs the ho
 two snapshot dates are read once and pivoted per loan in one aggregation that also decides
 the closing-image membership. Every per-loan aggregate is keyed by (company_id, loan_id), so
 the final left joins line up on one partitioning.
+
+Tables that grow with the book are joined by merging (`hint("merge")`). Their compressed files
+can look small enough to broadcast, and then every task would hold them whole. Officers, codes
+and organisation units stay small and are broadcast.
 """
 
 from __future__ import annotations
@@ -82,7 +86,8 @@ def officer_portfolio(book: PortfolioBook, closing: dt.date, employer: str = DEF
         *LOAN_KEY, "operation_id", F.coalesce("analyst_id", "executive_id").alias("officer_id"), "status"
     )
     mine = loans.join(officers(book, employer, roles), "officer_id", "inner")
-    return mine.join(closing_snapshot(book, closing).select(*LOAN_KEY), LOAN_KEY, "left_semi").select(
+    closed = closing_snapshot(book, closing).select(*LOAN_KEY).hint("merge")
+    return mine.join(closed, LOAN_KEY, "left_semi").select(
         *LOAN_KEY, "operation_id", "officer_id", "role_id", "status"
     )
 
@@ -192,14 +197,11 @@ RECEIPT_COLUMNS = (
 MOVEMENT_COLUMNS = ("principal_movement", "deferred_paid_movement", "post_principal_movement", "post_interest_movement")
 
 
-def period_receipts(book: PortfolioBook, loans: DataFrame, opening: dt.date, closing: dt.date,
-                    whole_last_day: bool = False) -> DataFrame:
-    """Both ledgers' sums for the given loans, from one scan and one aggregation of the receipts."""
+def period_receipts(book: PortfolioBook, opening: dt.date, closing: dt.date, whole_last_day: bool = False) -> DataFrame:
+    """Both ledgers' sums per loan, from one scan and one aggregation of the receipts."""
     main = ~F.col("deferred_ledger")
     deferred = F.col("deferred_ledger")
-    rows = book.receipts.filter(_in_period(opening, closing, whole_last_day)).join(
-        loans.select(*LOAN_KEY), LOAN_KEY, "left_semi"
-    )
+    rows = book.receipts.filter(_in_period(opening, closing, whole_last_day))
     return rows.groupBy(*LOAN_KEY).agg(
         F.sum(F.when(main, F.col("principal"))).cast(TOTAL).alias("principal_paid"),
         F.sum(F.when(main, F.col("interest"))).cast(TOTAL).alias("interest_paid"),
@@ -214,9 +216,9 @@ def loan_collections_of(portfolio: DataFrame, book: PortfolioBook, opening: dt.d
                         whole_last_day: bool = False) -> DataFrame:
     """Receipt sums and movements for the given portfolio rows; zeros where nothing happened."""
     zero_total = F.lit(0).cast(TOTAL)
-    out = portfolio.join(period_receipts(book, portfolio, opening, closing, whole_last_day), LOAN_KEY, "left").join(
-        period_movements(book, opening, closing), LOAN_KEY, "left"
-    )
+    out = portfolio.join(
+        period_receipts(book, opening, closing, whole_last_day).hint("merge"), LOAN_KEY, "left"
+    ).join(period_movements(book, opening, closing).hint("merge"), LOAN_KEY, "left")
     fills = {c: F.coalesce(F.col(c), zero_total) for c in RECEIPT_COLUMNS}
     fills["principal_movement"] = F.coalesce("principal_movement", F.lit(0).cast(D18))
     fills["deferred_paid_movement"] = F.coalesce("deferred_paid_movement", F.lit(0).cast(D17))
@@ -270,7 +272,7 @@ def org_hierarchy(book: PortfolioBook, loans: DataFrame) -> DataFrame:
     ops = book.operations.select(
         "company_id", "operation_id", "operation_type", "product_code", "unit_code"
     )
-    out = loans.join(ops, ["company_id", "operation_id"], "inner")
+    out = loans.join(ops.hint("merge"), ["company_id", "operation_id"], "inner")
     out = out.join(status, F.col("status") == F.col("_st"), "inner").drop("_st")
     out = out.join(company, F.col("company_id") == F.col("_co"), "inner").drop("_co")
     out = out.join(
@@ -316,7 +318,7 @@ def regulatory_class(book: PortfolioBook) -> DataFrame:
     classes = classes.select("company_id", "operation_id", "class_code").distinct()
     return (
         ops.select("company_id", "operation_id")
-        .join(classes, ["company_id", "operation_id"], "left")
+        .join(classes.hint("merge"), ["company_id", "operation_id"], "left")
         .join(labels, ["company_id", "class_code"], "left")
         .select("company_id", "operation_id", "class_code", "class_label")
     )
@@ -353,7 +355,8 @@ def collections_report(book: PortfolioBook, opening: dt.date, closing: dt.date,
     role_names = (
         book.codes.filter((F.col("domain") == "role") & (F.col("company_id") == employer))
         .groupBy(F.col("code").alias("role_id")).agg(F.max("description").alias("role")))
-    out = base.join(holders, ["company_id", "operation_id"], "inner")
+    out = base.join(holders.hint("merge"), ["company_id", "operation_id"], "inner")
+    out = out.join(regulatory_class(book).hint("merge"), ["company_id", "operation_id"], "left")
     out = relations.with_person_name(out, book, "debtor_id", "debtor_name")
     # Officer names and role titles are resolved on the small officer table first, so the
     # portfolio meets them by a join on a table of officers, not on the whole persons table;
@@ -366,7 +369,6 @@ def collections_report(book: PortfolioBook, opening: dt.date, closing: dt.date,
         .select("officer_id", "officer_name", "role")
     )
     out = out.join(officer_names, "officer_id", "left")
-    out = out.join(regulatory_class(book), ["company_id", "operation_id"], "left")
     return out.select(
         *[F.col("status_abbreviation").alias("status") if c == "status" else F.col(c) for c in REPORT_COLUMNS]
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -28,3 +29,18 @@ def test_report_rows_and_amounts(spark):
         for c in collections.RECEIPT_COLUMNS + collections.MOVEMENT_COLUMNS:
             assert r[c] == source[c], (r["loan_id"], c)
         assert r["role_id"] == source["role_id"]
+
+
+def test_no_task_of_the_report_holds_a_whole_table_of_the_book(spark):
+    book = load_book(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    plan = collections.collections_report(book, OPENING, REPORT)._jdf.queryExecution().executedPlan().toString()
+    broadcast, within = set(), None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*"))
+        if within is not None and depth <= within:
+            within = None
+        if within is None and "BroadcastExchange" in line:
+            within = depth
+        if within is not None:
+            broadcast.update(re.findall(r"(\w+)\.parquet", line))
+    assert broadcast == {"employees", "codes", "org_units", "class_labels", "staff_persons"}
