@@ -31,10 +31,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.shared import free_memory, read_small_file
-from loanbook.llm.word_table import WordTable
+from loanbook.llm.word_table import WordTable, ranges
 
-#: A word behind a single space.
-_ONE_WORD = re.compile(r" \S+")
+#: A word behind a single space; it may have other blanks inside, such as line breaks.
+_ONE_WORD = re.compile(r" \S(?:[^ ]*\S)?")
 MAGIC = b"PFORTOK1"
 BLOCK = 512
 #: Widths that are tried below the bit length of a batch's largest difference.
@@ -184,18 +184,25 @@ def _words(content: bytes) -> WordTable:
         return sizes, np.fromiter(chain.from_iterable(word.ids for word in found), np.uint32, int(sizes.sum()))
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Words behind spaces are encoded many at a time, as one text, and parted at the spaces."""
+        """Words behind spaces are encoded many at a time, as one text, and parted at the spaces.
+
+        They go first, so that the others, which are encoded one by one, don't stand among them.
+        """
+        single = np.fromiter((_ONE_WORD.fullmatch(word) is not None for word in words), bool, len(words))
+        order = np.argsort(~single, kind="stable")
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
         for first in range(0, len(words), 500):
-            some = words[first : first + 500]
-            if all(map(_ONE_WORD.fullmatch, some)):
+            some = [words[i] for i in order[first : first + 500].tolist()]
+            if single[order[first : first + 500]].all():
                 ids = encode_each(["".join(some)])[1]
                 begins = np.flatnonzero(spaced[ids])
                 if len(begins) == len(some):
                     parts.append((np.diff(begins, append=len(ids)), ids))
                     continue
             parts.append(encode_each(some))
-        return tuple(map(np.concatenate, zip(*parts)))
+        sizes, ids = map(np.concatenate, zip(*parts))
+        place = np.argsort(order)
+        return sizes[place], ids[ranges((np.cumsum(sizes) - sizes)[place], sizes[place])]
 
     if encode_each(["a b"])[1].tolist() != encode_each(["a", " b"])[1].tolist():
         raise ValueError("tokens of this tokenizer cross the spaces between words")

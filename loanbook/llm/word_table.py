@@ -21,6 +21,11 @@ def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _strings(words: pa.Array) -> list[str]:
+    """The words as Python strings; for many short ones several times as fast as `to_pylist`."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordTable:
     """Encodes each different word of a group of texts once, and remembers words.
 
@@ -60,7 +65,7 @@ class WordTable:
         spaced = pc.binary_join_element_wise(_NONE, words.dictionary.filter(pa.array(used)), _SPACE)
         codes = (np.cumsum(used) - 1)[codes]
         codes[bounds[:-1]] = heads.indices.to_numpy() + len(spaced)
-        flat, sizes = self._pieces(spaced.to_pylist() + heads.dictionary.to_pylist())
+        flat, sizes = self._pieces(_strings(spaced) + _strings(heads.dictionary))
         begins = np.cumsum(sizes) - sizes
         parts = (codes[first : first + SLICE] for first in range(0, len(codes), SLICE))
         ids = np.concatenate([flat[ranges(begins[part], sizes[part])] for part in parts])
@@ -72,7 +77,7 @@ class WordTable:
             self._forget()
         place = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
         new = np.flatnonzero(place < 0)
-        names = [pieces[i] for i in new]
+        names = [pieces[i] for i in new.tolist()]
         sizes, flat = self.encode(names)
         place[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
         self.place.update((name, i) for i, name in enumerate(names, len(self.sizes)) if len(name) <= self.longest)

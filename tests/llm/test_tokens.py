@@ -100,6 +100,39 @@ def test_shards_give_documents_back_in_order(spark, documents):
         start += len(ids) // 4
 
 
+def test_odd_words_leave_the_others_encoded_together(monkeypatch):
+    given = []
+
+    class Counting:
+        """The library's tokenizer; notes how many texts it is given."""
+
+        def __init__(self, real):
+            self.real = real
+
+        @classmethod
+        def from_str(cls, content):
+            return cls(Tokenizer.from_str(content))
+
+        def __getattr__(self, name):
+            return getattr(self.real, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return self.real.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Counting)
+    with open(tokenizer_file(JSON), "rb") as file:
+        table = token_shards._words.__wrapped__(file.read())
+    given.clear()
+    # Made-up words: one in ten has a line break inside, one in a hundred spaces that aren't safe to part at.
+    words = [f" w{i}" + (".\n\nNext" if i % 10 == 0 else "  x " if i % 100 == 1 else "") for i in range(5000)]
+    sizes, ids = table.encode(words)
+    known = Tokenizer.from_file(tokenizer_file(JSON))
+    expected = [known.encode(word, add_special_tokens=False).ids for word in words]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+    assert sum(given) < 1000
+
+
 def test_empty_table_gives_no_shards(spark, documents):
     folder = new_shared_path(spark, "tokens")
     token_shards.write_token_shards(documents.limit(0), tokenizer_file(JSON), folder)
