@@ -351,7 +351,7 @@ def collections_report(book: PortfolioBook, opening: dt.date, closing: dt.date,
     persons = book.persons.select("person_id", "name")
     # Employees have a register of their own; a book without it may list them as persons.
     staff = book.optional("staff_persons")
-    staff = persons if staff is None else staff.select("person_id", "name")
+    staff = persons.hint("merge") if staff is None else staff.select("person_id", "name")
     role_names = (
         book.codes.filter((F.col("domain") == "role") & (F.col("company_id") == employer))
         .groupBy(F.col("code").alias("role_id")).agg(F.max("description").alias("role")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanbook.plans import collections
 from loanbook.sources.portfolio import load_book
+from tests.books import make_book
 
 REPORT, OPENING = dt.date(2026, 3, 31), dt.date(2026, 2, 28)
 
@@ -32,7 +33,14 @@ def test_report_rows_and_amounts(spark):
 
 
 def test_no_task_of_the_report_holds_a_whole_table_of_the_book(spark):
-    book = load_book(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    book = make_book(spark)
+    for name, columns in {
+        "org_units": "kind string, company_id string, unit_code int, branch_code int, description string",
+        "operation_classes": "company_id string, operation_id long, class_code string",
+        "class_labels": "company_id string, class_code string, label string",
+        "staff_persons": "person_id string, name string",
+    }.items():
+        spark.createDataFrame([], columns).coalesce(1).write.parquet(f"{book.location}/{name}.parquet")
     plan = collections.collections_report(book, OPENING, REPORT)._jdf.queryExecution().executedPlan().toString()
     broadcast, within = set(), None
     for line in plan.splitlines():
