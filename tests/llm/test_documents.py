@@ -8,6 +8,8 @@ import re
 from collections import Counter
 from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,17 @@ def test_search_equals_scoring_everything(spark, documents, monkeypatch):
         assert [score for score, _ in got] == pytest.approx([score for score, _ in best], abs=1e-6)
 
 
+def test_search_holds_only_the_best_of_many_copies():
+    copies, k = 3000, 3
+    rows = {"ids": range(copies), "lengths": [2] * copies, "terms": [5, 9], "starts": [0, copies, 2 * copies],
+            "docs": [*range(copies)] * 2, "counts": [1] * 2 * copies}
+    shard = search.Shard({name: pa.py_buffer(np.array(rows[name], kind)) for name, kind in search._PARTS}, 2.0)
+    asked = search.Queries(np.array([5, 9], np.uint64), np.array([1.0, 2.0]), np.array([0, 1, 1]), np.array([0, 2, 3]), k)
+    asked.search(shard)
+    assert [len(column) for column in asked.found] == [2 * k] * 3
+    assert asked.best()[2].tolist() == [0, 1, 2] * 2
+
+
 def test_search_results_do_not_grow_with_the_number_of_shards(spark, documents, monkeypatch):
     monkeypatch.setattr(search, "SHARD", 2)
     path = search.new_shared_path(spark, "results")
