@@ -18,6 +18,8 @@ GROUP_CHARACTERS = 2_000_000
 
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _BLANK = r"[\s\pZ\x{1c}-\x{1f}\x{85}]"
+#: A visible character, for Arrow's patterns.
+VISIBLE = _BLANK.replace("[", "[^")
 #: A space that isn't between two visible characters.
 _OTHER_SPACE = rf" {_BLANK}|{_BLANK} |\A | \z"
 

@@ -19,26 +19,29 @@ length at the percentile of its differences that makes the block shortest.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanbook.llm.chunks import VISIBLE
 from loanbook.llm.shared import free_memory, read_small_file
-from loanbook.llm.word_table import WordTable, ranges
+from loanbook.llm.word_table import WordTable, picked
 
 #: A word behind a single space; it may have other blanks inside, such as line breaks.
-_ONE_WORD = re.compile(r" \S(?:[^ ]*\S)?")
+_ONE_WORD = rf"\A {VISIBLE}(?:[^ ]*{VISIBLE})?\z"
 MAGIC = b"PFORTOK1"
 BLOCK = 512
 #: Widths that are tried below the bit length of a batch's largest difference.
 WIDTHS = 8
+#: New words that are given to the tokenizer as one text.
+TOGETHER = 100
 #: Blocks that are packed at once.
 _BATCH = 1024
 
@@ -188,12 +191,13 @@ def _words(content: bytes) -> WordTable:
 
         They go first, so that the others, which are encoded one by one, don't stand among them.
         """
-        single = np.fromiter((_ONE_WORD.fullmatch(word) is not None for word in words), bool, len(words))
+        single = pc.match_substring_regex(pa.array(words, pa.large_string()), _ONE_WORD).to_numpy(zero_copy_only=False)
         order = np.argsort(~single, kind="stable")
+        joined = np.count_nonzero(single)
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
-        for first in range(0, len(words), 500):
-            some = [words[i] for i in order[first : first + 500].tolist()]
-            if single[order[first : first + 500]].all():
+        for first in range(0, len(words), TOGETHER):
+            some = [words[i] for i in order[first : first + TOGETHER].tolist()]
+            if first + len(some) <= joined:
                 ids = encode_each(["".join(some)])[1]
                 begins = np.flatnonzero(spaced[ids])
                 if len(begins) == len(some):
@@ -201,8 +205,8 @@ def _words(content: bytes) -> WordTable:
                     continue
             parts.append(encode_each(some))
         sizes, ids = map(np.concatenate, zip(*parts))
-        place = np.argsort(order)
-        return sizes[place], ids[ranges((np.cumsum(sizes) - sizes)[place], sizes[place])]
+        ids, sizes = picked(ids, sizes, np.argsort(order))
+        return sizes, ids
 
     if encode_each(["a b"])[1].tolist() != encode_each(["a", " b"])[1].tolist():
         raise ValueError("tokens of this tokenizer cross the spaces between words")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +20,9 @@ def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _strings(words: pa.Array) -> list[str]:
-    """The words as Python strings; for many short ones several times as fast as `to_pylist`."""
-    return words.to_numpy(zero_copy_only=False).tolist()
+def picked(flat: np.ndarray, sizes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words at these places, one after the other, and how many each has."""
+    return flat[ranges((np.cumsum(sizes) - sizes)[place], sizes[place])], sizes[place]
 
 
 class WordTable:
@@ -32,12 +31,13 @@ class WordTable:
     `encode` gives how many ids each word has, and all of them in order. When more than `limit`
     words are held, only those met in several groups stay, up to half as many, so that memory is
     bounded however many words a corpus has. Words over `longest` characters are not remembered.
+    Words stay in Arrow arrays, which hold many times as many as a dictionary of the same size.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000, longest: int = 64):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 2_000_000, longest: int = 64):
         self.encode, self.limit, self.longest = encode, limit, longest
-        self.place: dict[str, int] = {}
-        self.flat, self.sizes, self.groups = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.words = pa.array([], pa.large_string())
+        self.flat, self.sizes, self.groups = np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def ids(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Each text's ids, with `end_id` after them; a null text counts as empty."""
@@ -65,34 +65,34 @@ class WordTable:
         spaced = pc.binary_join_element_wise(_NONE, words.dictionary.filter(pa.array(used)), _SPACE)
         codes = (np.cumsum(used) - 1)[codes]
         codes[bounds[:-1]] = heads.indices.to_numpy() + len(spaced)
-        flat, sizes = self._pieces(_strings(spaced) + _strings(heads.dictionary))
+        flat, sizes = self._pieces(pa.concat_arrays([spaced, heads.dictionary]))
         begins = np.cumsum(sizes) - sizes
         parts = (codes[first : first + SLICE] for first in range(0, len(codes), SLICE))
         ids = np.concatenate([flat[ranges(begins[part], sizes[part])] for part in parts])
         return ids, np.cumsum(sizes[codes])[bounds[1:] - 1]
 
-    def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, one after the other, and how many each has."""
-        if len(self.sizes) > self.limit:
-            self._forget()
-        place = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
+        if len(self.words) > self.limit:
+            self._keep(np.flatnonzero(self.groups > 1)[: self.limit // 2])
+        # The table is looked up in the pieces, as there are fewer of them to hash.
+        asked = pc.index_in(self.words, value_set=pieces)
+        known = np.flatnonzero(asked.is_valid().to_numpy(zero_copy_only=False))
+        self.groups[known] += 1
+        place = np.full(len(pieces), -1)
+        place[asked.drop_null().to_numpy()] = known
         new = np.flatnonzero(place < 0)
-        names = [pieces[i] for i in new.tolist()]
-        sizes, flat = self.encode(names)
-        place[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
-        self.place.update((name, i) for i, name in enumerate(names, len(self.sizes)) if len(name) <= self.longest)
-        self.sizes, self.flat = np.append(self.sizes, sizes), np.append(self.flat, flat)
-        self.groups = np.append(self.groups, np.zeros(len(new), np.int32))
-        self.groups[place] += 1
-        return self._stored(place)
-
-    def _stored(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self.sizes[place]
-        return self.flat[ranges((np.cumsum(self.sizes) - self.sizes)[place], sizes)], sizes
-
-    def _forget(self) -> None:
-        groups = self.groups
-        kept = dict(islice(((name, i) for name, i in self.place.items() if groups[i] > 1), self.limit // 2))
-        place = np.fromiter(kept.values(), np.int64, len(kept))
-        self.flat, self.sizes = self._stored(place)
-        self.groups, self.place = groups[place], {name: i for i, name in enumerate(kept)}
+        names = pieces.take(pa.array(new))
+        sizes, flat = self.encode(names.to_numpy(zero_copy_only=False).tolist())  # faster than to_pylist
+        place[new] = np.arange(len(self.words), len(self.words) + len(new))
+        found = picked(np.append(self.flat, flat), np.append(self.sizes, sizes), place)
+        short = np.flatnonzero(pc.utf8_length(names).to_numpy() <= self.longest)
+        flat, sizes = picked(flat, sizes, short)
+        self.words = pa.concat_arrays([self.words, names.take(pa.array(short))])
+        self.flat, self.sizes = np.append(self.flat, flat), np.append(self.sizes, sizes.astype(np.int32))
+        self.groups = np.append(self.groups, np.ones(len(short), np.int32))
+        return found
+
+    def _keep(self, place: np.ndarray) -> None:
+        self.words, self.groups = self.words.take(pa.array(place)), self.groups[place]
+        self.flat, self.sizes = picked(self.flat, self.sizes, place)

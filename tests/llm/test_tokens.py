@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from sentencepiece import SentencePieceProcessor
@@ -16,6 +17,7 @@ from loanbook.llm import byte_bpe, token_shards
 from loanbook.llm.chunks import safe_chunks
 from loanbook.llm.shared import new_shared_path, tokenizer_file
 from loanbook.llm.token_counts import token_count
+from loanbook.llm.word_table import WordTable
 from pyspark.sql import functions as F
 
 RANKS, JSON, PIECES = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -133,6 +135,28 @@ def test_odd_words_leave_the_others_encoded_together(monkeypatch):
     assert sum(given) < 1000
 
 
+def test_words_stay_known_over_many_groups():
+    given = []
+
+    def encode(words):
+        given.extend(words)
+        return np.array([len(word) for word in words], np.int64), np.frombuffer("".join(words).encode("ascii"), np.uint8)
+
+    def read(table, text):
+        (ids,) = table.ids(pa.array([text]), 0)
+        assert bytes(ids[:-1].astype(np.uint8)).decode() == text
+
+    table, texts = WordTable(encode), [" ".join(f"w{i}" for i in range(n, n + 100_000)) for n in (0, 350_000, 700_000, 0)]
+    for text in [*texts[:3], " ".join(f"v{i}" for i in range(500_000)), texts[0]]:
+        read(table, text)
+    assert len(given) == 800_000 and len(set(given)) == len(given)
+
+    few, given[:] = WordTable(encode, limit=10, longest=5), []
+    for text in ("a b c", "a b longer-word", "a b longer-word", " ".join("defghijklm"), "x", "a b c"):
+        read(few, text)
+    assert given.count(" longer-word") == 2 and given.count(" b") == 1 and given.count(" c") == 2
+
+
 def test_empty_table_gives_no_shards(spark, documents):
     folder = new_shared_path(spark, "tokens")
     token_shards.write_token_shards(documents.limit(0), tokenizer_file(JSON), folder)
