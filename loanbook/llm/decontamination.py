@@ -9,14 +9,17 @@ longest common subsequence with the item, and the item's answer.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
-from itertools import repeat
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.chunks import GROUP_CHARACTERS, by_bytes
 from loanbook.llm.shared import free_memory, stored
 
 #: Words in half a passage; passages overlap by half.
@@ -24,6 +27,8 @@ HALF = 32
 #: Telling words that each item has at least, if it has so many words.
 LEAST_WORDS = 6
 _GROUP_WORDS = 100_000
+#: Numpy adds the vectors of runs up to this length one by one, those of longer runs in another order.
+_SHORT_RUN = 8
 _WORD = re.compile(r"\w+")
 
 
@@ -57,17 +62,44 @@ class Benchmark:
         return np.where(telling, rarity, 0.0)
 
 
+@cache
+def _spaced_characters() -> np.ndarray:
+    """Every code point, with a space in place of those that no word has."""
+    spaced = np.full(sys.maxunicode + 1, ord(" "), np.uint32)
+    for run in _WORD.finditer("".join(map(chr, range(len(spaced))))):
+        spaced[run.start() : run.end()] = np.arange(run.start(), run.end())
+    return spaced
+
+
+def word_numbers(texts: list[str], vocabulary: pa.Array) -> pa.Array:
+    """Each text as its words' places in the vocabulary, packed as 32-bit integers; -1 for other words.
+
+    The words are those of `_WORD` in the lower-cased text, looked up for all texts at once.
+    """
+    spaced = _spaced_characters()
+    codes = (np.frombuffer(text.lower().encode("utf-32-le"), np.uint32) for text in texts)
+    plain = pa.array([spaced[code].tobytes().decode("utf-32-le") for code in codes], pa.large_string())
+    lists = pc.split_pattern(plain, " ")
+    words = lists.flatten()
+    numbers = pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy()
+    # Neighbouring spaces have an empty word between them.
+    full = pc.binary_length(words).to_numpy() > 0
+    ends = np.concatenate([[0], np.cumsum(full)])[lists.offsets.to_numpy()] * numbers.itemsize
+    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(numbers[full])]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(texts), buffers)
+
+
 def _number_words(documents: DataFrame, vocabulary, id_column: str, text_column: str) -> DataFrame:
     """Each document as the numbers of its words, -1 for words that no item has."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = vocabulary.value.get
+        known = pa.array(vocabulary.value, pa.large_string())
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                words = _WORD.findall((text.as_py() or "").lower())
-                rows.append(np.fromiter(map(find, words, repeat(-1)), np.int32, len(words)).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["id", "words"])
+            done = 0
+            for texts in by_bytes((text.as_py() for text in batch.column(1)), GROUP_CHARACTERS):
+                ids = batch.column(0).slice(done, len(texts))
+                yield pa.RecordBatch.from_arrays([ids, word_numbers(texts, known)], ["id", "words"])
+                done += len(texts)
         free_memory()
 
     return stored(
@@ -106,6 +138,11 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
         yield group()
 
 
+def _begins(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.diff(values, prepend=values[:1] - 1))
+
+
 def _passage_frequencies(numbered: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """In how many half passages of the corpus each word occurs, and how many there are."""
 
@@ -113,8 +150,8 @@ def _passage_frequencies(numbered: DataFrame, size: int) -> tuple[np.ndarray, in
         found, total = np.zeros(size, np.int64), 0
         for _, _, words, half, halves in _groups(batches):
             kept = words >= 0
-            pairs = np.unique(half[kept] * np.int64(size) + words[kept])
-            found += np.bincount(pairs % size, minlength=size)
+            pairs = np.sort(half[kept] * np.int64(size) + words[kept])
+            found += np.bincount(pairs[_begins(pairs)] % size, minlength=size)
             total += int(halves[-1])
         some = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays(
@@ -126,12 +163,30 @@ def _passage_frequencies(numbered: DataFrame, size: int) -> tuple[np.ndarray, in
     return np.array([counts.get(i, 0) for i in range(size)], np.float64), int(counts.get(-1, 0))
 
 
+def sums_of_runs(vectors: np.ndarray, which: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """What `np.add.reduceat(vectors[which], begins)` gives, to the last bit, but fast for short runs.
+
+    Of these, the second vectors of all runs are added at once, then the third ones, and so on.
+    """
+    sizes = np.diff(begins, append=len(which))
+    sums = vectors[which[begins]]
+    rest = np.zeros_like(sums)
+    for place in range(1, min(int(sizes.max(initial=0)), _SHORT_RUN)):
+        some = np.flatnonzero((sizes > place) & (sizes <= _SHORT_RUN))
+        rest[some] += vectors[which[begins[some] + place]]
+    sums += rest
+    long = sizes > _SHORT_RUN
+    if long.any():
+        rows = vectors[which[np.repeat(long, sizes)]]
+        sums[long] = np.add.reduceat(rows, np.cumsum(sizes[long]) - sizes[long], axis=0)
+    return sums
+
+
 def _passages(words: np.ndarray, half: np.ndarray, count: int, vectors: np.ndarray) -> np.ndarray:
     """The sum of the words' vectors in each passage, which is two neighbouring halves."""
     sums = np.zeros((count, vectors.shape[1]), np.float32)
-    if len(words):
-        begins = np.flatnonzero(np.concatenate([[True], half[1:] != half[:-1]]))
-        sums[half[begins]] = np.add.reduceat(vectors[words], begins, axis=0)
+    begins = _begins(half)
+    sums[half[begins]] = sums_of_runs(vectors, words, begins)
     sums[:-1] += sums[1:]
     return sums
 
@@ -152,9 +207,8 @@ def _gram_product(numbered: DataFrame, weights: np.ndarray, basis: np.ndarray) -
             scaled[1:] += scaled[:-1].copy()  # a word is in two passages
             order = np.argsort(words, kind="stable")
             words, half = words[order], half[order]
-            begins = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]])) if len(words) else []
-            if len(begins):
-                total[words[begins]] += np.add.reduceat(scaled[half], begins, axis=0)
+            begins = _begins(words)
+            total[words[begins]] += sums_of_runs(scaled, half, begins)
         some = np.flatnonzero(total.any(axis=1))
         total = total[some] * weights[some, None]
         yield pa.RecordBatch.from_arrays(
@@ -225,7 +279,7 @@ def find_contamination(
     schema = "id long, item_id long, nearness double, shared double"
     if not known.parts:
         return spark.createDataFrame([], schema)
-    numbered = _number_words(documents, spark.sparkContext.broadcast(known.vocabulary), id_column, text_column)
+    numbered = _number_words(documents, spark.sparkContext.broadcast(list(known.vocabulary)), id_column, text_column)
     frequencies, total = _passage_frequencies(numbered, len(known.vocabulary))
     weights = known.weights(frequencies, total)
     items = np.zeros((len(known.parts), len(weights)))

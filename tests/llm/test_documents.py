@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations, product
 
@@ -86,6 +87,41 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert all(key < 200 and key % 100 == item for key, item in pairs)
 
 
+def test_words_are_numbered_as_the_pattern_finds_them_in_less_time():
+    names = list(dict.fromkeys(["straße", "ab_c", "été", "οδος", "οδός", "i", "中文", "x1", *WORDS[::2]]))
+    known = {word: i for i, word in enumerate(names)}
+
+    def one_by_one(texts):
+        return [[known.get(word, -1) for word in re.findall(r"\w+", text.lower())] for text in texts]
+
+    def at_once(texts):
+        return decontamination.word_numbers(texts, pa.array(names, pa.large_string()))
+
+    def seconds(number):
+        begin = time.process_time()
+        number(texts)
+        return time.process_time() - begin
+
+    # Made-up texts with odd letters, marks and spaces.
+    odd = ["", " ", "--", "Straße,AB_c\u00a0ÉTÉ  x1\n", "ΟΔΟΣ ΟΔΌΣ. İ i", "中文。x1 e\u0301 \U0001f600", "\tx1"]
+    draw = random.Random(4)
+    texts = odd + [" ".join(draw.choices(WORDS, k=2000)) for _ in range(100)]
+    assert [np.frombuffer(row, np.int32).tolist() for row in at_once(texts).to_pylist()] == one_by_one(texts)
+    assert min(seconds(at_once) for _ in range(5)) < 0.8 * min(seconds(one_by_one) for _ in range(5))
+
+
+def test_sums_of_runs_are_those_of_numpy():
+    draw = np.random.default_rng(5)
+    sizes = np.array([1, 100, *range(1, 40), 3, 300])
+    begins = np.cumsum(sizes) - sizes
+    which, vectors = draw.integers(0, 50, sizes.sum()), draw.standard_normal((50, 7)).astype(np.float32)
+    for some in (len(begins), 1):  # with long runs and without
+        end = int(sizes[:some].sum())
+        expected = np.add.reduceat(vectors[which[:end]], begins[:some], axis=0)
+        assert (decontamination.sums_of_runs(vectors, which[:end], begins[:some]) == expected).all()
+    assert decontamination.sums_of_runs(vectors, which[:0], begins[:0]).shape == (0, 7)
+
+
 def test_no_benchmark_or_no_documents(spark):
     documents = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text")], "item_id long, text string")
