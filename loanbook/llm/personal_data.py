op7_personal_data: look for trusted patterns only in texts that can hold one

Symptom: marking spans cut every text into all of its words, although few texts have a word that introduces personal data.
Evidence: over 0.51 GB, the stage that marks spans took 63 task seconds; in one process, looking for trusted patterns took eight times as long as finding all known formats.
Fix: Arrow first searches each batch for the ends of the trusted patterns, and only texts with one are cut into words. At most 500 ends are searched for at once, shorter ones where there are more patterns, so the search stays cheap.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 403 -> 307 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2846 -> 2164 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 265 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -16,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ _VALUE = re.compile(r"\w[\w.@+/-]*+")
 _PATTERN = re.compile(r"(?<!\w)\w++\W{1,6}+(?!\W)")
 #: Slots for check sums of patterns; more patterns than slots only make the filter let more through.
 _SLOTS = 1 << 22
+#: Arrow searches for this many short strings at once in one fast pass; thousands are far slower.
+_MOST_ENDS = 500
 #: Keys long and mixed enough to be secrets wherever they stand.
 _KEY = re.compile(r"(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])[0-9A-Za-z]{16,}")
 
@@ -129,6 +132,27 @@ def all_spans(text: str, patterns: frozenset[str]) -> list[tuple[int, int, str]]
     return spans
 
 
+def ends_expression(patterns: frozenset[str]) -> str:
+    """An expression for Arrow that, ignoring case, is in every text with one of the patterns.
+
+    It may be in others too: it has only the patterns' ends, which are shorter the more there are.
+    """
+    for length in (16, 8, 4, 3, 2, 1):
+        ends = {pattern[-length:] for pattern in patterns}
+        if len(ends) <= _MOST_ENDS:
+            break
+    # The lower case of the capital I with a dot is two characters, an i and this dot.
+    return "|".join(map(re.escape, sorted(ends))).replace("i\u0307", "\u0307").replace("\u0307", "[\u0307\u0130]")
+
+
+def spans_of_texts(texts: pa.Array, patterns: frozenset[str], ends: str) -> Iterator[tuple[str | None, list]]:
+    """Each text with all its spans; `ends` is the patterns' expression. Null has none."""
+    possible = pc.match_substring_regex(texts, ends, ignore_case=True)
+    for text, has_end in zip(texts, possible.to_pylist()):
+        text = text.as_py()
+        yield text, all_spans(text or "", patterns if has_end else frozenset())
+
+
 def learn_patterns(
     documents: DataFrame,
     text_column: str = "text",
@@ -212,11 +236,12 @@ def personal_data(text: Column, patterns: frozenset[str]) -> Column:
     They are ordered by start, then by kind as in KINDS; null and empty texts have none.
     """
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    ends = ends_expression(patterns)
 
     @F.arrow_udf("array<struct<kind:string,start:long,end:long>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = (all_spans(text.as_py() or "", patterns) for text in batch)
+            rows = (spans for _, spans in spans_of_texts(batch, patterns, ends))
             yield pa.array([[{"kind": k, "start": a, "end": b} for a, b, k in row] for row in rows], pa.list_(kind))
 
     return find(text)
@@ -234,11 +259,12 @@ def redact(text: str, spans: list[tuple[int, int, str]]) -> str:
 
 def redacted(text: Column, patterns: frozenset[str]) -> Column:
     """Each text without its personal data; null stays null."""
+    ends = ends_expression(patterns)
 
     @F.arrow_udf("string")
     def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.to_pylist()
-            yield pa.array([t if t is None else redact(t, all_spans(t, patterns)) for t in texts], pa.string())
+            found = spans_of_texts(batch, patterns, ends)
+            yield pa.array([t if t is None else redact(t, spans) for t, spans in found], pa.string())
 
     return clean(text)

@@ -224,6 +224,25 @@ def test_trusted_patterns_mark_values_of_any_form(text, clean):
     assert personal_data.redact(text, spans) == (clean or text)
 
 
+# Made-up words before made-up values.
+@pytest.mark.parametrize("patterns", [
+    [],
+    ["password=", "\u0130d: ", "\u03bf\u03b4\u03bf\u03a3. ", "k (\\|*\n", "\u212a=", "x\u0307 "],
+    [f"{word}{sign}" for word in WORDS for sign in ("=", ": ")],
+])
+def test_only_texts_with_a_pattern_are_searched_for_it(monkeypatch, patterns):
+    cases = product(patterns[:50], (str, str.upper, str.title))
+    texts = [f"before {change(pattern)}value after" for pattern, change in cases]
+    texts += [None, "", "plain words only", "password", "pass word=1, I\u0307d: 7", "\u03bf\u03b4\u03bf\u03a3. \u0391"]
+    known = frozenset(map(str.lower, patterns))
+    expected = [(text, personal_data.all_spans(text or "", known)) for text in texts]
+    searched, search_all = [], personal_data.trusted_values
+    monkeypatch.setattr(personal_data, "trusted_values", lambda text, known: searched.append(text) or search_all(text, known))
+    found = personal_data.spans_of_texts(pa.array(texts, pa.string()), known, personal_data.ends_expression(known))
+    assert [*found] == expected
+    assert "plain words only" not in searched and len(searched) >= sum(bool(spans) for _, spans in expected)
+
+
 def test_long_names_introduce_values():
     # A made-up key after a name that is far longer than usual.
     name = "very_" * 30 + "long_key"
