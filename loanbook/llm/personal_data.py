op7_personal_data: count only the patterns that introduce values

Symptom: to learn patterns, tasks counted every different word of the corpus and then dropped nearly all of these counts.
Evidence: over 0.51 GB, the counting stage took 91 of the query's 137 task seconds in its three long stages; in one process, counting and dropping took as long as finding the words.
Fix: the patterns that introduce enough values are sent to the tasks, which count only these. At most 100,000 are sent, so memory stays bounded; with more, all words are counted as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 403 -> 307 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2846 -> 2164 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 265 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -37,6 +37,8 @@ _VALUE = re.compile(r"\w[\w.@+/-]*+")
 _PATTERN = re.compile(r"(?<!\w)\w++\W{1,6}+(?!\W)")
 #: Slots for check sums of patterns; more patterns than slots only make the filter let more through.
 _SLOTS = 1 << 22
+#: Up to this many patterns are sent to the tasks that count them, which takes each some 10 MB.
+_MOST_SENT = 100_000
 #: Arrow searches for this many short strings at once in one fast pass; thousands are far slower.
 _MOST_ENDS = 500
 #: Keys long and mixed enough to be secrets wherever they stand.
@@ -93,6 +95,14 @@ def pattern_before(text: str, at: int) -> str | None:
     return text[begin:at].lower() if begin < end < at else None
 
 
+def patterns_in(text: str) -> list[str]:
+    """Every word with the one to six signs after it, in lower case."""
+    # Only for I with a dot and sigma does the lower case of a text differ from that of its words.
+    if "\u0130" in text or "\u03a3" in text:
+        return [pattern.lower() for pattern in _PATTERN.findall(text)]
+    return _PATTERN.findall(text.lower())
+
+
 def introduced_values(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and pattern of each value with a digit: the word and the signs before it.
 
@@ -197,17 +207,18 @@ def learn_patterns(
         return frozenset()
     slots = np.zeros(_SLOTS, np.uint8)
     slots[used] = 1
-    wanted = spark.sparkContext.broadcast(slots.tobytes())
+    sent = frequent.limit(_MOST_SENT + 1).toArrow()["pattern"].to_pylist()
+    wanted = spark.sparkContext.broadcast((slots.tobytes(), frozenset(sent) if len(sent) <= _MOST_SENT else None))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = wanted.value
+        slots, known = wanted.value
         for batch in batches:
             for group in by_bytes((text.as_py() for text in batch.column(0)), 4_000_000):
                 found: Counter = Counter()
                 for text in group:
-                    found.update(_PATTERN.findall(text))
-                rows = [(pattern.lower(), n) for pattern, n in found.items()]
-                rows = [row for row in rows if slots[crc32(row[0].encode()) % _SLOTS]]
+                    patterns = patterns_in(text)
+                    found.update(patterns if known is None else filter(known.__contains__, patterns))
+                rows = [row for row in found.items() if slots[crc32(row[0].encode()) % _SLOTS]]
                 patterns, numbers = zip(*rows) if rows else ((), ())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(patterns, pa.string()), pa.array(numbers, pa.int64())], ["pattern", "n"]

@@ -250,6 +250,24 @@ def test_long_names_introduce_values():
     assert [*personal_data.introduced_values("ab12345, =======cd12345 e\tf12345")] == [(26, 32, "e\t")]
 
 
+def test_patterns_are_lowered_word_by_word():
+    signs = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{sign}b {sign}=" for sign in signs[at : at + 50]) for at in range(0, len(signs), 50)]
+    for text in [*texts, "\u0391\u03a3.\u0392 THE \u0130d=7", "", "one", "one.", "one       two"]:
+        expected = [pattern.lower() for pattern in re.findall(r"(?<!\w)\w+\W{1,6}(?!\W)", text)]
+        assert personal_data.patterns_in(text) == expected
+
+
+@pytest.mark.parametrize("most_sent", [0, 100_000])
+def test_patterns_are_the_same_however_many_are_sent(spark, monkeypatch, most_sent):
+    # Made-up keys: "code" mostly stands before other words, also in capitals, and so isn't trusted.
+    monkeypatch.setattr(personal_data, "_MOST_SENT", most_sent)
+    keys = [f"{i:04d}ab{i * 7919:08d}cdef" for i in range(6)]
+    rows = [(f"Token: {key} token: {key} code {key} CODE word code word",) for key in keys]
+    rows += [(None,), ("",), rows[0]]
+    assert personal_data.learn_patterns(spark.createDataFrame(rows, "text string")) == {"token: "}
+
+
 def test_rare_patterns_are_learned_among_many(spark):
     # Made-up keys after a rare name, among more frequent words before numbers.
     names = ["".join(pair) for pair in product(WORDS[:110], WORDS[110:220])]
